@@ -1,0 +1,35 @@
+"""Running many small, independent fits at once, such as restarts, trees or folds."""
+
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
+
+import pyarrow as pa
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def map_in_tasks(
+    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Deal the items out to Spark tasks, apply `work` to each and return the results in order.
+
+    What `work` refers to is broadcast with it, so callers must have checked its size. Results must
+    be made of built-in, NumPy or Arrow types.
+    """
+    task_count = min(len(items), spark.sparkContext.defaultParallelism)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for task in batch["id"].to_pylist():
+                for place in range(task, len(items), task_count):
+                    result = pickle.dumps(work(items[place]))
+                    yield pa.record_batch({"place": [place], "result": [result]})
+
+    if not task_count:
+        return []
+    tasks = spark.range(task_count, numPartitions=task_count)
+    rows = tasks.mapInArrow(run, "place bigint, result binary").collect()
+    return [pickle.loads(result) for _, result in sorted(rows)]
