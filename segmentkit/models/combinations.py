@@ -1,0 +1,63 @@
+"""Label totals per combination of categorical features: all that a tree needs to know of a table."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from segmentkit.operators.sizing import collect_at_most
+
+MAX_COMBINATIONS = 500_000
+"""The most aggregated rows that are collected and broadcast; some tens of megabytes."""
+
+Categories = dict[str, list[str | None]]
+"""Per feature, its values in index order. Null is a value like any other."""
+
+
+def total_combinations(df: DataFrame, columns: Sequence[str], *totals: Column) -> pa.Table | None:
+    """The `row_count` and other totals per combination of the columns; None if there are too many."""
+    counted = df.groupBy(*columns).agg(F.count("*").alias("row_count"), *totals)
+    table = collect_at_most(counted, MAX_COMBINATIONS)
+    return None if table is None else table.sort_by([(name, "ascending") for name in columns])
+
+
+def by_frequency(combinations: pa.Table, column: str) -> list[str | None]:
+    """The values of a column, commonest first."""
+    counts = combinations.group_by(column).aggregate([("row_count", "sum")])
+    ordered = counts.sort_by([("row_count_sum", "descending"), (column, "ascending")])
+    return ordered[column].to_pylist()
+
+
+def encode(table: pa.Table | pa.RecordBatch, categories: Categories) -> np.ndarray:
+    """Features x rows of category indexes. An unseen value gets the index after the last."""
+    indexes = [
+        pc.index_in(table[name], pa.array(values, table[name].type)).fill_null(len(values))
+        for name, values in categories.items()
+    ]
+    return np.array([column.to_numpy() for column in indexes], dtype=np.int64)
+
+
+class TrainingSet(NamedTuple):
+    """The different feature combinations of some training rows, indexed from those rows alone."""
+
+    categories: Categories
+    codes: np.ndarray
+    """Features x combinations."""
+    combination_of: np.ndarray
+    """For each aggregated row that went in, its combination."""
+
+    @classmethod
+    def of(cls, aggregated: pa.Table, features: Sequence[str]) -> "TrainingSet":
+        """Learn the category indexes from aggregated rows, and encode them."""
+        if not aggregated.num_rows:
+            raise ValueError("There are no rows to train on")
+        categories = {name: by_frequency(aggregated, name) for name in features}
+        return cls(categories, *np.unique(encode(aggregated, categories), axis=1, return_inverse=True))
+
+    def total(self, values: np.ndarray | pa.ChunkedArray) -> np.ndarray:
+        """Add up a value of the aggregated rows per combination."""
+        return np.bincount(self.combination_of, np.asarray(values))

@@ -1,0 +1,112 @@
+"""Fitted tree models: scoring with them, saving them and loading them."""
+
+import posixpath
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from segmentkit.models.combinations import Categories, encode, total_combinations
+from segmentkit.models.trees import Tree
+from segmentkit.operators.sizing import look_up
+from segmentkit.sources.filesystem import FileSystem
+from segmentkit.sources.tables import local_rows
+
+PREDICTION = "prediction"
+_DESCRIPTION_FILE = "model.json"
+_TREE_SCHEMA = (
+    "tree int, feature array<bigint>, child array<bigint>, turns array<bigint>, value array<double>"
+)
+
+
+def _describe(spark: SparkSession, folder: str, **description: object) -> None:
+    FileSystem(spark, folder).write_json(posixpath.join(folder, _DESCRIPTION_FILE), description)
+
+
+@dataclass(frozen=True)
+class TreeEnsemble:
+    """Trees whose leaf values add up to a number or, given `classes`, to a vote for each class."""
+
+    categories: Categories
+    trees: list[Tree]
+    classes: list[str] | None = None
+
+    @property
+    def features(self) -> list[str]:
+        """The columns that the model reads."""
+        return list(self.categories)
+
+    def predict_batch(self, rows: pa.Table | pa.RecordBatch) -> pa.Array:
+        """The predictions for rows that are in memory."""
+        codes = encode(rows, self.categories)
+        totals = sum(tree.predict(codes) for tree in self.trees)
+        if self.classes is None:
+            return pa.array(totals[:, 0])
+        return pa.array(self.classes).take(totals.argmax(axis=1))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add `prediction` by walking the trees for every row."""
+
+        @F.arrow_udf("double" if self.classes is None else "string")
+        def predicted(*columns: pa.Array) -> pa.Array:
+            return self.predict_batch(pa.record_batch(list(columns), names=self.features))
+
+        return df.withColumn(PREDICTION, predicted(*self.features))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the trees as Parquet and the indexes as JSON, to a folder without a model."""
+        rows = [(number, *map(np.ravel, tree)) for number, tree in enumerate(self.trees)]
+        trees = local_rows(spark, _TREE_SCHEMA, rows).coalesce(1)
+        trees.write.parquet(posixpath.join(folder, "trees"))
+        _describe(spark, folder, kind="trees", categories=self.categories, classes=self.classes)
+
+
+@dataclass(frozen=True)
+class FittedPipeline:
+    """An MLlib pipeline from raw features to `prediction`."""
+
+    features: list[str]
+    pipeline: PipelineModel
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add `prediction`, and none of the pipeline's working columns."""
+        return self.pipeline.transform(df).select(*df.columns, PREDICTION)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the pipeline in MLlib's format, to a folder without a model."""
+        self.pipeline.save(posixpath.join(folder, "pipeline"))
+        _describe(spark, folder, kind="pipeline", features=self.features)
+
+
+TreeModel = TreeEnsemble | FittedPipeline
+
+
+def load_model(spark: SparkSession, folder: str) -> TreeModel:
+    """Read a model of either kind from its saved files."""
+    description = FileSystem(spark, folder).read_json(posixpath.join(folder, _DESCRIPTION_FILE))
+    if description["kind"] == "pipeline":
+        pipeline = PipelineModel.load(posixpath.join(folder, "pipeline"))
+        return FittedPipeline(description["features"], pipeline)
+
+    saved = spark.read.schema(_TREE_SCHEMA).parquet(posixpath.join(folder, "trees")).toArrow()
+    trees = []
+    for row in zip(*saved.sort_by("tree").select(Tree._fields).columns):
+        feature, child, turns, value = (cell.values.to_numpy() for cell in row)
+        trees.append(Tree(feature, child, turns, value.reshape(len(child), -1)))
+    return TreeEnsemble(description["categories"], trees, description["classes"])
+
+
+def predict(model: TreeModel, df: DataFrame) -> DataFrame:
+    """Add `prediction` to every row. Null and unseen categories drop no row.
+
+    Each combination of features goes through the trees once, and rows look theirs up in a broadcast
+    join. Only if there are too many combinations for that does every row go through the trees.
+    """
+    combinations = total_combinations(df, model.features)
+    if combinations is None:
+        return model.transform(df)
+    predictions = model.transform(df.sparkSession.createDataFrame(combinations.select(model.features)))
+    return look_up(df, predictions, model.features, combinations.num_rows)

@@ -1,0 +1,143 @@
+"""One decision tree over weighted feature combinations.
+
+Splits lower the variance of the targets most. With one target that is squared loss; with one 0/1
+target per class it is the Gini impurity, so forests and boosting share this code.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+
+_NO_GAIN = 1e-12
+
+
+class TreeLimits(NamedTuple):
+    """When a node may be split."""
+
+    max_depth: int
+    min_rows: int
+    """The fewest table rows on each side."""
+    min_gain: float = 0.0
+    """The least fall in impurity, per row of the node."""
+
+
+class Tree(NamedTuple):
+    """Nodes as parallel arrays. A row moves to `child`, or to the node after that if it turns off.
+
+    `child` is the larger side, so categories that a node never saw follow the majority.
+    """
+
+    feature: np.ndarray
+    child: np.ndarray
+    """A leaf is its own child."""
+    turns: np.ndarray
+    """`category * nodes + node`, ascending, wherever a category turns off at a node."""
+    value: np.ndarray
+    """Nodes x targets: the mean target of each leaf."""
+
+    def predict(self, codes: np.ndarray) -> np.ndarray:
+        """The leaf values for features x rows of category indexes."""
+        rows = np.arange(codes.shape[1])
+        node, turns = np.zeros_like(rows), np.append(self.turns, -1)
+        while (self.child[node] != node).any():
+            step = codes[self.feature[node], rows] * len(self.child) + node
+            node = self.child[node] + (turns[np.searchsorted(self.turns, step)] == step)
+        return self.value[node]
+
+
+def _sum_by(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    return np.array([np.bincount(groups, row, size) for row in values])
+
+
+def _best_splits(
+    node: np.ndarray, feature: np.ndarray, stats: np.ndarray, tried: np.ndarray, limits: TreeLimits
+) -> tuple[np.ndarray, np.ndarray]:
+    """Split all nodes of a level, given row counts and target sums per bin (node, feature, category).
+
+    Returns each node's feature, or -1 if it stays a leaf, and which bins go to the smaller side.
+    """
+    group = node * tried.shape[1] + feature
+    group_stats = _sum_by(group, stats, tried.size)
+    rows, node_rows = stats[0], group_stats[0, group]
+    excess = stats[1:] - group_stats[1:, group] * (rows / node_rows)
+
+    # The best cut lies between categories sorted by mean target; of several, the most telling one.
+    telling = _sum_by(group, excess**2 / rows, tried.size).argmax(axis=0)
+    order = np.lexsort((excess[telling[group], np.arange(len(group))] / rows, group))
+    node, group, node_rows = node[order], group[order], node_rows[order]
+    low_rows = np.cumsum(rows[order]) - (np.cumsum(group_stats[0])[group] - node_rows)
+    high_rows = node_rows - low_rows
+    gain = np.square(np.cumsum(excess[:, order], axis=1)).sum(axis=0)
+    gain /= np.maximum(low_rows * high_rows, 1)
+    gain *= tried.ravel()[group] & (np.minimum(low_rows, high_rows) >= max(limits.min_rows, 1))
+
+    places, starts = np.arange(len(node)), np.searchsorted(node, np.arange(len(tried)))
+    best_gain = np.maximum.reduceat(gain, starts)
+    cut = np.minimum.reduceat(np.where(gain == best_gain[node], places, len(node)), starts)
+    splits = best_gain >= max(limits.min_gain, _NO_GAIN)
+    on_smaller_side = (places <= cut[node]) == (low_rows < high_rows)[cut][node]
+    turns = np.empty(len(node), dtype=bool)
+    turns[order] = splits[node] & (group == group[cut][node]) & on_smaller_side
+    return np.where(splits, feature[order[cut]], -1), turns
+
+
+def grow_tree(
+    codes: np.ndarray,
+    counts: np.ndarray,
+    sums: np.ndarray,
+    limits: TreeLimits,
+    features_per_split: int | None = None,
+    random: np.random.Generator | None = None,
+) -> tuple[Tree, np.ndarray]:
+    """Grow a tree level by level. Also returns the leaf of each combination.
+
+    `codes` is features x combinations, `counts` the rows of each, and `sums` targets x combinations.
+    With `features_per_split`, each node tries only that many features, chosen by `random`.
+    """
+    width, size = len(codes), codes.max() + 1
+    all_stats = stats = np.vstack([counts, sums])
+    leaf, growing = np.zeros(len(counts), dtype=np.int64), np.arange(len(counts))
+    # Only bins that hold rows are kept, so the work doesn't depend on the number of categories.
+    bins = codes + size * np.arange(width)[:, None]
+    bin_node, bin_feature, bin_code = np.indices((1, width, size)).reshape(3, -1)
+    features, children, turn_nodes, turn_codes = [], [], [bin_node[:0]], [bin_code[:0]]
+    first, nodes = 0, 1
+
+    for _ in range(limits.max_depth):
+        used = np.bincount(bins.ravel(), minlength=len(bin_node)) > 0
+        bins = (np.cumsum(used) - 1)[bins]
+        bin_node, bin_feature, bin_code = bin_node[used], bin_feature[used], bin_code[used]
+        tried = np.ones((nodes, width), dtype=bool)
+        if features_per_split:
+            tried = random.random(tried.shape).argsort(axis=1) < features_per_split
+        bin_stats = _sum_by(bins.ravel(), np.tile(stats, width), len(bin_node))
+        feature, turns = _best_splits(bin_node, bin_feature, bin_stats, tried, limits)
+
+        splits = feature >= 0
+        child = 2 * (np.cumsum(splits) - 1)
+        features.append(np.maximum(feature, 0))
+        children.append(first + np.where(splits, nodes + child, np.arange(nodes)))
+        turn_nodes.append(first + bin_node[turns])
+        turn_codes.append(bin_code[turns])
+        first, nodes = first + nodes, 2 * np.count_nonzero(splits)
+        if not nodes:
+            break
+
+        going_on = np.flatnonzero(splits[bin_node[bins[0]]])
+        growing, bins, stats = (each.take(going_on, axis=-1) for each in (growing, bins, stats))
+        node = bin_node[bins[0]]
+        turned = turns[bins[feature[node], np.arange(len(node))]]
+        leaf[growing] = first + child[node] + turned
+        bins = 2 * bins + turned
+        bin_node = (child[bin_node, None] + [0, 1]).ravel()
+        bin_feature, bin_code = bin_feature.repeat(2), bin_code.repeat(2)
+
+    total = first + nodes
+    leaf_stats = _sum_by(leaf, all_stats, total)
+    tree = Tree(
+        feature=np.concatenate([*features, np.zeros(nodes, dtype=np.int64)]),
+        child=np.concatenate([*children, np.arange(first, total)]),
+        turns=np.sort(np.concatenate(turn_codes) * total + np.concatenate(turn_nodes)),
+        value=(leaf_stats[1:] / np.maximum(leaf_stats[0], 1)).T,
+    )
+    return tree, leaf

@@ -1,0 +1,56 @@
+"""A stored table with the newest record per key, kept up to date by a stream."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from segmentkit.operators.merging import latest_rows, upsert
+from segmentkit.sources.store import Store
+
+REWRITE_EVERY = 16
+
+
+class CurrentRecords:
+    """The table is a snapshot plus the changes of the batches since.
+
+    A batch normally stores just its own changes, so its cost doesn't depend on the table's size.
+    The first batch, and every `rewrite_every`th after it, writes a new snapshot. Since only a newer
+    record replaces a stored one, a batch that is replayed after a stop does no harm.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        initial: DataFrame,
+        key: str,
+        recency: Sequence[str],
+        rewrite_every: int = REWRITE_EVERY,
+    ):
+        self._store = store
+        self._initial = initial
+        self._key = key
+        self._recency = recency
+        self._rewrite_every = rewrite_every
+
+    def _changes_after(self, snapshot: str) -> str:
+        return self._store.folder("changes", snapshot.rpartition("/")[2])
+
+    def read(self) -> DataFrame:
+        """The newest record of every key."""
+        spark, snapshot = self._store.spark, self._store.find("snapshot")
+        if snapshot is None:
+            return self._initial
+        table = spark.read.schema(self._initial.schema).parquet(snapshot)
+        changes = self._changes_after(snapshot)
+        if not any(name.endswith(".parquet") for name in self._store.files.names_in(changes)):
+            return table
+        return upsert(table, spark.read.parquet(changes), self._key, self._recency)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch of whole records."""
+        snapshot = self._store.find("snapshot")
+        if snapshot is None or batch_id % self._rewrite_every == 0:
+            self._store.write("snapshot", upsert(self.read(), batch, self._key, self._recency))
+        else:
+            newest = latest_rows(batch, self._key, self._recency)
+            newest.write.mode("append").parquet(self._changes_after(snapshot))
