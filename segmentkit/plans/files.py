@@ -19,7 +19,7 @@ from segmentkit.plans.inputs import (
     read_households,
     value_lists,
 )
-from segmentkit.sources.catalogue import read_catalogue, scan_catalogue, write_catalogue
+from segmentkit.sources.catalogue import LINE_END, read_catalogue, scan_catalogue, write_catalogue
 from segmentkit.sources.numbered_files import read_numbered_files, write_numbered_files
 from segmentkit.sources.store import Store
 from segmentkit.sources.tables import local_rows, local_table, read_table, scan_parquet, table_path
@@ -89,7 +89,7 @@ def catalogue_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue, written as headerless CSV and read back by position with lower-cased topics."""
     folder = new_folder(spark, "catalogue")
     write_catalogue(read_table(spark, data_dir, CATALOGUE), folder)
-    return scan_catalogue(spark, folder)
+    return scan_catalogue(spark, folder, LINE_END)
 
 
 def export_topics(spark: SparkSession, households: str, catalogue: str, output: str) -> DataFrame:

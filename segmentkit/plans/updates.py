@@ -27,7 +27,7 @@ def append_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All households and all updates, nothing merged, with their attributes packed in lists."""
     households, updates = table_path(data_dir, HOUSEHOLDS), table_path(data_dir, UPDATES)
     records = append_deliveries(spark, households, updates, new_folder(spark, "appended"))
-    return records.selectExpr("origin", KEY, *value_lists(records), LOCATION)
+    return records.selectExpr("origin", KEY, *value_lists(records.drop("origin")), LOCATION)
 
 
 def with_recency(households: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from segmentkit.operators.cleaning import lower_columns
 
 FIELDS = ("column_name", "vertical", "vertical_2")
+LINE_END = "\n"
 _CSV_OPTIONS = {
     "header": False,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -16,13 +16,16 @@ _CSV_OPTIONS = {
 
 def write_catalogue(catalogue: DataFrame, path: str) -> None:
     """Write the catalogue as headerless CSV, keeping spaces, quotes and line breaks in values."""
-    catalogue.select(*FIELDS).write.options(**_CSV_OPTIONS).csv(path, quoteAll=True)
+    catalogue.select(*FIELDS).write.options(**_CSV_OPTIONS).csv(path, quoteAll=True, lineSep=LINE_END)
 
 
-def scan_catalogue(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless CSV by position, with lower-cased topics and null for empty fields."""
+def scan_catalogue(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Read headerless CSV by position, with lower-cased topics and null for empty fields.
+
+    Unless `line_end` is given, a file's first line break is taken to be how its lines end.
+    """
     schema = ", ".join(f"{name} string" for name in FIELDS)
-    entries = spark.read.options(**_CSV_OPTIONS).csv(path, schema, multiLine=True)
+    entries = spark.read.options(**_CSV_OPTIONS).csv(path, schema, multiLine=True, lineSep=line_end)
     entries = entries.selectExpr(*[f"nullif({name}, '') AS {name}" for name in FIELDS])
     return lower_columns(entries, FIELDS[1:])
 
