@@ -1,6 +1,6 @@
 """Cluster centres, and assigning rows to the nearest of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentkit.functions.vectors import to_matrix
-from segmentkit.operators.reduction import Summary, reduce_batches
+from segmentkit.operators.reduction import Summary, reduce_vectors
 from segmentkit.operators.sizing import collect_side_table
 from segmentkit.sources.tables import local_table
 
@@ -49,36 +49,37 @@ class ClusterTotals(NamedTuple):
     def moved(self, centres: np.ndarray, seen: np.ndarray | int = 0) -> np.ndarray:
         """Each centre at the mean of its points, its old place counting as `seen` more of them.
 
-        A centre without points stays where it is.
+        A centre stays exactly where it is if it has no points, or only points that lie on it.
         """
         weights = np.broadcast_to(seen, self.counts.shape)[:, None]
         means = (weights * centres + self.sums) / np.maximum(weights + self.counts[:, None], 1)
-        return np.where(self.counts[:, None] > 0, means, centres)
+        return np.where(self.inertias[:, None] > 0, means, centres)
 
     def gain(self, centres: np.ndarray) -> float:
         """By how much the inertia falls when the centres move to the means of their points."""
         return float(self.counts @ np.square(self.moved(centres) - centres).sum(axis=1))
 
 
+TotalUp = Callable[[Sequence[np.ndarray]], list[ClusterTotals]]
+"""One pass over some points that gives their totals for each of several sets of centres."""
+
+
 def summarise_models(points: np.ndarray, models: Sequence[np.ndarray]) -> Summary:
     """The totals of one batch for several sets of centres, laid end to end so that they add up."""
     per_model = [ClusterTotals.of(points, centres) for centres in models]
     return tuple(np.concatenate(parts) for parts in zip(*per_model))
 
 
-def split_by_model(summary: Summary, models: Sequence[np.ndarray]) -> list[ClusterTotals]:
-    """Take a sum of `summarise_models` results apart again."""
+def split_by_model(summary: Summary | None, models: Sequence[np.ndarray]) -> list[ClusterTotals]:
+    """Take a sum of `summarise_models` results apart again. None stands for no points at all."""
+    summary = summary or summarise_models(models[0][:0], models)
     ends = np.cumsum([len(centres) for centres in models])[:-1]
     return [ClusterTotals(*parts) for parts in zip(*(np.split(each, ends) for each in summary))]
 
 
 def cluster_totals(df: DataFrame, vector: Column, models: Sequence[np.ndarray]) -> list[ClusterTotals]:
     """Total all rows per centre for several sets of centres, in one scan and without caching."""
-    summary = reduce_batches(
-        df.select(vector.alias("vector")),
-        lambda batch: summarise_models(to_matrix(batch["vector"]), models),
-    )
-    return split_by_model(summary or summarise_models(models[0][:0], models), models)
+    return split_by_model(reduce_vectors(df, vector, lambda points: summarise_models(points, models)), models)
 
 
 @dataclass(frozen=True)

@@ -1,61 +1,67 @@
-"""The vectors that an iterative fit reads again and again, cached on the executors."""
+"""The vectors that an iterative fit reads again and again."""
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from segmentkit.clustering.centres import ClusterTotals, split_by_model, summarise_models
+from segmentkit.clustering.centres import ClusterTotals, cluster_totals, split_by_model, summarise_models
 from segmentkit.functions.draws import DEFAULT_SEED, uniform_draw
 from segmentkit.functions.vectors import to_matrix
-from segmentkit.operators.reduction import Merge, Summary, add, reduce_batches
+from segmentkit.operators.reduction import Merge, Summary, add, reduce_batches, reduce_vectors
 from segmentkit.operators.sizing import spread
 
 BLOCK_ROWS = 1024
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Small whole numbers, such as scores, at one byte each; anything else as it is."""
+    small = values.clip(-128, 127).astype(np.int8)
+    return small if np.array_equal(small, values) else values
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, BLOCK_ROWS):
             rows = batch.slice(start, BLOCK_ROWS)
+            draws, vectors = rows["draw"].to_numpy(), _narrowed(to_matrix(rows["vector"]))
             yield pa.record_batch(
-                {
-                    "size": [rows.num_rows],
-                    "draws": [rows["draw"].to_numpy().tobytes()],
-                    "vectors": [to_matrix(rows["vector"]).tobytes()],
-                }
+                {"draws": [draws.tobytes()], "vectors": [vectors.tobytes()], "type": [vectors.dtype.str]}
             )
 
 
 def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for packed_draws, packed_vectors in zip(batch["draws"], batch["vectors"]):
+    for packed_draws, packed_vectors, value_type in zip(*batch.columns):
         draws = np.frombuffer(packed_draws.as_buffer())
-        values = np.frombuffer(packed_vectors.as_buffer())
+        values = np.frombuffer(packed_vectors.as_buffer(), value_type.as_py()).astype(np.float64, copy=False)
         yield draws, values.reshape(len(draws), len(values) // len(draws))
 
 
 class Points:
-    """A table's vectors, or a random `share` of them. Use it in a `with` block.
+    """A table's vectors, with all of them or about `cached_rows` random ones cached on the executors.
 
-    Vectors are cached as binary blocks, so a pass hands NumPy ready matrices and converts no rows.
-    Each has a draw in [0, 1) that comes from its key and picks samples and batches. The cache keeps
-    its lineage, so Spark rebuilds the same blocks if an executor is lost.
+    Use it in a `with` block. The cache holds binary blocks, so a pass hands NumPy ready matrices and
+    converts no rows. Each cached vector has a draw in [0, 1), which comes from its key and picks
+    samples and batches. The cache keeps its lineage, so Spark rebuilds what a lost executor held.
     """
 
     def __init__(
-        self, df: DataFrame, key: str, vector: Column, seed: int = DEFAULT_SEED, share: float = 1.0
+        self, df: DataFrame, key: str, vector: Column, cached_rows: int | None = None, seed: int = DEFAULT_SEED
     ):
         self.spark = df.sparkSession
         self.seed = seed
-        draw = uniform_draw(key, "clustering", seed) / share
+        self.count = df.count()
+        self.cached_count = min(self.count, cached_rows or self.count)
+        self.all_cached = self.cached_count == self.count
+        self._df, self._vector = df, vector
+
+        draw = uniform_draw(key, "clustering", seed)
+        if not self.all_cached:
+            draw = draw * (self.count / self.cached_count)
         rows = df.where(draw < 1).select(draw.alias("draw"), vector.alias("vector"))
-        blocks = rows.mapInArrow(_pack, "size bigint, draws binary, vectors binary")
-        self._blocks = spread(blocks).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        self.count: int = self._blocks.agg(F.sum("size")).first()[0] or 0
+        self._blocks = spread(rows.mapInArrow(_pack, "draws binary, vectors binary, type string")).persist()
 
     def __enter__(self) -> "Points":
         return self
@@ -63,19 +69,17 @@ class Points:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
-    def _reduce(self, summarise: Callable[[np.ndarray, np.ndarray], Summary], merge: Merge) -> Summary:
-        if not self.count:
-            raise ValueError("There are no rows to cluster")
+    def _reduce_cache(
+        self, summarise: Callable[[np.ndarray, np.ndarray], Summary], merge: Merge
+    ) -> Summary | None:
         return reduce_batches(
-            self._blocks,
-            lambda batch: reduce(merge, (summarise(*block) for block in _unpack(batch))),
-            merge,
+            self._blocks, lambda batch: reduce(merge, (summarise(*block) for block in _unpack(batch))), merge
         )
 
-    def totals(
+    def cached_totals(
         self, models: Sequence[np.ndarray], between: tuple[float, float] | None = None
     ) -> list[ClusterTotals]:
-        """Total the points per centre for several sets of centres, in one pass.
+        """Total the cached points per centre for several sets of centres, in one pass.
 
         With `between`, only the points whose draw lies in that half-open range count.
         """
@@ -85,22 +89,26 @@ class Points:
                 vectors = vectors[(between[0] <= draws) & (draws < between[1])]
             return summarise_models(vectors, models)
 
-        return split_by_model(self._reduce(summarise, add), models)
+        return split_by_model(self._reduce_cache(summarise, add), models)
+
+    def totals(self, models: Sequence[np.ndarray]) -> list[ClusterTotals]:
+        """Total all points per centre for several sets of centres, in one pass."""
+        return self.cached_totals(models) if self.all_cached else cluster_totals(self._df, self._vector, models)
 
     def sample(self, size: int) -> np.ndarray:
         """About `size` random points and never more; the same ones however the table is laid out."""
-        share = size / max(self.count, 1)
+        share = size / self.cached_count
 
         def drawn(draws: np.ndarray, vectors: np.ndarray) -> Summary:
             order = np.argsort(draws)[: min(size, np.count_nonzero(draws < share))]
             return draws[order], vectors[order]
 
-        return self._reduce(drawn, lambda a, b: drawn(*map(np.concatenate, zip(a, b))))[1]
+        return self._reduce_cache(drawn, lambda a, b: drawn(*map(np.concatenate, zip(a, b))))[1]
 
     def distinct(self, size: int) -> np.ndarray:
-        """`size` different points, or all there are if that is fewer."""
+        """`size` different points of the whole table, or all there are if that is fewer."""
 
         def some(*parts: np.ndarray) -> Summary:
             return (np.unique(np.concatenate(parts), axis=0)[:size],)
 
-        return self._reduce(lambda _, vectors: some(vectors), lambda a, b: some(*a, *b))[0]
+        return reduce_vectors(self._df, self._vector, some, lambda a, b: some(*a, *b))[0]

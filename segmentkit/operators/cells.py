@@ -37,18 +37,14 @@ def cells(
     """
     width = math.ceil(len(columns) / math.ceil(len(columns) / slice_width))
     kept = [quoted(name) for name in keep]
-    slices = (
-        df.selectExpr(
-            *kept,
-            f"{start} AS slice_start",
-            f"posexplode_outer({array_of(columns[start : start + width])}) AS (place, cell)",
-        )
+    slices = union_all(
+        df.selectExpr(*kept, f"{start} AS slice_start", f"{array_of(columns[start : start + width])} AS slice")
         for start in range(0, len(columns), width)
     )
+    # Exploding after the union puts it in the same generated loop as the aggregate that follows.
+    exploded = slices.selectExpr(*kept, "slice_start", "posexplode_outer(slice) AS (place, cell)")
     numbers = array_sql(map(str, _column_numbers(df, columns)))
-    return union_all(slices).selectExpr(
-        *kept, f"{numbers}[slice_start + place] AS column_no", "cell"
-    )
+    return exploded.selectExpr(*kept, f"{numbers}[slice_start + place] AS column_no", "cell")
 
 
 def summarise_cells(

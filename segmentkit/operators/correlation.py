@@ -6,13 +6,12 @@ Both come from matrix products inside tasks. No row is ever repeated per pair of
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmentkit.functions.codes import UNKNOWN, YES, flag_vector
-from segmentkit.functions.vectors import to_matrix
 from segmentkit.operators.moments import Moments
-from segmentkit.operators.reduction import Summary, reduce_batches
+from segmentkit.operators.reduction import Summary, reduce_vectors
 from segmentkit.sources.tables import local_table
 
 # A flag's states, and the number that each is encoded as.
@@ -45,8 +44,7 @@ def distinct_pairs(width: int) -> np.ndarray:
     return np.triu(np.ones((width, width), dtype=bool), k=1)
 
 
-def _count_state_pairs(batch: pa.RecordBatch) -> Summary:
-    flags = to_matrix(batch.column(0))
+def _count_state_pairs(flags: np.ndarray) -> Summary:
     in_state = np.hstack([flags == value for value in _FLAG_STATES.values()], dtype=np.float64)
     return ((in_state.T @ in_state).astype(np.int64),)
 
@@ -54,7 +52,7 @@ def _count_state_pairs(batch: pa.RecordBatch) -> Summary:
 def flag_crosstabs(df: DataFrame, flags: Sequence[str]) -> DataFrame:
     """For every two flags, the households in each combination of Y, U and missing that occurs."""
     shape = (len(_FLAG_STATES), len(flags)) * 2
-    summary = reduce_batches(df.selectExpr(f"{flag_vector(flags)} AS flags"), _count_state_pairs)
+    summary = reduce_vectors(df, F.expr(flag_vector(flags)), _count_state_pairs)
     counts = summary[0].reshape(shape) if summary else np.zeros(shape, dtype=np.int64)
 
     listed = (counts > 0) & distinct_pairs(len(flags))[None, :, None, :]

@@ -59,11 +59,11 @@ def upsert(stored: DataFrame, updates: DataFrame, key: str, recency: Sequence[st
     stamp, rival = F.struct(*recency), F.col("rival_stamp")
     carried = [name for name in stored.columns if name not in updates.columns]
 
-    incoming = updates.groupBy(key).agg(F.max(stamp).alias("rival_stamp"))
-    challenged = stored.join(broadcast_if_small(incoming, updates.count()), key, "left")
-    kept = challenged.where(rival.isNull() | (stamp >= rival))
+    incoming = updates.groupBy(F.col(key).alias("rival_key")).agg(F.max(stamp).alias("rival_stamp"))
+    incoming, same_key = broadcast_if_small(incoming, updates.count()), F.col(key) == F.col("rival_key")
+    kept = stored.join(incoming, same_key & (stamp < rival), "left_anti")
 
-    held = challenged.where(rival.isNotNull()).select(key, *carried, stamp.alias("rival_stamp"))
+    held = stored.join(incoming, same_key, "left_semi").select(key, *carried, stamp.alias("rival_stamp"))
     newest = latest_rows(updates, key, recency).join(held, key, "left")
     applied = newest.where(rival.isNull() | (stamp > rival))
-    return union_all(select_columns(part, stored.columns) for part in (kept, applied))
+    return kept.union(select_columns(applied, stored.columns))

@@ -12,9 +12,9 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from segmentkit.functions.vectors import to_matrix
-from segmentkit.operators.reduction import Summary, reduce_batches
+from segmentkit.operators.reduction import Summary, reduce_vectors
 
 _NOISE_SHARE = 1e-13
 """Squared deviations below this share of the squares they came from are arithmetic noise."""
@@ -123,11 +123,7 @@ def vector_moments(df: DataFrame, vector: str, width: int) -> Moments:
 
     The result grows with the square of the width, not with the rows.
     """
-    summary = reduce_batches(
-        df.selectExpr(f"{vector} AS vector"),
-        lambda batch: _moments_of(to_matrix(batch.column(0))),
-        _merge,
-    )
+    summary = reduce_vectors(df, F.expr(vector), _moments_of, _merge)
     if summary is None:
         return Moments(np.int64(0), np.zeros(width), *np.zeros((5, width, width)))
     return Moments(*summary)

@@ -11,9 +11,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from segmentkit.functions.vectors import to_matrix
+
 Summary = tuple[np.ndarray, ...]
 Merge = Callable[[Summary, Summary], Summary]
 
@@ -58,3 +60,11 @@ def reduce_batches(
         summaries = summaries.repartition(partitions).mapInArrow(fold_summaries, _PACKED)
     collected = [pickle.loads(row.summary) for row in summaries.collect()]
     return reduce(merge, collected) if collected else None
+
+
+def reduce_vectors(
+    df: DataFrame, vector: Column, summarise: Callable[[np.ndarray], Summary], merge: Merge = add
+) -> Summary | None:
+    """`reduce_batches` for one array per row, with each batch given as a matrix of doubles."""
+    vectors = df.select(vector.alias("vector"))
+    return reduce_batches(vectors, lambda batch: summarise(to_matrix(batch["vector"])), merge)

@@ -3,13 +3,14 @@
 The jobs take the extract as CSV files with headers, or as a `.parquet` table of their lines.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmentkit import layout
 from segmentkit.plans.inputs import EXTRACT, value_lists
 from segmentkit.sources.extract import Extract, read_lines
 from segmentkit.sources.store import Store
-from segmentkit.sources.tables import local_rows, table_path
+from segmentkit.sources.tables import table_path
 from segmentkit.sources.workspace import new_folder
 
 
@@ -44,10 +45,11 @@ def inspect_extract(spark: SparkSession, extract: str, output: str) -> DataFrame
 
     Writes `columns`, one row per field, and `line_counts`, which says how many lines are no records.
     """
-    store, observed = Store(spark, output), Observation()
-    columns = store.write("columns", read_extract(spark, extract).inspect(line_counts=observed))
-    counts = observed.get["lines"], observed.get["non_records"]
-    store.write("line_counts", local_rows(spark, "lines bigint, non_records bigint", [counts]))
+    store, lines = Store(spark, output), read_extract(spark, extract)
+    columns = store.write("columns", lines.inspect())
+    total = F.lit(lines.line_count()).cast("bigint")
+    counts = total.alias("lines"), (total - F.col("record_count")).alias("non_records")
+    store.write("line_counts", columns.where("column_no = 1").select(*counts))
     return columns
 
 

@@ -39,11 +39,11 @@ def _lay_out_files(table: DataFrame, store: Store) -> str:
 def gather_numbered_files(spark: SparkSession, households: str, output: str) -> DataFrame:
     """Lay the households out as numbered gzip Parquet files, and read them all back as one table.
 
-    Writes `numbered_files`, and `households`: the table as read, with the schema from the files.
+    Writes `numbered_files`, and returns the whole table as read, with the schema from the files.
     """
-    store, source = Store(spark, output), scan_parquet(spark, households, [FILE_NO])
-    gathered = scan_parquet(spark, _lay_out_files(source, store))
-    return store.write("households", select_columns(gathered, source.columns))
+    source = scan_parquet(spark, households, [FILE_NO])
+    folder = _lay_out_files(source, Store(spark, output))
+    return select_columns(scan_parquet(spark, folder), source.columns)
 
 
 def numbered_files_scan(spark: SparkSession, data_dir: str) -> DataFrame:

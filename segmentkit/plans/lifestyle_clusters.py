@@ -1,13 +1,17 @@
 """Learning clusters of households from their 60 lifestyle scores."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentkit.clustering.centres import Centres, cluster_totals
-from segmentkit.clustering.elbow import ElbowCurve
-from segmentkit.clustering.kmeans import fit_kmeans, fit_minibatch_kmeans, refine_centres
+from segmentkit.clustering.centres import Centres
+from segmentkit.clustering.elbow import ElbowCurve, elbow_curve, minibatch_elbow_curve
+from segmentkit.clustering.kmeans import (
+    fit_kmeans,
+    kmeans_centres,
+    minibatch_centres,
+    refine_centres,
+    warm_up_rows,
+)
 from segmentkit.clustering.points import Points
 from segmentkit.layout import KEY, LIFESTYLE_SCORES
 from segmentkit.plans.inputs import (
@@ -42,8 +46,7 @@ def cluster_lifestyles(
 ) -> DataFrame:
     """Learn lifestyle clusters from all households by k-means. Writes `centres` and `clusters`."""
     table = _scan(spark, households)
-    with Points(table, KEY, lifestyle_vector()) as points:
-        centres = Centres.numbered(*fit_kmeans(points, [cluster_count]))
+    centres = kmeans_centres(table, KEY, lifestyle_vector(), cluster_count)
     return Store(spark, output).write_all(_cluster_tables(table, centres))["clusters"]
 
 
@@ -60,7 +63,7 @@ def cluster_lifestyles_in_batches(
     Writes `centres` and `clusters`.
     """
     table = _scan(spark, households)
-    centres = Centres.numbered(*fit_minibatch_kmeans(table, KEY, lifestyle_vector(), [cluster_count]))
+    centres = minibatch_centres(table, KEY, lifestyle_vector(), cluster_count)
     return Store(spark, output).write_all(_cluster_tables(table, centres))["clusters"]
 
 
@@ -72,16 +75,13 @@ def minibatch_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lifestyle_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elbow curve for 1 to 19 lifestyle clusters."""
-    with Points(read_households(spark, data_dir), KEY, lifestyle_vector()) as points:
-        return ElbowCurve.measure(points.totals, ELBOW_KS, fit_kmeans(points, ELBOW_KS)).table(spark)
+    return elbow_curve(read_households(spark, data_dir), KEY, lifestyle_vector(), ELBOW_KS).table(spark)
 
 
 def minibatch_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same curve from mini-batch fits, measured on all households: two scans in all."""
-    households, vector = read_households(spark, data_dir), lifestyle_vector()
-    models = fit_minibatch_kmeans(households, KEY, vector, ELBOW_KS)
-    curve = ElbowCurve.measure(partial(cluster_totals, households, vector), ELBOW_KS, models)
-    return curve.table(spark)
+    """The elbow curve for 1 to 19 lifestyle clusters from cheap mini-batch fits."""
+    households = read_households(spark, data_dir)
+    return minibatch_elbow_curve(households, KEY, lifestyle_vector(), ELBOW_KS).table(spark)
 
 
 def cluster_at_elbow(spark: SparkSession, households: str, output: str) -> DataFrame:
@@ -90,9 +90,9 @@ def cluster_at_elbow(spark: SparkSession, households: str, output: str) -> DataF
     Writes `elbow`, with the knee marked `chosen`, and the `centres` and `clusters` of that fit.
     """
     table = _scan(spark, households)
-    with Points(table, KEY, lifestyle_vector()) as points:
+    with Points(table, KEY, lifestyle_vector(), warm_up_rows(max(ELBOW_KS))) as points:
         models = fit_kmeans(points, ELBOW_KS)
-        curve = ElbowCurve.measure(points.totals, ELBOW_KS, models)
+        curve = ElbowCurve.measure(points, ELBOW_KS, models)
     chosen = curve.knee()
     tables = _cluster_tables(table, Centres.numbered(models[ELBOW_KS.index(chosen)]))
     tables["clusters"] = tables["clusters"].withColumn("cluster_count", F.lit(chosen))

@@ -13,6 +13,7 @@ from segmentkit.functions.sql import count_where
 from segmentkit.functions.times import is_later_by_hours, utc_date
 from segmentkit.layout import AGE, AS_OF, KEY, RECEIVED_AT, RECENCY, SPEND_MEASURES, UPDATE_ID
 from segmentkit.operators.grouped import purchasing_power
+from segmentkit.operators.sizing import spread
 from segmentkit.plans.inputs import (
     CENTRES,
     HOUSEHOLDS,
@@ -48,17 +49,10 @@ def follow_households(spark: SparkSession, households: str, updates: str, output
     Returns each household's newest whole record, with `update_count`, its number of distinct updates.
     """
     store, stream = Store(spark, output), _arrivals(spark, updates)
-    table = CurrentRecords(store, with_recency(scan_parquet(spark, households, [KEY])), KEY, RECENCY)
-    id_log, id_schema = store.folder("update_ids"), stream.select(KEY, UPDATE_ID).schema
-
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        # The log is only ever counted by distinct ids, so repeats and replays in it do no harm.
-        batch.select(KEY, UPDATE_ID).write.mode("append").parquet(id_log)
-        table.merge(batch, batch_id)
-
-    drain(stream.writeStream.foreachBatch(take_in), store)
-    logs = [id_log] if store.files.exists(id_log) else []
-    ids = spark.read.schema(id_schema).parquet(*logs).distinct()
+    initial = spread(with_recency(scan_parquet(spark, households, [KEY])))
+    table = CurrentRecords(store, initial, stream.schema, KEY, RECENCY)
+    drain(stream.writeStream.foreachBatch(table.merge), store)
+    ids = table.history().select(KEY, UPDATE_ID).distinct()
     counts = ids.groupBy(KEY).agg(F.count("*").alias("update_count"))
     return table.read().join(counts, KEY, "left").fillna(0, ["update_count"])
 
@@ -74,7 +68,7 @@ def follow_purchasing_power(spark: SparkSession, updates: str, output: str) -> D
     """Keep `purchasing_power` by age current, counting each household once, by its newest record."""
     store = Store(spark, output)
     stream = _arrivals(spark, updates).select(KEY, *RECENCY, AGE, *SPEND_MEASURES)
-    spending = CurrentRecords(store, empty_table(spark, stream.schema), KEY, RECENCY)
+    spending = CurrentRecords(store, empty_table(spark, stream.schema), stream.schema, KEY, RECENCY)
 
     def report() -> DataFrame:
         return purchasing_power(spending.read(), [AGE], SPEND_MEASURES).withColumnRenamed(AGE, "age")

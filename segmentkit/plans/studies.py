@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from segmentkit import layout
-from segmentkit.clustering.centres import Centres
-from segmentkit.clustering.kmeans import fit_kmeans
-from segmentkit.clustering.points import Points
+from segmentkit.clustering.kmeans import kmeans_centres
 from segmentkit.functions.codes import flag_value, score_or_midpoint
 from segmentkit.functions.numbers import finite_number
 from segmentkit.functions.sql import Rule, array_of
@@ -96,9 +94,7 @@ def study_lifestyle_scores(spark: SparkSession, extract: str, catalogue: str, ou
     components, tables = _study(records, "vector", fields.scores, fields.absent, SHOWN_COMPONENTS)
 
     vector = F.col("vector")
-    with Points(records, "line_id", vector) as points:
-        centres = Centres.numbered(*fit_kmeans(points, [CLUSTER_COUNT]))
-
+    centres = kmeans_centres(records, "line_id", vector, CLUSTER_COUNT)
     placed = components.centred_scores(vector, LIFESTYLE_COMPONENTS).alias("placed")
     pcs = score_columns("placed", LIFESTYLE_COMPONENTS)
     cluster = centres.nearest(vector)["centre_id"].cast("int").alias("cluster_no")

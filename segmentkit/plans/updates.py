@@ -45,7 +45,7 @@ def merge_deliveries(spark: SparkSession, households: str, updates: str, output:
     """
     store = Store(spark, output)
     stored = with_recency(scan_parquet(spark, store.find("households") or households, [KEY]))
-    merged = upsert(stored, scan_parquet(spark, updates, [KEY, *RECENCY]), KEY, RECENCY)
+    merged = upsert(spread(stored), scan_parquet(spark, updates, [KEY, *RECENCY]), KEY, RECENCY)
     return store.write("households", merged)
 
 

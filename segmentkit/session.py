@@ -23,6 +23,11 @@ DEFAULT_SETTINGS = {
     # Column slices then share one generated class, which the JVM compiles once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Streams remember every update id, which would outgrow a state store on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

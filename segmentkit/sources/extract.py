@@ -6,7 +6,7 @@ An extract is a table of lines (`line_id`, `file_name`, `line`) and a layout who
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
@@ -48,6 +48,7 @@ class Extract:
         self.layout = layout
         self.columns = layout.fieldNames()
         self.key = self.columns[0]
+        self._source = lines
         self._lines = self._judge(spread(lines))
 
     def _judge(self, lines: DataFrame) -> DataFrame:
@@ -73,19 +74,13 @@ class Extract:
         """SQL over `records()`: the raw text of several columns as an array, after `rule`."""
         return array_sql(map(self.field, columns), rule)
 
-    def records(self, line_counts: Observation | None = None) -> DataFrame:
-        """The sound lines as `line_id`, the key and the raw `fields`. Repeats stay.
+    def line_count(self) -> int:
+        """The number of lines of all kinds."""
+        return self._source.count()
 
-        `line_counts` receives the numbers of `lines` and `non_records` from the same pass.
-        """
-        lines, is_record = self._lines, F.col("verdict") == RECORD
-        if line_counts is not None:
-            lines = lines.observe(
-                line_counts,
-                F.count("*").alias("lines"),
-                F.count_if(~is_record).alias("non_records"),
-            )
-        return lines.where(is_record).select("line_id", self.key, "fields")
+    def records(self) -> DataFrame:
+        """The sound lines as `line_id`, the key and the raw `fields`. Repeats stay."""
+        return self._lines.where(F.col("verdict") == RECORD).select("line_id", self.key, "fields")
 
     def rejects(self) -> DataFrame:
         """The lines that are neither records nor headers, each with a reason and its raw text."""
@@ -109,16 +104,14 @@ class Extract:
         parsed = self.records().selectExpr(*keys, *lists)
         return parsed.selectExpr(*keys, *[columns[name] for name in self.columns[1:]])
 
-    def inspect(
-        self, columns: Sequence[str] | None = None, line_counts: Observation | None = None
-    ) -> DataFrame:
+    def inspect(self, columns: Sequence[str] | None = None) -> DataFrame:
         """Infer each column's type from all its values, and count its nulls, flags and extremes.
 
         The type is the first of empty, integer, double and string that fits every value.
         """
         names = self.columns if columns is None else list(columns)
         chosen = "fields" if columns is None else f"cast({self.fields(names)} AS array<string>)"
-        cells = self.records(line_counts).selectExpr(f"posexplode_outer({chosen}) AS (place, cell)")
+        cells = self.records().selectExpr(f"posexplode_outer({chosen}) AS (place, cell)")
         counts = {
             "record_count": "true",
             "null_count": "cell = ''",

@@ -11,7 +11,7 @@ from segmentkit.session import map_concurrently
 from segmentkit.sources.filesystem import FileSystem
 
 FINISHED_MARKER = "_FINISHED"
-_VERSION_NAME = re.compile(r"v(\d{6})(?:\.json)?")
+_VERSION_NAME = re.compile(r"v(\d+)(?:\.json)?")
 
 
 class Store:
@@ -26,6 +26,7 @@ class Store:
         self.spark = spark
         self.root = root
         self.files = FileSystem(spark, root)
+        self._last_written: dict[str, int] = {}
 
     def folder(self, *names: str) -> str:
         """A path below the root."""
@@ -33,11 +34,13 @@ class Store:
 
     def _versions(self, name: str) -> list[re.Match]:
         matches = map(_VERSION_NAME.fullmatch, self.files.names_in(self.folder(name)))
-        return [match for match in matches if match]
+        return sorted(filter(None, matches), key=lambda version: int(version[1]))
 
     def _next_path(self, name: str) -> str:
-        last = max((int(version[1]) for version in self._versions(name)), default=0)
-        return self.folder(name, f"v{last + 1:06d}")
+        if name not in self._last_written:
+            self._last_written[name] = max((int(version[1]) for version in self._versions(name)), default=0)
+        self._last_written[name] += 1
+        return self.folder(name, f"v{self._last_written[name]:06d}")
 
     def find(self, name: str) -> str | None:
         """The folder of the newest finished version, if there is one."""

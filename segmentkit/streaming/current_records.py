@@ -1,56 +1,59 @@
 """A stored table with the newest record per key, kept up to date by a stream."""
 
+import posixpath
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from segmentkit.operators.merging import latest_rows, upsert
+from segmentkit.operators.merging import upsert
 from segmentkit.sources.store import Store
+from segmentkit.sources.tables import empty_table
 
 REWRITE_EVERY = 16
 
 
+@dataclass(frozen=True)
 class CurrentRecords:
-    """The table is a snapshot plus the changes of the batches since.
+    """The table is a snapshot plus the updates that have come since.
 
-    A batch normally stores just its own changes, so its cost doesn't depend on the table's size.
-    The first batch, and every `rewrite_every`th after it, writes a new snapshot. Since only a newer
+    A batch normally stores just itself, so its cost doesn't depend on the table's size. The first
+    batch, and every `rewrite_every`th after it, also writes a new snapshot. Since only a newer
     record replaces a stored one, a batch that is replayed after a stop does no harm.
     """
 
-    def __init__(
-        self,
-        store: Store,
-        initial: DataFrame,
-        key: str,
-        recency: Sequence[str],
-        rewrite_every: int = REWRITE_EVERY,
-    ):
-        self._store = store
-        self._initial = initial
-        self._key = key
-        self._recency = recency
-        self._rewrite_every = rewrite_every
-
-    def _changes_after(self, snapshot: str) -> str:
-        return self._store.folder("changes", snapshot.rpartition("/")[2])
+    store: Store
+    initial: DataFrame
+    update_schema: StructType
+    key: str
+    recency: Sequence[str]
+    rewrite_every: int = REWRITE_EVERY
+
+    def _updates_since(self, snapshot: str | None) -> str:
+        return self.store.folder("updates", f"since-{posixpath.basename(snapshot or 'start')}")
+
+    def _read_updates(self, folder: str) -> DataFrame:
+        return self.store.spark.read.schema(self.update_schema).parquet(folder, recursiveFileLookup=True)
 
     def read(self) -> DataFrame:
         """The newest record of every key."""
-        spark, snapshot = self._store.spark, self._store.find("snapshot")
-        if snapshot is None:
-            return self._initial
-        table = spark.read.schema(self._initial.schema).parquet(snapshot)
-        changes = self._changes_after(snapshot)
-        if not any(name.endswith(".parquet") for name in self._store.files.names_in(changes)):
+        snapshot = self.store.find("snapshot")
+        table = self.store.spark.read.schema(self.initial.schema).parquet(snapshot) if snapshot else self.initial
+        pending = self._updates_since(snapshot)
+        if not self.store.files.exists(pending):
             return table
-        return upsert(table, spark.read.parquet(changes), self._key, self._recency)
+        return upsert(table, self._read_updates(pending), self.key, self.recency)
+
+    def history(self) -> DataFrame:
+        """Every update that was taken in, at least once."""
+        folder = self.store.folder("updates")
+        if not self.store.files.exists(folder):
+            return empty_table(self.store.spark, self.update_schema)
+        return self._read_updates(folder)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch of whole records."""
-        snapshot = self._store.find("snapshot")
-        if snapshot is None or batch_id % self._rewrite_every == 0:
-            self._store.write("snapshot", upsert(self.read(), batch, self._key, self._recency))
-        else:
-            newest = latest_rows(batch, self._key, self._recency)
-            newest.write.mode("append").parquet(self._changes_after(snapshot))
+        batch.write.mode("append").parquet(self._updates_since(self.store.find("snapshot")))
+        if batch_id % self.rewrite_every == 0:
+            self.store.write("snapshot", self.read())

@@ -110,7 +110,7 @@ def test_inertia_of_four_points_on_a_line(spark):
     ks = [1, 2, 4, 9]
     with points_of(spark, [0, 2, 10, 12]) as points:
         models = fit_kmeans(points, ks)
-        curve = ElbowCurve.measure(points.totals, ks, models)
+        curve = ElbowCurve.measure(points, ks, models)
     assert [len(centres) for centres in models] == [1, 2, 4, 4]
     assert list(curve.inertias) == [104, 4, 0, 0]
     assert (curve.total_squares, curve.knee()) == (104, 2)
@@ -140,5 +140,20 @@ def test_batches_pull_poor_centres_to_the_groups(spark):
 
 def test_a_few_small_batches_of_a_larger_table_find_its_groups(spark):
     table = table_of(spark, np.random.default_rng(2).normal([0, 50, 100] * 2000))
-    (centres,) = fit_minibatch_kmeans(table, "id", F.col("v"), [3], batch_rows=100, batch_count=3)
+    with Points(table, "id", F.col("v"), cached_rows=300) as points:
+        (centres,) = fit_minibatch_kmeans(points, [3], batch_count=3)
     assert_allclose(sorted(centres.ravel()), [0, 50, 100], atol=0.5)
+
+
+def test_a_fit_that_warms_up_on_a_share_of_the_rows_ends_on_all_of_them(spark):
+    values = np.random.default_rng(3).normal([0, 50, 100] * 2000)
+    with Points(table_of(spark, values), "id", F.col("v"), cached_rows=300) as points:
+        models = fit_kmeans(points, [3])
+        assert 200 < points.cached_totals(models)[0].counts.sum() < 400
+    assert_allclose(sorted(models[0].ravel()), values.reshape(-1, 3).mean(axis=0))
+
+
+def test_many_clusters_in_many_dimensions_are_not_left_with_one_member(spark):
+    with points_of(spark, np.random.default_rng(4).standard_t(4, (3000, 150))) as points:
+        (totals,) = points.totals(fit_kmeans(points, [60]))
+    assert (totals.counts > 5).mean() > 0.9

@@ -95,12 +95,13 @@ def test_only_some_batches_rewrite_the_snapshot(spark, output):
         return local_rows(spark, "id int, version int, value string", rows)
 
     store = Store(spark, output)
-    table = CurrentRecords(store, records((1, None, "first")), "id", ["version"], rewrite_every=3)
+    table = CurrentRecords(store, records((1, None, "first")), records().schema, "id", ["version"], rewrite_every=3)
     batches = [(2, 5, "new"), (2, 9, "newest"), (1, 1, None), (2, 7, "late"), (3, 1, "last")]
     for batch_id, row in enumerate(batches):
         table.merge(records(row), batch_id)
     assert sorted(rows_of(table.read())) == [(1, 1, None), (2, 9, "newest"), (3, 1, "last")]
     assert store.path("snapshot").endswith("v000002")
+    assert table.history().count() == len(batches)
 
 
 def test_stream_minibatch_kmeans(spark, data_dir):
