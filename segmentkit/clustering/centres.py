@@ -117,6 +117,10 @@ class Centres:
 
         return nearest_centre(vector)
 
+    def cluster_no(self, vector: Column) -> Column:
+        """The number of the nearest of fitted centres, as an int."""
+        return self.nearest(vector)["centre_id"].cast("int").alias("cluster_no")
+
     def assign(self, df: DataFrame, vector: Column, keep: Sequence[str]) -> DataFrame:
         """The `keep` columns of every row, with its `centre_id` and `squared_distance`."""
         return df.select(*keep, self.nearest(vector).alias("nearest")).select(*keep, "nearest.*")

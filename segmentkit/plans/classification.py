@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentkit.layout import BUYER_CLASS, KEY, MODEL_COLUMNS, MODEL_FEATURES, UPDATE_ID
 from segmentkit.models.ensemble import PREDICTION, TreeModel, load_model, predict
-from segmentkit.models.evaluation import confusion_matrix
+from segmentkit.models.evaluation import class_scores, confusion_matrix
 from segmentkit.models.forest import fit_forest
 from segmentkit.operators.cleaning import filter_not_null
 from segmentkit.operators.splitting import is_held_out
@@ -52,6 +52,12 @@ def forest_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_matrix(scored, "label", by=["held_out"])
 
 
+def forest_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's held-out precision and recall per buyer class, which show the rare ones it misses."""
+    _, scored = _fit_and_score(read_households(spark, data_dir))
+    return class_scores(scored.where("held_out"), "label")
+
+
 def apply_classifier(spark: SparkSession, trained: str, updates: str, output: str) -> DataFrame:
     """Write `predictions` for every distinct update, by the forest in an earlier training's output."""
     forest = load_model(spark, Store(spark, trained).path("model"))

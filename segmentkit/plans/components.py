@@ -1,8 +1,9 @@
 """Principal components of the household table: scree curves, loadings and scores."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from segmentkit import layout
+from segmentkit.clustering.kmeans import kmeans_centres
 from segmentkit.layout import KEY
 from segmentkit.operators.components import (
     Components,
@@ -24,6 +25,7 @@ from segmentkit.plans.inputs import (
     read_centres,
     read_households,
 )
+from segmentkit.plans.lifestyle_clusters import CLUSTER_COUNT
 from segmentkit.sources.tables import read_table, table_path
 from segmentkit.sources.workspace import checkpoint
 
@@ -57,6 +59,13 @@ def topic_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_labelled(curves, "column_group")
 
 
+def topic_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight of every column in the first 30 components of its group, over all households."""
+    groups = column_group_moments(read_households(spark, data_dir))
+    tables = {name: fit_components(*group).loading_table(spark, SHOWN_COMPONENTS) for name, group in groups.items()}
+    return append_labelled(tables, "column_group")
+
+
 def standardised_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scree curve of all numeric features after scaling, so that money doesn't dominate it."""
     households = read_households(spark, data_dir)
@@ -98,13 +107,21 @@ def project_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return _place(read_table(spark, data_dir, CENTRES), "centre_id", components)
 
 
+def _plot_density(households: DataFrame, colour: Column, colour_name: str) -> DataFrame:
+    scores = lifestyle_components(households).centred_scores(lifestyle_vector(), 2)
+    placed = households.select(colour.alias(colour_name), scores.alias("scores"))
+    points = checkpoint(placed.selectExpr(colour_name, *score_columns("scores", 2)))
+    return scatter_density(points, "pc1", "pc2", PLOT_BINS, by=[colour_name])
+
+
 def component_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households per stored centre on a 50 x 50 grid of the first two lifestyle components."""
+    nearest = read_centres(spark, table_path(data_dir, CENTRES)).nearest(lifestyle_vector())
+    return _plot_density(read_households(spark, data_dir), nearest["centre_id"], "centre_id")
+
+
+def learned_cluster_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households per learned k-means cluster on the same grid, to see how well the clusters part."""
     households, vector = read_households(spark, data_dir), lifestyle_vector()
-    centres = read_centres(spark, table_path(data_dir, CENTRES))
-    placed = households.select(
-        centres.nearest(vector)["centre_id"].alias("centre_id"),
-        lifestyle_components(households).centred_scores(vector, 2).alias("scores"),
-    )
-    points = checkpoint(placed.selectExpr("centre_id", *score_columns("scores", 2)))
-    return scatter_density(points, "pc1", "pc2", PLOT_BINS, by=["centre_id"])
+    centres = kmeans_centres(households, KEY, vector, CLUSTER_COUNT)
+    return _plot_density(households, centres.cluster_no(vector), "cluster_no")

@@ -1,6 +1,6 @@
 """Learning clusters of households from their 60 lifestyle scores."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmentkit.clustering.centres import Centres
@@ -73,6 +73,21 @@ def minibatch_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_lifestyles_in_batches(spark, table_path(data_dir, HOUSEHOLDS), output)
 
 
+def minibatch_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the cheap mini-batch clusters can stand in for the full ones: households per pair.
+
+    `cluster_share` is the pair's share of its full cluster; near 1 where the two fits agree.
+    """
+    households, vector = read_households(spark, data_dir), lifestyle_vector()
+    full = kmeans_centres(households, KEY, vector, CLUSTER_COUNT)
+    cheap = minibatch_centres(households, KEY, vector, CLUSTER_COUNT)
+    labels = full.cluster_no(vector), cheap.cluster_no(vector).alias("minibatch_cluster_no")
+    labelled = households.select(*labels)
+    pairs = labelled.groupBy(*labelled.columns).agg(F.count("*").alias("household_count"))
+    cluster_size = F.sum("household_count").over(Window.partitionBy("cluster_no"))
+    return pairs.withColumn("cluster_share", F.col("household_count") / cluster_size)
+
+
 def lifestyle_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elbow curve for 1 to 19 lifestyle clusters."""
     return elbow_curve(read_households(spark, data_dir), KEY, lifestyle_vector(), ELBOW_KS).table(spark)

@@ -24,7 +24,7 @@ _REPORT_FIGURES = ("household_count", "mean", "stddev", "min_value", "max_value"
 
 
 def _build_reports(households: DataFrame) -> dict[tuple[str, str, str], DataFrame]:
-    """The nine reports by kind, measure and grouping column. Together they read each column once."""
+    """The nine reports by kind, measure and grouping column. Each measure is aggregated once."""
 
     def aggregate(group: str) -> DataFrame:
         columns = select_columns(households, [group, *_MEASURES_BY_GROUP[group]])
@@ -38,8 +38,7 @@ def _build_reports(households: DataFrame) -> dict[tuple[str, str, str], DataFram
             reports["stats", measure, group] = report
             if measure in SPEND_MEASURES:
                 reports["power", measure, group] = grouped.with_purchasing_power(report)
-    ages = reports["stats", layout.INCOME, AGE].select(AGE, "household_count")
-    return {**reports, ("frequency", "none", AGE): ages}
+    return {**reports, ("frequency", "none", AGE): grouped.group_counts(households, AGE)}
 
 
 def write_reports(spark: SparkSession, households: str, output: str) -> DataFrame:

@@ -97,10 +97,8 @@ def study_lifestyle_scores(spark: SparkSession, extract: str, catalogue: str, ou
     centres = kmeans_centres(records, "line_id", vector, CLUSTER_COUNT)
     placed = components.centred_scores(vector, LIFESTYLE_COMPONENTS).alias("placed")
     pcs = score_columns("placed", LIFESTYLE_COMPONENTS)
-    cluster = centres.nearest(vector)["centre_id"].cast("int").alias("cluster_no")
-    tables["records"] = records.select("line_id", KEY, placed, cluster).selectExpr(
-        "line_id", KEY, *pcs, "cluster_no"
-    )
+    labelled = records.select("line_id", KEY, placed, centres.cluster_no(vector))
+    tables["records"] = labelled.selectExpr("line_id", KEY, *pcs, "cluster_no")
     middles = local_table(
         spark, "cluster_no int, vector array<double>", centres.ids, centres.values.tolist()
     )

@@ -10,7 +10,7 @@ from segmentkit.clustering.centres import Centres
 from segmentkit.clustering.elbow import ElbowCurve
 from segmentkit.clustering.kmeans import fit_kmeans, fit_minibatch_kmeans, learn_from_batches, refine_centres
 from segmentkit.clustering.points import Points
-from segmentkit.plans import lifestyle_clusters
+from segmentkit.plans import components, lifestyle_clusters
 from segmentkit.sources.store import Store
 from segmentkit.sources.tables import local_table, table_path
 from tests.brute_force import SCORES, cluster_quality, frame, kmeans_inertia, load, recoded, squared_distances
@@ -58,6 +58,17 @@ def test_households_are_labelled_by_the_delivered_centres(spark, awkward_dir, ou
     assert_allclose(result["squared_distance"], distances.min(axis=1))
 
 
+def test_agreement_and_density_count_the_labels_of_the_two_fits(spark, data_dir):
+    full = frame(lifestyle_clusters.lifestyle_kmeans(spark, data_dir), "hh_id")["cluster_no"]
+    cheap = frame(lifestyle_clusters.minibatch_kmeans(spark, data_dir), "hh_id")["cluster_no"]
+
+    pairs = frame(lifestyle_clusters.minibatch_agreement(spark, data_dir), "cluster_no", "minibatch_cluster_no")
+    assert pairs["household_count"].to_dict() == full.groupby([full, cheap]).size().to_dict()
+    assert_allclose(pairs.groupby("cluster_no")["cluster_share"].sum(), 1)
+    grid = frame(components.learned_cluster_density(spark, data_dir), "cluster_no", "x_bin", "y_bin")
+    assert grid.groupby("cluster_no")["household_count"].sum().to_dict() == full.value_counts().to_dict()
+
+
 @pytest.mark.parametrize("query", [lifestyle_clusters.lifestyle_elbow, lifestyle_clusters.minibatch_elbow])
 def test_elbow_curves(spark, data_dir, query):
     points = lifestyle_points(data_dir)
