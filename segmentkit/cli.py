@@ -15,6 +15,7 @@ from segmentkit.sources.store import Store
 Plan = Callable[..., DataFrame]
 
 PREVIEW_COLUMNS = 12
+_HELPER_MODULES = ("inputs", "sql")
 _OPTION_HELP = {
     "households": "Parquet file or folder of households",
     "updates": "Parquet file or folder of household updates",
@@ -27,12 +28,14 @@ _OPTION_HELP = {
 
 
 def _find_plans(parameter: str) -> dict[str, Plan]:
-    """The public functions of `segmentkit.plans` that give a table and take the named parameter."""
+    """The public functions of the plan modules that take the named parameter."""
     found = {}
-    for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(entry.name)
+    for entry in pkgutil.iter_modules(plans.__path__):
+        if entry.name in _HELPER_MODULES:
+            continue
+        module = importlib.import_module(f"{plans.__name__}.{entry.name}")
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == entry.name and not name.startswith(("_", "read_"))
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
             if is_own and parameter in inspect.signature(function).parameters:
                 found[name] = function
     return found
@@ -90,5 +93,5 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show the first rows and columns of its main result."""
     options = vars(build_parser().parse_args(arguments))
-    result = options.pop("plan")(SparkSession.getActiveSession() or build_session(), **options)
+    result = options.pop("plan")(build_session(), **options)
     result.select(result.columns[:PREVIEW_COLUMNS]).show()

@@ -29,7 +29,9 @@ def warm_up_rows(k: int, tolerance: float = TOLERANCE) -> int:
     return round(4 * k / tolerance)
 
 
-def _iterate(total_up: TotalUp, start: Sequence[np.ndarray], limit: int, tolerance: float) -> list[np.ndarray]:
+def _iterate(
+    total_up: TotalUp, start: Sequence[np.ndarray], limit: int, tolerance: float
+) -> list[np.ndarray]:
     models, moving = list(start), list(range(len(start)))
     for _ in range(limit):
         if not moving:
@@ -69,7 +71,9 @@ def learn_from_batches(
     return list(models)
 
 
-def fit_minibatch_kmeans(points: Points, ks: Sequence[int], batch_count: int = BATCH_COUNT) -> list[np.ndarray]:
+def fit_minibatch_kmeans(
+    points: Points, ks: Sequence[int], batch_count: int = BATCH_COUNT
+) -> list[np.ndarray]:
     """Centres for each k, learned from random batches. The table is read once, to draw them all."""
     return learn_from_batches(points, seed_centres(points, ks), batch_count)
 

@@ -48,7 +48,12 @@ class Points:
     """
 
     def __init__(
-        self, df: DataFrame, key: str, vector: Column, cached_rows: int | None = None, seed: int = DEFAULT_SEED
+        self,
+        df: DataFrame,
+        key: str,
+        vector: Column,
+        cached_rows: int | None = None,
+        seed: int = DEFAULT_SEED,
     ):
         self.spark = df.sparkSession
         self.seed = seed
@@ -93,7 +98,9 @@ class Points:
 
     def totals(self, models: Sequence[np.ndarray]) -> list[ClusterTotals]:
         """Total all points per centre for several sets of centres, in one pass."""
-        return self.cached_totals(models) if self.all_cached else cluster_totals(self._df, self._vector, models)
+        if self.all_cached:
+            return self.cached_totals(models)
+        return cluster_totals(self._df, self._vector, models)
 
     def sample(self, size: int) -> np.ndarray:
         """About `size` random points and never more; the same ones however the table is laid out."""

@@ -45,40 +45,70 @@ class Tree(NamedTuple):
         return self.value[node]
 
 
+class _Bins(NamedTuple):
+    """A bin is one category of one feature at one node of the level that is being split."""
+
+    node: np.ndarray
+    feature: np.ndarray
+    category: np.ndarray
+    members: np.ndarray
+    """Features x combinations: the bin that each combination falls in."""
+
+    @classmethod
+    def at_root(cls, codes: np.ndarray) -> "_Bins":
+        width, size = len(codes), codes.max() + 1
+        return cls(*np.indices((1, width, size)).reshape(3, -1), codes + size * np.arange(width)[:, None])
+
+    def occupied(self) -> "_Bins":
+        """Without empty bins, so that the work doesn't grow with nodes times categories."""
+        used = np.bincount(self.members.ravel(), minlength=len(self.node)) > 0
+        renumbered = (np.cumsum(used) - 1)[self.members]
+        return _Bins(self.node[used], self.feature[used], self.category[used], renumbered)
+
+    def one_level_down(self, child: np.ndarray, turned: np.ndarray) -> "_Bins":
+        """Every bin divided in two, given each node's first child and the combinations that turn off."""
+        nodes = (child[self.node, None] + [0, 1]).ravel()
+        return _Bins(nodes, self.feature.repeat(2), self.category.repeat(2), 2 * self.members + turned)
+
+
 def _sum_by(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.array([np.bincount(groups, row, size) for row in values])
 
 
 def _best_splits(
-    node: np.ndarray, feature: np.ndarray, stats: np.ndarray, tried: np.ndarray, limits: TreeLimits
+    bins: _Bins, stats: np.ndarray, tried: np.ndarray, limits: TreeLimits
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Split all nodes of a level, given row counts and target sums per bin (node, feature, category).
+    """Split all nodes of a level at once.
 
+    `stats` holds each combination's row count and then its target sums; `tried` is nodes x features.
     Returns each node's feature, or -1 if it stays a leaf, and which bins go to the smaller side.
     """
-    group = node * tried.shape[1] + feature
-    group_stats = _sum_by(group, stats, tried.size)
-    rows, node_rows = stats[0], group_stats[0, group]
-    excess = stats[1:] - group_stats[1:, group] * (rows / node_rows)
+    width = tried.shape[1]
+    group = bins.node * width + bins.feature
+    bin_stats = _sum_by(bins.members.ravel(), np.tile(stats, width), len(group))
+    group_stats = _sum_by(group, bin_stats, tried.size)
+    rows, node_rows, places = bin_stats[0], group_stats[0, group], np.arange(len(group))
+    excess = bin_stats[1:] - group_stats[1:, group] * (rows / node_rows)
 
     # The best cut lies between categories sorted by mean target; of several, the most telling one.
     telling = _sum_by(group, excess**2 / rows, tried.size).argmax(axis=0)
-    order = np.lexsort((excess[telling[group], np.arange(len(group))] / rows, group))
-    node, group, node_rows = node[order], group[order], node_rows[order]
+    order = np.lexsort((excess[telling[group], places] / rows, group))
+    node, group, node_rows = bins.node[order], group[order], node_rows[order]
+
+    # The excess over the node's mean adds up to 0 in each group, so its running sum starts afresh.
     low_rows = np.cumsum(rows[order]) - (np.cumsum(group_stats[0])[group] - node_rows)
     high_rows = node_rows - low_rows
-    gain = np.square(np.cumsum(excess[:, order], axis=1)).sum(axis=0)
-    gain /= np.maximum(low_rows * high_rows, 1)
+    gain = np.square(np.cumsum(excess[:, order], axis=1)).sum(axis=0) / np.maximum(low_rows * high_rows, 1)
     gain *= tried.ravel()[group] & (np.minimum(low_rows, high_rows) >= max(limits.min_rows, 1))
 
-    places, starts = np.arange(len(node)), np.searchsorted(node, np.arange(len(tried)))
+    starts = np.searchsorted(node, np.arange(len(tried)))
     best_gain = np.maximum.reduceat(gain, starts)
-    cut = np.minimum.reduceat(np.where(gain == best_gain[node], places, len(node)), starts)
+    cut = np.minimum.reduceat(np.where(gain == best_gain[node], places, len(places)), starts)
     splits = best_gain >= max(limits.min_gain, _NO_GAIN)
     on_smaller_side = (places <= cut[node]) == (low_rows < high_rows)[cut][node]
-    turns = np.empty(len(node), dtype=bool)
+    turns = np.empty(len(places), dtype=bool)
     turns[order] = splits[node] & (group == group[cut][node]) & on_smaller_side
-    return np.where(splits, feature[order[cut]], -1), turns
+    return np.where(splits, bins.feature[order[cut]], -1), turns
 
 
 def grow_tree(
@@ -94,50 +124,40 @@ def grow_tree(
     `codes` is features x combinations, `counts` the rows of each, and `sums` targets x combinations.
     With `features_per_split`, each node tries only that many features, chosen by `random`.
     """
-    width, size = len(codes), codes.max() + 1
-    all_stats = stats = np.vstack([counts, sums])
-    leaf, growing = np.zeros(len(counts), dtype=np.int64), np.arange(len(counts))
-    # Only bins that hold rows are kept, so the work doesn't depend on the number of categories.
-    bins = codes + size * np.arange(width)[:, None]
-    bin_node, bin_feature, bin_code = np.indices((1, width, size)).reshape(3, -1)
-    features, children, turn_nodes, turn_codes = [], [], [bin_node[:0]], [bin_code[:0]]
-    first, nodes = 0, 1
+    stats, bins = np.vstack([counts, sums], dtype=np.float64), _Bins.at_root(codes)
+    leaf, descending = np.zeros(len(counts), dtype=np.int64), np.arange(len(counts))
+    features, children, turn_pairs = [], [], [np.empty((2, 0), dtype=np.int64)]
+    first_node, level_size = 0, 1
 
     for _ in range(limits.max_depth):
-        used = np.bincount(bins.ravel(), minlength=len(bin_node)) > 0
-        bins = (np.cumsum(used) - 1)[bins]
-        bin_node, bin_feature, bin_code = bin_node[used], bin_feature[used], bin_code[used]
-        tried = np.ones((nodes, width), dtype=bool)
+        bins, tried = bins.occupied(), np.ones((level_size, len(codes)), dtype=bool)
         if features_per_split:
             tried = random.random(tried.shape).argsort(axis=1) < features_per_split
-        bin_stats = _sum_by(bins.ravel(), np.tile(stats, width), len(bin_node))
-        feature, turns = _best_splits(bin_node, bin_feature, bin_stats, tried, limits)
+        feature, turns = _best_splits(bins, stats.take(descending, axis=1), tried, limits)
 
         splits = feature >= 0
         child = 2 * (np.cumsum(splits) - 1)
         features.append(np.maximum(feature, 0))
-        children.append(first + np.where(splits, nodes + child, np.arange(nodes)))
-        turn_nodes.append(first + bin_node[turns])
-        turn_codes.append(bin_code[turns])
-        first, nodes = first + nodes, 2 * np.count_nonzero(splits)
-        if not nodes:
+        children.append(first_node + np.where(splits, level_size + child, np.arange(level_size)))
+        turn_pairs.append([bins.category[turns], first_node + bins.node[turns]])
+        first_node, level_size = first_node + level_size, 2 * np.count_nonzero(splits)
+        if not level_size:
             break
 
-        going_on = np.flatnonzero(splits[bin_node[bins[0]]])
-        growing, bins, stats = (each.take(going_on, axis=-1) for each in (growing, bins, stats))
-        node = bin_node[bins[0]]
-        turned = turns[bins[feature[node], np.arange(len(node))]]
-        leaf[growing] = first + child[node] + turned
-        bins = 2 * bins + turned
-        bin_node = (child[bin_node, None] + [0, 1]).ravel()
-        bin_feature, bin_code = bin_feature.repeat(2), bin_code.repeat(2)
-
-    total = first + nodes
-    leaf_stats = _sum_by(leaf, all_stats, total)
+        going_on = np.flatnonzero(splits[bins.node[bins.members[0]]])
+        descending, bins = descending[going_on], bins._replace(members=bins.members.take(going_on, axis=1))
+        node = bins.node[bins.members[0]]
+        turned = turns[bins.members[feature[node], np.arange(len(node))]]
+        leaf[descending] = first_node + child[node] + turned
+        bins = bins.one_level_down(child, turned)
+
+    node_count = first_node + level_size
+    leaf_stats = _sum_by(leaf, stats, node_count)
+    turn_category, turn_node = np.hstack(turn_pairs)
     tree = Tree(
-        feature=np.concatenate([*features, np.zeros(nodes, dtype=np.int64)]),
-        child=np.concatenate([*children, np.arange(first, total)]),
-        turns=np.sort(np.concatenate(turn_codes) * total + np.concatenate(turn_nodes)),
+        feature=np.concatenate([*features, np.zeros(level_size, dtype=np.int64)]),
+        child=np.concatenate([*children, np.arange(first_node, node_count)]),
+        turns=np.sort(turn_category * node_count + turn_node),
         value=(leaf_stats[1:] / np.maximum(leaf_stats[0], 1)).T,
     )
     return tree, leaf

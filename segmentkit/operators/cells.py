@@ -5,7 +5,6 @@ whole-stage code generation. Cells are instead produced and partially aggregated
 they are never stored or shuffled, and each column is read once.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -17,7 +16,7 @@ from segmentkit.operators.columns import group_by_type, require_columns
 from segmentkit.operators.merging import union_all
 from segmentkit.sources.tables import local_table
 
-SLICE_WIDTH = 48
+SLICE_WIDTH = 52
 """Columns per scan. Scans this narrow stay compiled and run about twice as fast as a wide one."""
 
 
@@ -35,16 +34,18 @@ def cells(
     Each slice of columns evaluates `df` anew. That is free for a columnar scan; for anything more
     costly, pass a `slice_width` that covers all the columns.
     """
-    width = math.ceil(len(columns) / math.ceil(len(columns) / slice_width))
     kept = [quoted(name) for name in keep]
-    slices = union_all(
-        df.selectExpr(*kept, f"{start} AS slice_start", f"{array_of(columns[start : start + width])} AS slice")
-        for start in range(0, len(columns), width)
-    )
+
+    def slice_from(start: int) -> DataFrame:
+        values = array_of(columns[start : start + slice_width])
+        # A bare int would be compiled into the slice's code; in an array, equal slices share theirs.
+        return df.selectExpr(*kept, f"array({start}) AS start", f"{values} AS slice")
+
+    slices = union_all(map(slice_from, range(0, len(columns), slice_width)))
     # Exploding after the union puts it in the same generated loop as the aggregate that follows.
-    exploded = slices.selectExpr(*kept, "slice_start", "posexplode_outer(slice) AS (place, cell)")
+    exploded = slices.selectExpr(*kept, "start", "posexplode_outer(slice) AS (place, cell)")
     numbers = array_sql(map(str, _column_numbers(df, columns)))
-    return exploded.selectExpr(*kept, f"{numbers}[slice_start + place] AS column_no", "cell")
+    return exploded.selectExpr(*kept, f"{numbers}[start[0] + place] AS column_no", "cell")
 
 
 def summarise_cells(

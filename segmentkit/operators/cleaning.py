@@ -28,9 +28,7 @@ def cast_to_double(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def lower_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Lower-case text by Unicode's own rules, whatever the locale of the machines."""
-    return apply_rule(
-        df, columns, lambda text: f"cast(lower({text} COLLATE UNICODE) AS string)"
-    )
+    return apply_rule(df, columns, lambda text: f"cast(lower({text} COLLATE UNICODE) AS string)")
 
 
 def recode_unknown_scores(df: DataFrame, columns: Iterable[str], midpoint: int) -> DataFrame:

@@ -34,8 +34,7 @@ def train_classifier(spark: SparkSession, households: str, output: str) -> DataF
     """
     store, table = Store(spark, output), scan_parquet(spark, households, [KEY, *MODEL_COLUMNS])
     forest, scored = _fit_and_score(table)
-    with store.new_version("model") as folder:
-        forest.save(spark, folder)
+    store.save_model(forest, replace=True)
     written = store.write_all({"predictions": scored, "cleaning_report": model_input_report(table)})
     store.write("confusion_matrix", confusion_matrix(written["predictions"].where("held_out"), "label"))
     return written["predictions"]
@@ -60,7 +59,7 @@ def forest_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_classifier(spark: SparkSession, trained: str, updates: str, output: str) -> DataFrame:
     """Write `predictions` for every distinct update, by the forest in an earlier training's output."""
-    forest = load_model(spark, Store(spark, trained).path("model"))
+    forest = load_model(spark, Store(spark, trained).model_folder())
     records = model_columns(scan_parquet(spark, updates), UPDATE_ID, KEY)
     scored = predict(forest, records).selectExpr(UPDATE_ID, KEY, f"{BUYER_CLASS} AS label", PREDICTION)
     return Store(spark, output).write("predictions", scored.distinct())
@@ -70,6 +69,5 @@ def saved_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer class of each update, by a saved and reloaded forest of all labelled households."""
     output = new_folder(spark, "forest")
     forest = fit_forest(_labelled(read_households(spark, data_dir)), MODEL_FEATURES, "label")
-    with Store(spark, output).new_version("model") as folder:
-        forest.save(spark, folder)
+    Store(spark, output).save_model(forest, replace=True)
     return apply_classifier(spark, output, table_path(data_dir, UPDATES), output)

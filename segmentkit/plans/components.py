@@ -62,7 +62,9 @@ def topic_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of every column in the first 30 components of its group, over all households."""
     groups = column_group_moments(read_households(spark, data_dir))
-    tables = {name: fit_components(*group).loading_table(spark, SHOWN_COMPONENTS) for name, group in groups.items()}
+    tables = {
+        name: fit_components(*group).loading_table(spark, SHOWN_COMPONENTS) for name, group in groups.items()
+    }
     return append_labelled(tables, "column_group")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from segmentkit import layout
 from segmentkit.plans.inputs import EXTRACT, value_lists
-from segmentkit.sources.extract import Extract, read_lines
+from segmentkit.sources.extract import Extract, scan_extract
 from segmentkit.sources.store import Store
 from segmentkit.sources.tables import table_path
 from segmentkit.sources.workspace import new_folder
@@ -16,7 +16,7 @@ from segmentkit.sources.workspace import new_folder
 
 def read_extract(spark: SparkSession, path: str) -> Extract:
     """An extract in the supplier's layout."""
-    return Extract(read_lines(spark, path), layout.EXTRACT_SCHEMA)
+    return scan_extract(spark, path, layout.EXTRACT_SCHEMA)
 
 
 def load_extract(spark: SparkSession, extract: str, output: str) -> DataFrame:

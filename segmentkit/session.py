@@ -12,9 +12,12 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,7 +25,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Column slices then share one generated class, which the JVM compiles once.
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams remember every update id, which would outgrow a state store on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,14 +33,15 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start a session tuned for wide tables. Without `master`, spark-submit's choice stands."""
-    builder = SparkSession.builder.appName("segmentkit")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session tuned for wide tables. SQL settings given here or to spark-submit stand."""
+    builder = SparkSession.builder.appName("segmentkit").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = {**dict(spark.sparkContext.getConf().getAll()), **(settings or {})}
+    for name, value in SQL_DEFAULTS.items():
+        if name not in given:
+            spark.conf.set(name, value)
+    return spark
 
 
 def map_concurrently(

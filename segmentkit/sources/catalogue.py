@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentkit.operators.cleaning import lower_columns
+from segmentkit.sources.tables import is_parquet
 
 FIELDS = ("column_name", "vertical", "vertical_2")
 LINE_END = "\n"
@@ -32,6 +33,4 @@ def scan_catalogue(spark: SparkSession, path: str, line_end: str | None = None)
 
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
     """Read the catalogue from a `.parquet` table, or else from headerless CSV."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path)
-    return scan_catalogue(spark, path)
+    return spark.read.parquet(path) if is_parquet(path) else scan_catalogue(spark, path)

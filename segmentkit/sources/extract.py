@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
 from segmentkit.functions.codes import UNKNOWN, YES
 from segmentkit.functions.csv_fields import csv_fields
@@ -16,23 +16,12 @@ from segmentkit.functions.numbers import is_whole_numeral, parse_decimal, parse_
 from segmentkit.functions.sql import Rule, array_sql, quoted
 from segmentkit.operators.columns import group_by_type
 from segmentkit.operators.sizing import spread
-from segmentkit.sources.tables import local_table
+from segmentkit.sources.tables import is_parquet, local_table
 
 RECORD = "record"
 HEADER = "header"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of an extract, from a `.parquet` table of lines or else from the CSV files."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path)
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line"),
-    )
-
-
 def _parser(data_type: DataType) -> Rule:
     if isinstance(data_type, StringType):
         return lambda text: f"if({text} = '', NULL, {text})"
@@ -158,3 +147,23 @@ class Extract:
                 f"if({all_numbers}, greatest, NULL) AS max_value",
             )
         )
+
+
+def scan_extract(spark: SparkSession, path: str, layout: StructType) -> Extract:
+    """Open an extract: CSV files, or a `.parquet` table of their lines that follows `layout`.
+
+    CSV files take their columns from the first file's header, so they may be fewer or in another
+    order; a name that `layout` lacks is text. Without a header, `layout` applies as it stands.
+    """
+    if is_parquet(path):
+        return Extract(spark.read.parquet(path), layout)
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("line"),
+    )
+    first = lines.selectExpr(f"{csv_fields('line')} AS names").first()
+    if first and first.names[0] == layout.names[0]:
+        types = {field.name: field.dataType for field in layout}
+        layout = StructType([StructField(name, types.get(name, StringType())) for name in first.names])
+    return Extract(lines, layout)

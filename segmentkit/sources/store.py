@@ -4,16 +4,25 @@ import posixpath
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentkit.session import map_concurrently
 from segmentkit.sources.filesystem import FileSystem
 
+MODEL = "model"
 FINISHED_MARKER = "_FINISHED"
 _VERSION_NAME = re.compile(r"v(\d+)(?:\.json)?")
 
 
+class Saveable(Protocol):
+    """A fitted model."""
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model's files to a new folder."""
+
+
 class Store:
     """Named results under one folder, each kept as `<name>/v000001`, `<name>/v000002` and so on.
 
@@ -56,11 +65,6 @@ class Store:
             raise FileNotFoundError(f"No finished '{name}' in {self.root}")
         return found
 
-    def require_absent(self, name: str) -> None:
-        """Fail if the name is taken. Jobs that must not replace a model ask before they train."""
-        if found := self.find(name):
-            raise FileExistsError(f"'{name}' already exists at {found}")
-
     @contextmanager
     def new_version(self, name: str) -> Iterator[str]:
         """Give a folder to write to, which readers see only if the block ends without an error."""
@@ -83,6 +87,22 @@ class Store:
         """The newest finished version of a table."""
         return self.spark.read.parquet(self.path(name))
 
+    def require_no_model(self) -> None:
+        """Fail if there is a model. Jobs that must not replace one ask before they start to train."""
+        if found := self.find(MODEL):
+            raise FileExistsError(f"A model already exists at {found}")
+
+    def save_model(self, model: Saveable, replace: bool = False) -> None:
+        """Store the job's model. Unless told to replace an earlier one, fail if there is one."""
+        if not replace:
+            self.require_no_model()
+        with self.new_version(MODEL) as folder:
+            model.save(self.spark, folder)
+
+    def model_folder(self) -> str:
+        """The folder to load the current model from."""
+        return self.path(MODEL)
+
     def save_state(self, name: str, state: dict) -> None:
         """Record the progress of a long job as a small JSON document."""
         self.files.write_json(self._next_path(name) + ".json", state)

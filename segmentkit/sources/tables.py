@@ -16,6 +16,11 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
+def is_parquet(path: str) -> bool:
+    """Whether a path is named as a Parquet table, for inputs that may also come as CSV."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def scan_parquet(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
     """Read Parquet with its stored schema, and fail by name if a required column is absent."""
     table = spark.read.parquet(path)

@@ -38,8 +38,9 @@ class CurrentRecords:
 
     def read(self) -> DataFrame:
         """The newest record of every key."""
-        snapshot = self.store.find("snapshot")
-        table = self.store.spark.read.schema(self.initial.schema).parquet(snapshot) if snapshot else self.initial
+        table, snapshot = self.initial, self.store.find("snapshot")
+        if snapshot:
+            table = self.store.spark.read.schema(table.schema).parquet(snapshot)
         pending = self._updates_since(snapshot)
         if not self.store.files.exists(pending):
             return table

@@ -194,9 +194,10 @@ def write_awkward_tables(folder: Path) -> None:
     households = _households(rng)
     updates = _updates(rng, households)
     scores = [(name, pa.int32()) for name in layout.LIFESTYLE_SCORES]
+    centre_schema = pa.schema([("centre_id", pa.int64()), *scores])
     write_parts(folder / "households.parquet", households, to_arrow_schema(layout.HOUSEHOLD_SCHEMA), 3)
     write_parts(folder / "household_updates.parquet", updates, to_arrow_schema(layout.UPDATE_SCHEMA), 3)
     write_parts(folder / "extract_lines.parquet", _extract_lines(rng), parts=2)
     write_parts(folder / "verticals.parquet", _catalogue(rng))
     write_parts(folder / "data_dictionary.parquet", _dictionary())
-    write_parts(folder / "start_centres.parquet", _centres(rng), pa.schema([("centre_id", pa.int64()), *scores]))
+    write_parts(folder / "start_centres.parquet", _centres(rng), centre_schema)

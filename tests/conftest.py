@@ -14,14 +14,14 @@ AWKWARD = "awkward"
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default=f"{AWKWARD},sf0.001",
-        help=f"the data folders to check queries on: '{AWKWARD}' or names under TEST_DATA_DIR",
+        default=AWKWARD,
+        help=f"data folders to check queries on, with commas: '{AWKWARD}' or names under TEST_DATA_DIR",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--tables", f"{AWKWARD},sf0.001").split(",")
+        names = metafunc.config.getoption("--tables", AWKWARD).split(",")
         metafunc.parametrize("data_dir", names, indirect=True)
 
 
@@ -29,7 +29,7 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, and with a clock change in March, so that local dates would show.

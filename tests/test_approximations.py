@@ -32,7 +32,8 @@ def test_approx_measure_quantiles(spark, data_dir):
 
 
 def test_sketches_hold_their_error_on_many_values(spark):
-    table = spark.range(400_000).selectExpr("0 AS area", "int(id * 7919 % 400000) AS amount", "string(id) AS name")
+    columns = "0 AS area", "int(id * 7919 % 400000) AS amount", "string(id) AS name"
+    table = spark.range(400_000).selectExpr(*columns)
     for row in profiling.approx_distinct_counts(table, ["amount", "name"]).collect():
         assert abs(row.distinct_estimate / 400_000 - 1) < 0.03
     for row in grouped.approx_group_quantiles(table, "area", ["amount"], reports.PERCENT_POINTS).collect():

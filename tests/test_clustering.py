@@ -62,7 +62,8 @@ def test_agreement_and_density_count_the_labels_of_the_two_fits(spark, data_dir)
     full = frame(lifestyle_clusters.lifestyle_kmeans(spark, data_dir), "hh_id")["cluster_no"]
     cheap = frame(lifestyle_clusters.minibatch_kmeans(spark, data_dir), "hh_id")["cluster_no"]
 
-    pairs = frame(lifestyle_clusters.minibatch_agreement(spark, data_dir), "cluster_no", "minibatch_cluster_no")
+    agreement = lifestyle_clusters.minibatch_agreement(spark, data_dir)
+    pairs = frame(agreement, "cluster_no", "minibatch_cluster_no")
     assert pairs["household_count"].to_dict() == full.groupby([full, cheap]).size().to_dict()
     assert_allclose(pairs.groupby("cluster_no")["cluster_share"].sum(), 1)
     grid = frame(components.learned_cluster_density(spark, data_dir), "cluster_no", "x_bin", "y_bin")

@@ -42,11 +42,10 @@ def test_pairwise_correlations(spark, data_dir):
 def test_best_reported_matches(spark, data_dir):
     groups = brute_force.column_groups(load(data_dir))
     matrix = groups["scores"].join(groups["flags"]).corr().loc[brute_force.SCORES, brute_force.FLAGS]
-    expected = {
-        (score, rank): pair
-        for score, row in matrix.iterrows()
-        for rank, pair in enumerate(sorted(row.dropna().items(), key=lambda p: (-round(abs(p[1]), 9), p))[:3], 1)
-    }
+    expected = {}
+    for score, row in matrix.iterrows():
+        ranked = sorted(row.dropna().items(), key=lambda pair: (-round(abs(pair[1]), 9), pair[0]))
+        expected |= {(score, rank): pair for rank, pair in enumerate(ranked[:3], 1)}
     result = frame(correlations.best_reported_matches(spark, data_dir), "score_column", "rank_no")
     assert set(result.index) == set(expected)
     for place, flag, r in result.itertuples():

@@ -21,7 +21,8 @@ from tests.comparison import assert_same_rows, by_duckdb, rows_of
 
 
 @pytest.mark.parametrize(
-    ("table", "schema"), [("households", layout.HOUSEHOLD_SCHEMA), ("household_updates", layout.UPDATE_SCHEMA)]
+    ("table", "schema"),
+    [("households", layout.HOUSEHOLD_SCHEMA), ("household_updates", layout.UPDATE_SCHEMA)],
 )
 def test_the_declared_layout_is_that_of_the_delivered_tables(spark, model_dir, table, schema):
     assert read_table(spark, model_dir, table).schema == schema
@@ -64,6 +65,14 @@ def test_jobs_give_the_same_results_from_csv_files_as_from_tables(spark, awkward
     assert_same_rows(from_files, studies.media_score_study(spark, awkward_dir))
 
 
+def test_csv_files_are_read_by_their_header(spark, tmp_path, output):
+    (tmp_path / "few.csv").write_text("hh_id,f3753,remark\n1, 40 ,007\n2,50\n")
+    records = extracts.load_extract(spark, str(tmp_path / "few.csv"), output).drop("line_id")
+    assert (records.columns, rows_of(records)) == (["hh_id", "f3753", "remark"], [(1, 40, "007")])
+    quarantine = Store(spark, output).read("quarantine")
+    assert rows_of(quarantine.select("reason", "line")) == [("too_few_fields", "2,50")]
+
+
 def test_loading_twice_leaves_one_table_and_a_quarantine(spark, awkward_dir, output):
     first = extracts.load_extract(spark, table_path(awkward_dir, "extract_lines"), output)
     extracts.load_extract(spark, table_path(awkward_dir, "extract_lines"), output)
@@ -97,7 +106,8 @@ def test_sampling_reports_numbers_without_a_file(spark, awkward_dir, output):
 
 def test_a_second_topic_export_replaces_all_tables(spark, awkward_dir, tmp_path, output):
     store, households = Store(spark, output), table_path(awkward_dir, "households")
-    for table in files.export_topics(spark, households, table_path(awkward_dir, "verticals"), output).collect():
+    written = files.export_topics(spark, households, table_path(awkward_dir, "verticals"), output)
+    for table in written.collect():
         columns = ["hh_id", *table.column_names.split(",")]
         assert Path(table.path).resolve().parent == Path(store.path("topics"))
         assert_same_rows(pq.read_table(table.path), pq.read_table(households, columns=columns))

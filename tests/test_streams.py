@@ -94,8 +94,8 @@ def test_only_some_batches_rewrite_the_snapshot(spark, output):
     def records(*rows):
         return local_rows(spark, "id int, version int, value string", rows)
 
-    store = Store(spark, output)
-    table = CurrentRecords(store, records((1, None, "first")), records().schema, "id", ["version"], rewrite_every=3)
+    store, initial = Store(spark, output), records((1, None, "first"))
+    table = CurrentRecords(store, initial, initial.schema, "id", ["version"], rewrite_every=3)
     batches = [(2, 5, "new"), (2, 9, "newest"), (1, 1, None), (2, 7, "late"), (3, 1, "last")]
     for batch_id, row in enumerate(batches):
         table.merge(records(row), batch_id)

@@ -27,8 +27,9 @@ def rows(spark):
     effects, made = rng.normal(0, 10, (len(colours), 3)), []
     for number in range(3000):
         colour, shape = rng.integers(len(colours)), rng.integers(3)
-        kind = "big" if colour % 2 else "round" if shape else "flat"
-        made.append((number, colours[colour], f"s{shape}", rng.normal(effects[colour, shape]), kind, number % 3))
+        kind = "big" if colour % 2 else "curved" if shape else "flat"
+        amount = rng.normal(effects[colour, shape])
+        made.append((number, colours[colour], f"s{shape}", amount, kind, number % 3))
     return local_rows(spark, SCHEMA, made).coalesce(2)
 
 
@@ -50,8 +51,11 @@ def test_a_split_is_the_best_of_all_category_subsets(seed):
     codes, labels = random_rows(seed)
     tree, _ = grow_tree(codes, np.ones(len(labels)), labels, TreeLimits(max_depth=1, min_rows=1))
 
-    sides = [np.isin(row, subset) for row in codes for size in range(5) for subset in combinations(range(5), size)]
-    best = min(sum(len(part) * part.var() for part in (labels[side], labels[~side]) if len(part)) for side in sides)
+    def squares(side):
+        return sum(len(part) * part.var() for part in (labels[side], labels[~side]) if len(part))
+
+    subsets = [subset for size in range(5) for subset in combinations(range(5), size)]
+    best = min(squares(np.isin(row, subset)) for row in codes for subset in subsets)
     assert np.square(tree.predict(codes)[:, 0] - labels).sum() == pytest.approx(best, abs=1e-9)
 
 
@@ -79,7 +83,8 @@ def test_boosting_on_totals_equals_mllib_on_rows(rows, use_mllib, limits):
 
 def test_cross_validation_on_totals_equals_mllib_on_rows(rows, use_mllib):
     def fold_errors():
-        scores = cross_validate(rows, FEATURES, "amount", [TreeLimits(0, 1), TreeLimits(2, 8)], 3, tree_count=3)
+        grid = [TreeLimits(0, 1), TreeLimits(2, 8)]
+        scores = cross_validate(rows, FEATURES, "amount", grid, fold_count=3, tree_count=3)
         return [score.fold_errors for score in scores]
 
     ours = fold_errors()
