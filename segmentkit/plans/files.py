@@ -20,7 +20,7 @@ from segmentkit.plans.inputs import (
     value_lists,
 )
 from segmentkit.sources.catalogue import LINE_END, read_catalogue, scan_catalogue, write_catalogue
-from segmentkit.sources.numbered_files import read_numbered_files, write_numbered_files
+from segmentkit.sources.numbered_files import read_numbered_files, scan_numbered_files, write_numbered_files
 from segmentkit.sources.store import Store
 from segmentkit.sources.tables import local_rows, local_table, read_table, scan_parquet, table_path
 from segmentkit.sources.workspace import new_folder
@@ -43,7 +43,7 @@ def gather_numbered_files(spark: SparkSession, households: str, output: str) ->
     """
     source = scan_parquet(spark, households, [FILE_NO])
     folder = _lay_out_files(source, Store(spark, output))
-    return select_columns(scan_parquet(spark, folder), source.columns)
+    return select_columns(scan_numbered_files(spark, folder), source.columns)
 
 
 def numbered_files_scan(spark: SparkSession, data_dir: str) -> DataFrame:

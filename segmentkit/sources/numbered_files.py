@@ -7,18 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentkit.sources.filesystem import FileSystem
 
+# Hadoop's gzip codec allocates a buffer of this size for every page, and wide files have many pages.
+_GZIP_OPTIONS = {"compression": "gzip", "io.file.buffer.size": "4096"}
+
 
 def write_numbered_files(table: DataFrame, folder: str, number_column: str) -> None:
     """Write `<folder>/<number_column>=<n>/*.gz.parquet`; the number is kept in the path only.
 
     Rebalancing gathers each number's rows in one file, and splits a number too big for one task.
     """
-    if table.isEmpty():
+    if table.select(number_column).isEmpty():
         # A partitioned write of no rows leaves no file, and so no schema to read back.
-        table.write.parquet(folder, compression="gzip")
+        table.write.options(**_GZIP_OPTIONS).parquet(folder)
         return
-    balanced = table.hint("rebalance", number_column)
-    balanced.write.partitionBy(number_column).parquet(folder, compression="gzip")
+    if table.rdd.getNumPartitions() > 1:
+        balanced = table.hint("rebalance", number_column)
+    else:
+        # So little data would be rebalanced into a task or two, but its cost lies in the many files.
+        balanced = table.repartition(table.sparkSession.sparkContext.defaultParallelism, number_column)
+    balanced.write.options(**_GZIP_OPTIONS).partitionBy(number_column).parquet(folder)
+
+
+def scan_numbered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read all the files as one table, with their stored schema and the number from the path."""
+    return spark.read.options(**_GZIP_OPTIONS).parquet(folder)
 
 
 def read_numbered_files(
@@ -33,5 +45,5 @@ def read_numbered_files(
     absent = [number for number, path in paths.items() if not files.exists(path)]
     present = [path for number, path in paths.items() if number not in absent]
     if not present:
-        return spark.read.parquet(folder).limit(0), absent
-    return spark.read.option("basePath", folder).parquet(*present), absent
+        return scan_numbered_files(spark, folder).limit(0), absent
+    return spark.read.options(**_GZIP_OPTIONS, basePath=folder).parquet(*present), absent

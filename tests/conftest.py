@@ -9,6 +9,7 @@ from segmentkit.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
 AWKWARD = "awkward"
+MODEL_TABLES = "sf0.01"
 
 
 def pytest_addoption(parser):
@@ -17,6 +18,7 @@ def pytest_addoption(parser):
         default=AWKWARD,
         help=f"data folders to check queries on, with commas: '{AWKWARD}' or names under TEST_DATA_DIR",
     )
+    parser.addoption("--model-tables", default=MODEL_TABLES, help="the data folder to judge models on")
 
 
 def pytest_generate_tests(metafunc):
@@ -49,9 +51,9 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def model_dir():
+def model_dir(request):
     """Tables with enough rows to judge the quality of a model."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--model-tables", MODEL_TABLES))
 
 
 @pytest.fixture
