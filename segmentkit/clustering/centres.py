@@ -16,8 +16,12 @@ from segmentkit.sources.tables import local_table
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, the place of its nearest centre (the first, in a tie) and the squared gap."""
+    """For each point, the place of its nearest centre (the first, in a tie) and the squared gap.
+
+    The arithmetic is done at the precision of the points.
+    """
     # Measuring from a whole-numbered middle keeps the terms small, and exact for whole numbers.
+    centres = centres.astype(points.dtype, copy=False)
     middle = np.round(centres.mean(axis=0))
     offsets = centres - middle
     costs = points @ (-2 * offsets.T)

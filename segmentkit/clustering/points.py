@@ -16,8 +16,11 @@ from segmentkit.operators.sizing import spread
 BLOCK_ROWS = 1024
 
 
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    """Small whole numbers, such as scores, at one byte each; anything else as it is."""
+def _narrowed(vectors: pa.Array) -> np.ndarray:
+    """Vectors as a matrix that loses nothing: floats as floats, and small whole numbers as bytes."""
+    values = to_matrix(vectors)
+    if vectors.type.value_type == pa.float32():
+        return values.astype(np.float32)
     small = values.clip(-128, 127).astype(np.int8)
     return small if np.array_equal(small, values) else values
 
@@ -26,7 +29,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, BLOCK_ROWS):
             rows = batch.slice(start, BLOCK_ROWS)
-            draws, vectors = rows["draw"].to_numpy(), _narrowed(to_matrix(rows["vector"]))
+            draws, vectors = rows["draw"].to_numpy(), _narrowed(rows["vector"])
             yield pa.record_batch(
                 {"draws": [draws.tobytes()], "vectors": [vectors.tobytes()], "type": [vectors.dtype.str]}
             )
@@ -35,7 +38,9 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for packed_draws, packed_vectors, value_type in zip(*batch.columns):
         draws = np.frombuffer(packed_draws.as_buffer())
-        values = np.frombuffer(packed_vectors.as_buffer(), value_type.as_py()).astype(np.float64, copy=False)
+        values = np.frombuffer(packed_vectors.as_buffer(), value_type.as_py())
+        if values.dtype == np.int8:
+            values = values.astype(np.float64)
         yield draws, values.reshape(len(draws), len(values) // len(draws))
 
 
@@ -110,7 +115,8 @@ class Points:
             order = np.argsort(draws)[: min(size, np.count_nonzero(draws < share))]
             return draws[order], vectors[order]
 
-        return self._reduce_cache(drawn, lambda a, b: drawn(*map(np.concatenate, zip(a, b))))[1]
+        _, vectors = self._reduce_cache(drawn, lambda a, b: drawn(*map(np.concatenate, zip(a, b))))
+        return vectors.astype(np.float64)
 
     def distinct(self, size: int) -> np.ndarray:
         """`size` different points of the whole table, or all there are if that is fewer."""

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType
 
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:
@@ -19,16 +19,20 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def project(vector: Column, means: np.ndarray, weights: np.ndarray, centred: bool) -> Column:
+def project(
+    vector: Column, means: np.ndarray, weights: np.ndarray, centred: bool, single_precision: bool = False
+) -> Column:
     """Multiply each vector by `weights` (features x outputs), with its gaps filled by `means`.
 
-    If `centred`, the means are subtracted first.
+    If `centred`, the means are subtracted first. `single_precision` gives the result as floats.
     """
     origin = means if centred else np.zeros_like(means)
+    spark_type, numpy_type = (FloatType(), np.float32) if single_precision else (DoubleType(), np.float64)
 
-    @F.arrow_udf(ArrayType(DoubleType()))
+    @F.arrow_udf(ArrayType(spark_type))
     def projected(vectors: pa.Array) -> pa.Array:
         values = to_matrix(vectors)
-        return to_vectors((np.where(np.isnan(values), means, values) - origin) @ weights)
+        scores = (np.where(np.isnan(values), means, values) - origin) @ weights
+        return to_vectors(scores.astype(numpy_type, copy=False))
 
     return projected(vector)

@@ -169,3 +169,12 @@ def test_many_clusters_in_many_dimensions_are_not_left_with_one_member(spark):
     with points_of(spark, np.random.default_rng(4).standard_t(4, (3000, 150))) as points:
         (totals,) = points.totals(fit_kmeans(points, [60]))
     assert (totals.counts > 5).mean() > 0.9
+
+
+def test_a_lost_cache_is_rebuilt_with_the_same_points(spark):
+    table, models = table_of(spark, np.arange(2000)), [np.array([[0.0], [900.0]])]
+    with Points(table, "id", F.col("v"), cached_rows=500) as points:
+        (before,) = points.cached_totals(models, between=(0.25, 0.5))
+        spark.catalog.clearCache()
+        (after,) = points.cached_totals(models, between=(0.25, 0.5))
+    assert_array_equal(before.sums, after.sums)
