@@ -64,3 +64,13 @@ def merge_spans(spans: Column) -> Column:
 def covered_length(spans: Column) -> Column:
     """The total length of spans that don't overlap."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, one: total + one["end"] - one["start"])
+
+
+def outside_spans(items: Column, spans: Column) -> Column:
+    """An array without the elements that sorted, disjoint spans cover."""
+
+    def gaps(given: Column) -> Column:
+        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(given))
+        return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(given, start + 1, end - start)))
+
+    return bind(items, gaps)

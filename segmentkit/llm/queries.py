@@ -4,11 +4,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentkit.llm.decontamination import mark_contamination
+from segmentkit.llm.jaccard_join import jaccard_join
+from segmentkit.llm.language_model import fit_language_model, score_documents
+from segmentkit.llm.licence_scan import fit_licence_classifier, scan_licences, template_examples
+from segmentkit.llm.line_dedup import dedup_lines
 from segmentkit.llm.quality import BASE_POLICY, apply_policy, quality_ledger, rule_ablations
 from segmentkit.llm.recipe import mix_by_recipe
 from segmentkit.llm.secret_scan import BASE_RULES, scan_secrets
+from segmentkit.llm.substring_dedup import dedup_substrings
+from segmentkit.llm.text import WORD, document_text, matches
+from segmentkit.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls, label_by_host_words
 from segmentkit.sources.tables import read_table
 
+CRAWL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -34,6 +49,57 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group and its links among documents that share 90% of their word triples."""
+    return jaccard_join(_documents(spark, data_dir), shingle_words=3, threshold=0.9)
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its likeliest licence family, all confirmed ones, and every paragraph proposed."""
+    docs = _documents(spark, data_dir)
+    return scan_licences(docs, fit_licence_classifier(template_examples(docs))).select(
+        "doc_id",
+        "licence",
+        F.array_join("families", ",").alias("families"),
+        F.array_max(F.filter("notices", lambda notice: notice["confirmed"])["probability"]).alias("probability"),
+        _listed(F.col("notices"), "family", "start", "end", "confirmed").alias("notices"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words lost to repeated passages of 35 words, and a digest of those that stay."""
+    return dedup_substrings(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2(F.array_join(matches(document_text(), WORD), " "), 256).alias("kept_sha256"),
+        _listed(F.col("repeats"), "start", "end").alias("repeats"),
+    )
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict: a crawl rule's, or that of trees learned from hosts with unwanted words."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, fit_url_model(label_by_host_words(pages)), CRAWL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, under a model learned from all but a held-out seventh."""
+    docs = _documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = fit_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in ten-word passages of the benchmark, and of which items."""
     marked = mark_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -54,6 +120,13 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "domain", "lang", "source", "epoch", "n_tokens")
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that the corpus had before, and which runs those were."""
+    return dedup_lines(_documents(spark, data_dir)).select(
+        "doc_id", "n_removed_lines", _listed(F.col("removed_runs"), "start", "end").alias("removed_runs"), "text"
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its main measurements, its failure bits and the current policy's verdict."""
     return apply_policy(quality_ledger(_documents(spark, data_dir))).select(

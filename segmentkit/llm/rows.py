@@ -71,6 +71,12 @@ def attach(docs: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     return joined.withColumns(added).drop(holder)
 
 
+def distinct_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the `text` to each wanted `key`, from rows that may repeat it. Only wanted texts are thinned."""
+    chosen = texts.select("key", "text").join(join_side(wanted.select("key")), "key", "left_semi")
+    return chosen.dropDuplicates(["key"]).join(wanted, "key")
+
+
 def literal_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A few rows of configuration as a constant of the plan, which needs neither Python nor Arrow."""
     struct = StructType.fromDDL(schema)
