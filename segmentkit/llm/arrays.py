@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 SPANS = "array<struct<start:int,end:int>>"
 """Stretches of words, lines or characters, counted from 0, with the end excluded."""
 
+PLACE_BITS = 2**31 - 1
+"""The low bits of a hash that give way to a place, so that plain numbers sort by hash and then by place."""
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with the value computed once, even if `body` uses it for every array element."""

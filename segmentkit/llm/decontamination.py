@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentkit.llm.arrays import (
+    PLACE_BITS,
     bind,
     common_prefix_length,
     covered_length,
@@ -29,8 +30,6 @@ GRAM_WORDS = 6
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 """A run of ASCII letters, digits and non-ASCII characters, so punctuation doesn't hide a passage."""
 
-_PLACE_BITS = 2**31 - 1
-
 
 def _plain_words() -> Column:
     return matches(ascii_lower(document_text()), PLAIN_WORD)
@@ -40,14 +39,14 @@ def winnow(words: Column, stretch: int, gram: int) -> Column:
     """The places of the n-grams that have the least hash in some stretch of words; leftmost on ties."""
 
     def hash_then_place(at: Column) -> Column:
-        return F.xxhash64(F.slice(words, at + 1, gram)).bitwiseAND(~_PLACE_BITS) + at
+        return F.xxhash64(F.slice(words, at + 1, gram)).bitwiseAND(~PLACE_BITS) + at
 
     def minima(hashes: Column) -> Column:
         starts = places(F.size(words) - (stretch - 1))
         return F.transform(starts, lambda start: F.array_min(F.slice(hashes, start + 1, stretch - gram + 1)))
 
     chosen = F.array_distinct(bind(F.transform(places(F.size(words) - (gram - 1)), hash_then_place), minima))
-    return F.transform(chosen, lambda packed: packed.bitwiseAND(_PLACE_BITS).cast("int"))
+    return F.transform(chosen, lambda packed: packed.bitwiseAND(PLACE_BITS).cast("int"))
 
 
 def _fingerprints(texts: DataFrame, stretches: Sequence[int], window: int, gram: int) -> DataFrame:

@@ -4,13 +4,13 @@ The ledger holds each document's measurements and one failure bit per rule. Chan
 what a rule costs, reads the ledger and never the texts. Building it shuffles nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentkit.llm.arrays import bind, places
+from segmentkit.llm.arrays import PLACE_BITS, bind, places
 from segmentkit.llm.rows import unused_name, with_evaluated
 from segmentkit.llm.text import WORD, count_characters, count_matches, document_text, matches
 
@@ -75,22 +75,32 @@ CURRENT_POLICY = Policy(3, (*FORM_POLICY.rules, "abusive"))
 POLICIES = (BASE_POLICY, FORM_POLICY, CURRENT_POLICY)
 
 
-def _repeated_word_count(words: Column) -> Column:
-    """How many words lie in a phrase that the text has twice or more; sorting makes those neighbours."""
+def _with_equal_neighbour(items: Column, value: Callable[[Column], Column]) -> Column:
+    """The items whose value another item has too; they must sort by that value first."""
 
-    def phrase_at(at: Column) -> Column:
-        phrase = F.concat_ws(" ", *(F.get(words, at + step) for step in range(PHRASE_WORDS)))
-        return F.struct(phrase.alias("phrase"), at.alias("at"))
+    def among(ordered: Column) -> Column:
+        def repeats(item: Column, rank: Column) -> Column:
+            return value(item).isin(value(F.get(ordered, rank - 1)), value(F.get(ordered, rank + 1)))
+
+        return F.filter(ordered, repeats)
+
+    return bind(F.sort_array(items), among)
 
-    def with_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda one, rank: (one["phrase"] == F.get(ordered, rank - 1)["phrase"])
-            | (one["phrase"] == F.get(ordered, rank + 1)["phrase"]),
-        )
 
-    phrases = F.transform(places(F.size(words) - (PHRASE_WORDS - 1)), phrase_at)
-    repeated = bind(F.sort_array(phrases), with_equal_neighbour)
+def _repeated_word_count(words: Column) -> Column:
+    """How many words lie in a phrase that the text has twice or more. Hashes propose, and words decide."""
+
+    def phrase(at: Column) -> list[Column]:
+        return [F.get(words, at + step) for step in range(PHRASE_WORDS)]
+
+    starts = places(F.size(words) - (PHRASE_WORDS - 1))
+    hashed = F.transform(starts, lambda at: F.xxhash64(*phrase(at)).bitwiseAND(~PLACE_BITS).bitwiseOR(at))
+    suspects = _with_equal_neighbour(hashed, lambda packed: packed.bitwiseAND(~PLACE_BITS))
+    spelled = F.transform(
+        F.transform(suspects, lambda packed: packed.bitwiseAND(PLACE_BITS).cast("int")),
+        lambda at: F.struct(F.concat_ws(" ", *phrase(at)).alias("phrase"), at.alias("at")),
+    )
+    repeated = _with_equal_neighbour(spelled, lambda one: one["phrase"])
     covered = F.transform(repeated, lambda one: F.sequence(one["at"], one["at"] + (PHRASE_WORDS - 1)))
     return F.size(F.array_distinct(F.flatten(covered)))
 
@@ -105,15 +115,15 @@ def _measurements(parts: Column) -> dict[str, Column]:
     return {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": count_characters(text, "[#*$%&|<>]"),
+        "n_symbols": count_matches(text, "[#*$%&|<>]"),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_word_count(words),
         "n_letters": count_characters(text, r"[\p{L}\p{M}]"),
-        "n_capitals": count_characters(text, r"\p{Lu}"),
+        "n_capitals": count_matches(text, r"\p{Lu}"),
         "n_bullet_lines": lines_like(r"^\s*[-*•‣◦]\s"),
         "n_ellipsis_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(4)).rlike(r"\.\.\.|…"))),
-        "n_broken_chars": count_characters(text, r"[\x00-\x08\uFFFD]"),
+        "n_broken_chars": count_matches(text, r"[\x00-\x08\uFFFD]"),
         "n_insults": F.size(F.filter(plain_words, lambda word: word.isin(INSULTS))),
     }
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentkit.llm.arrays import (
+    PLACE_BITS,
     common_prefix_length,
     covered_length,
     merge_spans,
@@ -34,8 +35,7 @@ from segmentkit.sources.workspace import checkpoint
 
 WINDOW_WORDS = 35
 
-_PLACE_BITS = 2**31 - 1
-_WORD_AND_SPACE = WORD + r"[\x20\x09-\x0D]*"
+_WORD_AND_SPACE = WORD + r"\s*"
 
 
 @dataclass(frozen=True)
@@ -60,10 +60,10 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _winnow(words: Words, window: int) -> _Anchors:
     gram = max(window // 2, 1)
     hashes = gram_hashes(words.hashes(), gram)
-    least = _sliding_minimum(hashes & ~_PLACE_BITS | np.arange(len(hashes)), window - gram + 1)
+    least = _sliding_minimum(hashes & ~PLACE_BITS | np.arange(len(hashes)), window - gram + 1)
     texts = words.text_numbers()
     starts = np.flatnonzero(texts[: len(least)] == texts[window - 1 :])
-    chosen = least[starts] & _PLACE_BITS
+    chosen = least[starts] & PLACE_BITS
     first, last = np.diff(chosen, prepend=-1) != 0, np.diff(chosen, append=-1) != 0
     return _Anchors(hashes[chosen[first]], chosen[first], starts[first], starts[last] + window)
 

@@ -5,8 +5,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-"""A word is a run of anything but ASCII white space."""
+WORD = r"\S+"
+"""A word is a run of anything but ASCII white space, which is all that Spark's patterns take as such."""
 
 DIGEST_BYTES = 16
 
