@@ -25,13 +25,13 @@ def _lines() -> Column:
     return F.split(document_text(), _BREAK_BEFORE_WORDS)
 
 
-def _repeated_line_ids(docs: DataFrame, min_lines: int, long_line: int) -> DataFrame:
+def _repeated_line_ids(docs: DataFrame, long_line: int) -> DataFrame:
     """The places of lines that occur twice or more; no run that repeats holds any other."""
     line = F.substring_index("line", "\n", 1)
     keyed = docs.select(document_key().alias("key"), "doc_id", "text")
     lines = keyed.select("key", "doc_id", F.posexplode(_lines()).alias("at", "line")).where(line.rlike(WORD))
-    min_run = F.when(F.length(line) >= long_line, 1).otherwise(min_lines)
-    ids = checkpoint(lines.select("key", "doc_id", "at", digest(line).alias("symbol"), min_run.alias("min_run")))
+    counts_alone = (F.length(line) >= long_line).alias("counts_alone")
+    ids = checkpoint(lines.select("key", "doc_id", "at", digest(line).alias("symbol"), counts_alone))
     repeated = ids.groupBy("symbol").count().where("count > 1")
     return checkpoint(ids.join(repeated, "symbol", "left_semi").distinct())
 
@@ -44,7 +44,7 @@ def find_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, long_line: i
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    copies = build_suffix_array(_repeated_line_ids(docs, min_lines, long_line)).later_copies()
+    copies = build_suffix_array(_repeated_line_ids(docs, long_line)).later_copies(min_lines)
     runs = copies.selectExpr(
         "key",
         "doc_id",
@@ -53,7 +53,8 @@ def find_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, long_line: i
         "source.doc_id AS source_doc_id",
         "source.at AS source_start",
     )
-    earlier = Window.partitionBy("key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("key").orderBy("start", F.desc("end"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     reached = F.coalesce(F.max("end").over(earlier), F.lit(0))
     return runs.withColumn("reached", reached).where("end > reached").drop("reached")
 

@@ -18,7 +18,7 @@ from segmentkit.llm.arrays import common_prefix_length
 from segmentkit.llm.rows import document_order
 from segmentkit.sources.workspace import checkpoint
 
-_SUFFIX = ("key", "doc_id", "at", "end", "min_run")
+_SUFFIX = ("key", "doc_id", "at", "end", "counts_alone")
 _PAST_THE_END = -1
 _ROW_BITS = 33
 """The bits of `monotonically_increasing_id` that count the rows within a partition."""
@@ -67,12 +67,12 @@ def _settle(symbols: DataFrame) -> DataFrame:
     return checkpoint(settled.select(*_SUFFIX, "path").repartition("key", "at"))
 
 
-def _with_total_before_block(entries: DataFrame, amount: Column) -> DataFrame:
+def _with_total_before_block(entries: DataFrame, amount: Column, *by: str) -> DataFrame:
     """Add `before_block`, the total over earlier blocks. The table of totals has a row per partition."""
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    totals = entries.groupBy("block").agg(F.sum(amount).alias("total"))
-    before = totals.select("block", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before_block"))
-    return entries.join(F.broadcast(before), "block")
+    earlier = Window.partitionBy(*by).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = entries.groupBy(*by, "block").agg(F.sum(amount).alias("total"))
+    before = totals.select(*by, "block", F.zeroifnull(F.sum("total").over(earlier)).alias("before_block"))
+    return entries.join(F.broadcast(before), [*by, "block"])
 
 
 def _lengthen_common_prefixes(entries: DataFrame, suffixes: DataFrame) -> DataFrame:
@@ -101,16 +101,18 @@ class SuffixArray:
     suffixes: DataFrame
     entries: DataFrame
 
-    def later_copies(self) -> DataFrame:
+    def later_copies(self, min_length: int) -> DataFrame:
         """Every place but the first of each common-prefix interval: `key`, `doc_id`, `at`, `run`, `source`.
 
-        An interval is a maximal range of entries that share at least `min_run` symbols. `run` is how
-        many they all share, and `source` the earliest place among them.
+        An interval is a maximal range of entries that share `min_length` symbols, or a first one that
+        `counts_alone`. `run` is how many they all share, and `source` the earliest place among them.
         """
-        opens = (F.col("lcp") < F.col("min_run")).cast("long")
-        so_far = Window.partitionBy("block").orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
-        members = _with_total_before_block(self.entries.where("length >= min_run"), opens)
-        members = checkpoint(members.withColumn("interval", F.col("before_block") + F.sum(opens).over(so_far)))
+        depths = F.array_distinct(F.array(F.lit(min_length), F.when(F.col("counts_alone"), 1)))
+        members = self.entries.withColumn("depth", F.explode(depths)).where("length >= depth")
+        opens = (F.col("lcp") < F.col("depth")).cast("long")
+        so_far = Window.partitionBy("depth", "block").orderBy("index")
+        interval = F.struct("depth", F.col("before_block") + F.sum(opens).over(so_far))
+        members = checkpoint(_with_total_before_block(members, opens, "depth").withColumn("interval", interval))
         intervals = members.groupBy("interval").agg(
             F.min(F.when(opens == 1, F.col("length")).otherwise(F.col("lcp"))).alias("run"),
             F.min("first").alias("source"),
@@ -123,7 +125,7 @@ class SuffixArray:
 
 
 def build_suffix_array(symbols: DataFrame) -> SuffixArray:
-    """Index one row per place: `key`, `doc_id`, `at`, an orderable `symbol`, and the symbol's `min_run`.
+    """Index one row per place: `key`, `doc_id`, `at`, an orderable `symbol`, and whether it `counts_alone`.
 
     A gap in a document's `at` ends the suffixes before it, so symbols that occur once can be left out.
     """
@@ -131,7 +133,7 @@ def build_suffix_array(symbols: DataFrame) -> SuffixArray:
     distinct = suffixes.groupBy("path").agg(
         F.min(document_order("at")).alias("first"),
         F.min(F.col("end") - F.col("at")).alias("length"),
-        F.min("min_run").alias("min_run"),
+        F.min("counts_alone").alias("counts_alone"),
     )
     ordered = checkpoint(_numbered(distinct, "path").withColumn("block", F.shiftright("number", _ROW_BITS)))
     indexed = (

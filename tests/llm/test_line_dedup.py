@@ -34,8 +34,8 @@ def test_suffix_order_and_common_prefixes_equal_brute_force(spark):
     draw = random.Random(1)
     sequences = [draw.choices(range(2), k=draw.randrange(1, 25)) for _ in range(12)]
     sequences += [sequences[0], [1, *sequences[1], 0], [0] * 14]
-    rows = [(bytes([n]), n, at, symbol, 1) for n, own in enumerate(sequences) for at, symbol in enumerate(own)]
-    symbols = local_rows(spark, "key binary, doc_id long, at int, symbol int, min_run int", rows)
+    rows = [(bytes([n]), n, at, symbol, False) for n, own in enumerate(sequences) for at, symbol in enumerate(own)]
+    symbols = local_rows(spark, "key binary, doc_id long, at int, symbol int, counts_alone boolean", rows)
     entries = build_suffix_array(symbols).entries.orderBy("index").collect()
 
     ordered = sorted({tuple(own[at:]) for own in sequences for at in range(len(own))})
