@@ -56,12 +56,21 @@ def _extra_rows(field: StructField) -> Column:
 
 
 def join_side(table: DataFrame) -> DataFrame:
-    """Store and measure the smaller side of a join, and mark it for broadcast if it proves small."""
+    """Store and measure the smaller side of a join, and mark it for broadcast if it proves small.
+
+    A larger one is shuffled, and adaptive execution splits the hot keys of the other side. It couldn't
+    if this side were an aggregate that is computed in the join's own stage.
+    """
     stored = checkpoint(table)
     size = stored.agg(F.sum(sum(map(_extra_rows, stored.schema), F.lit(1)))).first()[0]
     return broadcast_if_small(stored, size or 0)
 
 
+def repeated_by(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose value of `column` another row has too, with the `count` of such rows."""
+    return rows.join(join_side(rows.groupBy(column).count().where("count > 1")), column)
+
+
 def attach(docs: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     """Give each row the other columns of the finding with its `key`, or nulls if there is none."""
     holder = unused_name(docs, "finding")

@@ -28,7 +28,7 @@ from segmentkit.llm.arrays import (
     places,
     span,
 )
-from segmentkit.llm.rows import attach, distinct_texts, with_evaluated
+from segmentkit.llm.rows import attach, distinct_texts, repeated_by, with_evaluated
 from segmentkit.llm.text import WORD, count_matches, digest, document_text, matches
 from segmentkit.llm.word_arrays import Words, as_lists, gram_hashes, text_chunks
 from segmentkit.sources.workspace import checkpoint
@@ -108,7 +108,7 @@ def _seeds(texts: DataFrame, anchored: DataFrame, window: int) -> DataFrame:
             )
 
     postings = anchored.select("number", F.explode("anchors").alias("anchor"))
-    shared = postings.join(postings.groupBy("anchor").count().where("count > 1"), "anchor", "left_semi")
+    shared = repeated_by(postings, "anchor")
     by_text = shared.groupBy("number").agg(F.collect_set("anchor").alias("repeated"))
     wanted = distinct_texts(texts, checkpoint(by_text.join(anchored.select("number", "key"), "number")))
     schema = "anchor long, number long, at long, before string, onward string"
@@ -122,7 +122,7 @@ def _extend(seeds: DataFrame, window: int) -> DataFrame:
         return F.array_remove(F.split(column, " "), "")
 
     partners = seeds.groupBy("anchor").agg(F.min(F.struct("number", "at", "before", "onward")).alias("partner"))
-    pairs = seeds.join(partners, "anchor").where("number != partner.number OR at != partner.at")
+    pairs = seeds.join(checkpoint(partners), "anchor").where("number != partner.number OR at != partner.at")
     extended = with_evaluated(
         pairs,
         {
@@ -157,7 +157,7 @@ def _maximal_repeats(texts: DataFrame, window: int) -> DataFrame:
         .selectExpr("number", "at - back AS start", "at + ahead AS end")
     )
     leftovers = extended.select("number", F.inline("unmatched"))
-    twice = leftovers.join(leftovers.groupBy("passage").count().where("count > 1"), "passage", "left_semi")
+    twice = repeated_by(leftovers, "passage")
     copied = anchored.where("copies > 1").select("number", F.lit(0), "size")
     spans = matched.union(twice.select("number", "start", F.col("start") + window)).union(copied)
     merged = merge_spans(F.collect_set(span(F.col("start"), F.col("end"))))
