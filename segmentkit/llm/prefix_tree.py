@@ -61,7 +61,7 @@ class SetJoin:
         self._threshold = threshold
 
     def links(self, stored: np.ndarray, probes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Stored sets by number, each with the probes that are similar enough to it."""
+        """Stored sets by number, each with the other sets among the probes that are similar enough to it."""
         if len(stored):
             root = _grow_tree(self._paths, self._sizes, stored.tolist())
             step = max(PROBE_CELLS // max(self._shared, 1), 1)
@@ -91,7 +91,8 @@ class SetJoin:
                 continue
             overlap = overlap + holds[node.edge[tags:]].sum(axis=0, dtype=np.uint32)[alive]
             for number in node.ending:
-                yield number, probes[alive[self._suffices(overlap, sizes[alive] + self._sizes[number])]]
+                similar = probes[alive[self._suffices(overlap, sizes[alive] + self._sizes[number])]]
+                yield number, similar[similar != number]
             if node.children:
                 passed = node.edge[-1] + 1 if len(node.edge) else 0
                 probe_rest = path_ends[alive] - np.searchsorted(cells, alive * self._shared + passed)

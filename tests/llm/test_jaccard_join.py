@@ -48,7 +48,8 @@ def test_pruning_loses_no_pair_and_shared_tags_bar_pairs(tagged, threshold):
         (one, other)
         for one, (first, first_tags) in enumerate(tagged)
         for other, (second, second_tags) in enumerate(tagged)
-        if len(first & second) >= threshold * len(first | second) and not first_tags & second_tags
+        if one != other and not first_tags & second_tags
+        if len(first & second) >= threshold * len(first | second)
     ]
 
 
