@@ -5,7 +5,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from segmentkit.clustering.centres import Centres, TotalUp
+from segmentkit.clustering.centres import Centres
 from segmentkit.clustering.points import Points
 from segmentkit.clustering.seeding import seed_centres
 from segmentkit.functions.draws import DEFAULT_SEED
@@ -15,79 +15,67 @@ MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 """A fit has settled when an iteration lowers its inertia by less than this share."""
 
-BATCH_COUNT = 8
-MINIBATCH_ROWS = BATCH_COUNT * 4096
-"""The rows to cache for a mini-batch fit: all its batches together."""
+BATCH_ROWS = 4096
+MAX_BATCHES = 100
 
 
-def warm_up_rows(k: int, tolerance: float = TOLERANCE) -> int:
-    """The rows to cache for a full fit, however large the table is.
+def fit_kmeans(points: Points, ks: Sequence[int], max_iterations: int = MAX_ITERATIONS) -> list[np.ndarray]:
+    """Centres for each k, by Lloyd's iterations over all points.
 
-    Centres fitted to n random rows have about k/n of the inertia left to gain on all rows. With this
-    many, the first pass over the whole table usually finds them settled.
+    The fits share every pass, and each drops out once it has settled. A sweep over many k thus reads
+    the points no more often than its slowest fit does.
     """
-    return round(4 * k / tolerance)
-
-
-def _iterate(
-    total_up: TotalUp, start: Sequence[np.ndarray], limit: int, tolerance: float
-) -> list[np.ndarray]:
-    models, moving = list(start), list(range(len(start)))
-    for _ in range(limit):
-        if not moving:
-            break
-        results, moving = zip(moving, total_up([models[place] for place in moving])), []
+    models, moving = seed_centres(points, ks), list(range(len(ks)))
+    for _ in range(max_iterations):
+        results, moving = zip(moving, points.totals([models[place] for place in moving])), []
         for place, totals in results:
-            if totals.gain(models[place]) > tolerance * totals.inertias.sum():
+            if totals.gain(models[place]) > TOLERANCE * totals.inertias.sum():
                 moving.append(place)
             models[place] = totals.moved(models[place])
+        if not moving:
+            break
     return models
 
 
-def fit_kmeans(
-    points: Points, ks: Sequence[int], max_iterations: int = MAX_ITERATIONS, tolerance: float = TOLERANCE
-) -> list[np.ndarray]:
-    """Centres for each k, by Lloyd's iterations: first on the cached points, then on all of them.
-
-    The fits share every pass, and each drops out once it has settled. A sweep over many k thus reads
-    the points no more often than its slowest fit does.
-    """
-    models = _iterate(points.cached_totals, seed_centres(points, ks), max_iterations, tolerance)
-    return models if points.all_cached else _iterate(points.totals, models, max_iterations, tolerance)
-
-
-def learn_from_batches(
-    points: Points, models: Sequence[np.ndarray], batch_count: int = BATCH_COUNT
-) -> list[np.ndarray]:
-    """Cut the cached points into random batches; each moves a centre to the mean of all it was given.
+def learn_from_batches(points: Points, starts: Sequence[np.ndarray], batch_rows: int) -> list[np.ndarray]:
+    """Move each centre to the mean of all that fresh random batches gave it, until the centres settle.
 
     This is the update of Sculley, "Web-Scale K-Means Clustering" (2010).
     """
-    seen = [0] * len(models)
-    for batch in range(batch_count):
-        results = points.cached_totals(models, between=(batch / batch_count, (batch + 1) / batch_count))
-        models = [totals.moved(*state) for totals, *state in zip(results, models, seen)]
-        seen = [earlier + totals.counts for earlier, totals in zip(seen, results)]
-    return list(models)
+    if batch_rows < 1:
+        raise ValueError("A batch needs at least one row")
+    models, seen, moving = list(starts), [0] * len(starts), list(range(len(starts)))
+    for turn in range(MAX_BATCHES):
+        batch = points.batch_totals([models[place] for place in moving], batch_rows, turn)
+        results, moving = zip(moving, batch), []
+        for place, totals in results:
+            moved = totals.moved(models[place], seen[place])
+            movement = totals.counts @ np.square(moved - models[place]).sum(axis=1)
+            if movement > TOLERANCE * totals.inertias.sum() or not totals.counts.any():
+                moving.append(place)
+            models[place], seen[place] = moved, seen[place] + totals.counts
+        if not moving:
+            break
+    return models
 
 
-def fit_minibatch_kmeans(
-    points: Points, ks: Sequence[int], batch_count: int = BATCH_COUNT
-) -> list[np.ndarray]:
-    """Centres for each k, learned from random batches. The table is read once, to draw them all."""
-    return learn_from_batches(points, seed_centres(points, ks), batch_count)
+def fit_minibatch_kmeans(points: Points, ks: Sequence[int], batch_rows: int = BATCH_ROWS) -> list[np.ndarray]:
+    """Centres for each k, learned from random batches of about `batch_rows` points."""
+    return learn_from_batches(points, seed_centres(points, ks), batch_rows)
 
 
 def kmeans_centres(df: DataFrame, key: str, vector: Column, k: int, seed: int = DEFAULT_SEED) -> Centres:
     """Fit k centres to a table's vectors; fewer if there are fewer different ones."""
-    with Points(df, key, vector, warm_up_rows(k), seed) as points:
+    with Points(df, key, vector, seed) as points:
         return Centres.numbered(*fit_kmeans(points, [k]))
 
 
-def minibatch_centres(df: DataFrame, key: str, vector: Column, k: int, seed: int = DEFAULT_SEED) -> Centres:
-    """Like `kmeans_centres`, but from random batches alone."""
-    with Points(df, key, vector, MINIBATCH_ROWS, seed) as points:
-        return Centres.numbered(*fit_minibatch_kmeans(points, [k]))
+def minibatch_centres(
+    df: DataFrame, key: str, vector: Column, k: int, batch_rows: int = BATCH_ROWS, seed: int = DEFAULT_SEED
+) -> Centres:
+    """Like `kmeans_centres`, but learning from random batches."""
+    with Points(df, key, vector, seed) as points:
+        return Centres.numbered(*fit_minibatch_kmeans(points, [k], batch_rows))
 
 
 def refine_centres(

@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from segmentkit.clustering.centres import ClusterTotals, cluster_totals, split_by_model, summarise_models
+from segmentkit.clustering.centres import ClusterTotals, nearest_centres, split_by_model, summarise_models
 from segmentkit.functions.draws import DEFAULT_SEED, uniform_draw
 from segmentkit.functions.vectors import to_matrix
-from segmentkit.operators.reduction import Merge, Summary, add, reduce_batches, reduce_vectors
+from segmentkit.operators.reduction import Merge, Summary, add, reduce_batches
 from segmentkit.operators.sizing import spread
 
 BLOCK_ROWS = 1024
@@ -44,33 +44,26 @@ def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield draws, values.reshape(len(draws), len(values) // len(draws))
 
 
+def _redrawn(draws: np.ndarray, turn: int) -> np.ndarray:
+    """Fresh draws in (0, 1) for each turn, by the SplitMix64 mixing function."""
+    mixed = draws.view(np.uint64) + np.uint64((turn + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
+    return ((mixed >> np.uint64(12)) + 0.5) / 2**52
+
+
 class Points:
-    """A table's vectors, with all of them or about `cached_rows` random ones cached on the executors.
+    """All vectors of a table, cached on the executors in memory or on disk.
 
     Use it in a `with` block. The cache holds binary blocks, so a pass hands NumPy ready matrices and
-    converts no rows. Each cached vector has a draw in [0, 1), which comes from its key and picks
-    samples and batches. The cache keeps its lineage, so Spark rebuilds what a lost executor held.
+    converts no rows. Each vector has a draw, which comes from its key and picks starts and batches,
+    whatever the table's layout. The cache keeps its lineage, so Spark rebuilds what a lost executor held.
     """
 
-    def __init__(
-        self,
-        df: DataFrame,
-        key: str,
-        vector: Column,
-        cached_rows: int | None = None,
-        seed: int = DEFAULT_SEED,
-    ):
-        self.spark = df.sparkSession
+    def __init__(self, df: DataFrame, key: str, vector: Column, seed: int = DEFAULT_SEED):
         self.seed = seed
         self.count = df.count()
-        self.cached_count = min(self.count, cached_rows or self.count)
-        self.all_cached = self.cached_count == self.count
-        self._df, self._vector = df, vector
-
-        draw = uniform_draw(key, "clustering", seed)
-        if not self.all_cached:
-            draw = draw * (self.count / self.cached_count)
-        rows = df.where(draw < 1).select(draw.alias("draw"), vector.alias("vector"))
+        rows = df.select(uniform_draw(key, "clustering", seed).alias("draw"), vector.alias("vector"))
         self._blocks = spread(rows.mapInArrow(_pack, "draws binary, vectors binary, type string")).persist()
 
     def __enter__(self) -> "Points":
@@ -79,49 +72,39 @@ class Points:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
-    def _reduce_cache(
-        self, summarise: Callable[[np.ndarray, np.ndarray], Summary], merge: Merge
-    ) -> Summary | None:
+    def _reduce(self, summarise: Callable[[np.ndarray, np.ndarray], Summary], merge: Merge) -> Summary | None:
         return reduce_batches(
             self._blocks, lambda batch: reduce(merge, (summarise(*block) for block in _unpack(batch))), merge
         )
 
-    def cached_totals(
-        self, models: Sequence[np.ndarray], between: tuple[float, float] | None = None
-    ) -> list[ClusterTotals]:
-        """Total the cached points per centre for several sets of centres, in one pass.
+    def totals(self, models: Sequence[np.ndarray]) -> list[ClusterTotals]:
+        """Total all points per centre for several sets of centres, in one pass."""
+        return split_by_model(self._reduce(lambda _, vectors: summarise_models(vectors, models), add), models)
 
-        With `between`, only the points whose draw lies in that half-open range count.
-        """
+    def batch_totals(self, models: Sequence[np.ndarray], batch_rows: int, turn: int) -> list[ClusterTotals]:
+        """`totals` of about `batch_rows` points, which each turn draws anew from all."""
+        share = batch_rows / self.count
 
         def summarise(draws: np.ndarray, vectors: np.ndarray) -> Summary:
-            if between:
-                vectors = vectors[(between[0] <= draws) & (draws < between[1])]
-            return summarise_models(vectors, models)
-
-        return split_by_model(self._reduce_cache(summarise, add), models)
+            return summarise_models(vectors[_redrawn(draws, turn) < share], models)
 
-    def totals(self, models: Sequence[np.ndarray]) -> list[ClusterTotals]:
-        """Total all points per centre for several sets of centres, in one pass."""
-        if self.all_cached:
-            return self.cached_totals(models)
-        return cluster_totals(self._df, self._vector, models)
-
-    def sample(self, size: int) -> np.ndarray:
-        """About `size` random points and never more; the same ones however the table is laid out."""
-        share = size / self.cached_count
+        return split_by_model(self._reduce(summarise, add), models)
 
-        def drawn(draws: np.ndarray, vectors: np.ndarray) -> Summary:
-            order = np.argsort(draws)[: min(size, np.count_nonzero(draws < share))]
-            return draws[order], vectors[order]
+    def draw_far_from(self, known: np.ndarray | None, size: int, turn: int) -> np.ndarray:
+        """Up to `size` points that aren't known, drawn in proportion to their squared distance from those.
 
-        _, vectors = self._reduce_cache(drawn, lambda a, b: drawn(*map(np.concatenate, zip(a, b))))
-        return vectors.astype(np.float64)
+        Each point gets an exponential waiting time at that rate, and the earliest win. Unlike a draw
+        by probabilities, that needs no earlier pass for the total of the distances.
+        """
 
-    def distinct(self, size: int) -> np.ndarray:
-        """`size` different points of the whole table, or all there are if that is fewer."""
+        def earliest(times: np.ndarray, vectors: np.ndarray) -> Summary:
+            order = np.argsort(times)[:size]
+            return times[order], vectors[order]
 
-        def some(*parts: np.ndarray) -> Summary:
-            return (np.unique(np.concatenate(parts), axis=0)[:size],)
+        def race(draws: np.ndarray, vectors: np.ndarray) -> Summary:
+            rates = np.ones(len(draws)) if known is None else nearest_centres(vectors, known)[1]
+            new = rates > 0
+            return earliest(-np.log(_redrawn(draws[new], ~turn)) / rates[new], vectors[new])
 
-        return reduce_vectors(self._df, self._vector, some, lambda a, b: some(*a, *b))[0]
+        _, vectors = self._reduce(race, lambda a, b: earliest(*map(np.concatenate, zip(a, b))))
+        return vectors.astype(np.float64)

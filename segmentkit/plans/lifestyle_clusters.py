@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from segmentkit.clustering.centres import Centres
 from segmentkit.clustering.elbow import ElbowCurve, elbow_curve, minibatch_elbow_curve
 from segmentkit.clustering.kmeans import (
+    BATCH_ROWS,
     fit_kmeans,
     kmeans_centres,
     minibatch_centres,
     refine_centres,
-    warm_up_rows,
 )
 from segmentkit.clustering.points import Points
 from segmentkit.layout import KEY, LIFESTYLE_SCORES
@@ -56,14 +56,18 @@ def lifestyle_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_lifestyles_in_batches(
-    spark: SparkSession, households: str, output: str, cluster_count: int = CLUSTER_COUNT
+    spark: SparkSession,
+    households: str,
+    output: str,
+    cluster_count: int = CLUSTER_COUNT,
+    batch_rows: int = BATCH_ROWS,
 ) -> DataFrame:
-    """Learn lifestyle clusters from random batches, then label everyone: two scans in all.
+    """Learn lifestyle clusters from random batches until they settle, then label everyone.
 
     Writes `centres` and `clusters`.
     """
     table = _scan(spark, households)
-    centres = minibatch_centres(table, KEY, lifestyle_vector(), cluster_count)
+    centres = minibatch_centres(table, KEY, lifestyle_vector(), cluster_count, batch_rows)
     return Store(spark, output).write_all(_cluster_tables(table, centres))["clusters"]
 
 
@@ -105,7 +109,7 @@ def cluster_at_elbow(spark: SparkSession, households: str, output: str) -> DataF
     Writes `elbow`, with the knee marked `chosen`, and the `centres` and `clusters` of that fit.
     """
     table = _scan(spark, households)
-    with Points(table, KEY, lifestyle_vector(), warm_up_rows(max(ELBOW_KS))) as points:
+    with Points(table, KEY, lifestyle_vector()) as points:
         models = fit_kmeans(points, ELBOW_KS)
         curve = ElbowCurve.measure(points, ELBOW_KS, models)
     chosen = curve.knee()

@@ -5,7 +5,6 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
-from segmentkit.clustering import seeding
 from segmentkit.clustering.centres import Centres
 from segmentkit.clustering.elbow import ElbowCurve
 from segmentkit.clustering.kmeans import fit_kmeans, fit_minibatch_kmeans, learn_from_batches, refine_centres
@@ -128,8 +127,7 @@ def test_inertia_of_four_points_on_a_line(spark):
     assert (curve.total_squares, curve.knee()) == (104, 2)
 
 
-def test_rare_points_that_the_sample_misses_still_get_centres(spark, monkeypatch):
-    monkeypatch.setattr(seeding, "MIN_SAMPLE_ROWS", 10)
+def test_rare_points_among_copies_get_centres(spark):
     with points_of(spark, [0.1] * 3000 + [5, 6, 7]) as points:
         (centres,) = fit_kmeans(points, [4])
     assert sorted(centres.ravel()) == [0.1, 5, 6, 7]
@@ -138,31 +136,39 @@ def test_rare_points_that_the_sample_misses_still_get_centres(spark, monkeypatch
 def test_centres_do_not_depend_on_partitioning(spark):
     values = np.random.default_rng(0).integers(0, 100, (6000, 3))
     with points_of(spark, values, 2) as few, points_of(spark, values, 11) as many:
-        assert_array_equal(few.sample(500), many.sample(500))
-        assert 400 < len(few.sample(500)) <= 500
+        assert_array_equal(few.draw_far_from(None, 500, 0), many.draw_far_from(None, 500, 0))
+        assert len(few.draw_far_from(None, 500, 0)) == 500
         assert_array_equal(*(fit_kmeans(points, [4], max_iterations=2)[0] for points in (few, many)))
 
 
 def test_batches_pull_poor_centres_to_the_groups(spark):
     values = np.random.default_rng(1).normal([0, 100] * 500)
     with points_of(spark, values) as points:
-        (centres,) = learn_from_batches(points, [np.array([[40.0], [60.0], [900.0]])], batch_count=4)
+        (centres,) = learn_from_batches(points, [np.array([[40.0], [60.0], [900.0]])], batch_rows=1000)
     assert_allclose(centres.ravel(), [values[::2].mean(), values[1::2].mean(), 900])
 
 
 def test_a_few_small_batches_of_a_larger_table_find_its_groups(spark):
     table = table_of(spark, np.random.default_rng(2).normal([0, 50, 100] * 2000))
-    with Points(table, "id", F.col("v"), cached_rows=300) as points:
-        (centres,) = fit_minibatch_kmeans(points, [3], batch_count=3)
+    with Points(table, "id", F.col("v")) as points:
+        (centres,) = fit_minibatch_kmeans(points, [3], batch_rows=100)
     assert_allclose(sorted(centres.ravel()), [0, 50, 100], atol=0.5)
 
 
-def test_a_fit_that_warms_up_on_a_share_of_the_rows_ends_on_all_of_them(spark):
-    values = np.random.default_rng(3).normal([0, 50, 100] * 2000)
-    with Points(table_of(spark, values), "id", F.col("v"), cached_rows=300) as points:
-        models = fit_kmeans(points, [3])
-        assert 200 < points.cached_totals(models)[0].counts.sum() < 400
-    assert_allclose(sorted(models[0].ravel()), values.reshape(-1, 3).mean(axis=0))
+def test_every_batch_is_drawn_anew_from_the_whole_table(spark):
+    values = np.arange(1000.0)
+    with points_of(spark, values) as points:
+        first, second = (points.batch_totals([values[:, None]], 300, turn)[0].counts for turn in range(2))
+    assert first.sum() == pytest.approx(300, abs=60) == second.sum()
+    assert first @ second == pytest.approx(90, abs=40)
+
+
+@pytest.mark.parametrize("fit", [fit_kmeans, fit_minibatch_kmeans])
+def test_a_small_far_cluster_is_found_in_a_large_table(spark, fit):
+    table = spark.range(300_000).selectExpr("id", "array(if(id < 3, 1e4, id % 2 * 50) + sin(id)) AS v")
+    with Points(table, "id", F.col("v")) as points:
+        (totals,) = points.totals(fit(points, [3]))
+    assert sorted(totals.counts) == [3, 149_998, 149_999]
 
 
 def test_many_clusters_in_many_dimensions_are_not_left_with_one_member(spark):
@@ -173,8 +179,8 @@ def test_many_clusters_in_many_dimensions_are_not_left_with_one_member(spark):
 
 def test_a_lost_cache_is_rebuilt_with_the_same_points(spark):
     table, models = table_of(spark, np.arange(2000)), [np.array([[0.0], [900.0]])]
-    with Points(table, "id", F.col("v"), cached_rows=500) as points:
-        (before,) = points.cached_totals(models, between=(0.25, 0.5))
+    with Points(table, "id", F.col("v")) as points:
+        (before,) = points.batch_totals(models, 500, turn=1)
         spark.catalog.clearCache()
-        (after,) = points.cached_totals(models, between=(0.25, 0.5))
+        (after,) = points.batch_totals(models, 500, turn=1)
     assert_array_equal(before.sums, after.sums)
