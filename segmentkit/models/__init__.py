@@ -1,7 +1 @@
-"""Random forests and boosted trees on categorical features.
-
-A tree can't tell rows with equal features apart, so Spark first reduces the table to label totals
-per feature combination. That one aggregation is all the work that grows with the table. While the
-combinations are few, which is checked, trees and cross-validation fits grow on them in parallel
-tasks. Beyond that, MLlib trains on the rows, at the price of a Spark job per tree level.
-"""
+"""Random forests and boosted trees on categorical features, trained by MLlib, and their evaluation."""

@@ -1,33 +1,35 @@
 """Random forest classification."""
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 
 from segmentkit.functions.draws import DEFAULT_SEED
-from segmentkit.models.combinations import TrainingSet, by_frequency, encode, total_combinations
-from segmentkit.models.ensemble import PREDICTION, FittedPipeline, TreeEnsemble, TreeModel
-from segmentkit.models.pipelines import fit_pipeline
-from segmentkit.models.trees import Tree, TreeLimits, grow_tree
-from segmentkit.operators.tasks import map_in_tasks
+from segmentkit.models.pipelines import PREDICTION, TreeLimits, TreeModel
+from segmentkit.operators.sizing import spread
 
 TREE_COUNT = 1000
 FOREST_LIMITS = TreeLimits(max_depth=5, min_rows=4)
 
 
-def _fit_with_mllib(
+def fit_forest(
     train: DataFrame,
     features: Sequence[str],
     label: str,
-    tree_count: int,
-    limits: TreeLimits,
-    seed: int,
-) -> FittedPipeline:
-    labels = StringIndexer(inputCol=label, outputCol="class_index").fit(train)
+    tree_count: int = TREE_COUNT,
+    limits: TreeLimits = FOREST_LIMITS,
+    seed: int = DEFAULT_SEED,
+) -> TreeModel:
+    """Fit Gini trees to bootstrap samples, trying the square root of the features at each split.
+
+    The label is text and never null.
+    """
+    rows = train.select(*features, label)
+    if rows.isEmpty():
+        raise ValueError("There are no rows to train on")
+    labels = StringIndexer(inputCol=label, outputCol="class_index").fit(rows)
     forest = RandomForestClassifier(
         labelCol="class_index",
         predictionCol="predicted_index",
@@ -39,42 +41,4 @@ def _fit_with_mllib(
         seed=seed,
     )
     names = IndexToString(inputCol="predicted_index", outputCol=PREDICTION, labels=labels.labels)
-    return fit_pipeline(labels.transform(train), features, forest, names)
-
-
-def fit_forest(
-    train: DataFrame,
-    features: Sequence[str],
-    label: str,
-    tree_count: int = TREE_COUNT,
-    limits: TreeLimits = FOREST_LIMITS,
-    seed: int = DEFAULT_SEED,
-) -> TreeModel:
-    """Fit Gini trees to bootstrap samples, trying the square root of the features at each split.
-
-    The label is text and never null. Drawing each of n equal rows Poisson(1) times is one draw of
-    Poisson(n), so bootstrapping the counts is the same as bootstrapping the rows.
-    """
-    aggregated = total_combinations(train, [*features, label])
-    if aggregated is None:
-        return _fit_with_mllib(train, features, label, tree_count, limits, seed)
-
-    training = TrainingSet.of(aggregated, features)
-    classes = by_frequency(aggregated, label)
-    in_class = encode(aggregated, {label: classes}) == np.arange(len(classes))[:, None]
-    rows = aggregated["row_count"].to_numpy()
-    codes, class_counts = training.codes, np.array([training.total(rows * each) for each in in_class])
-    features_per_split = math.ceil(math.sqrt(len(features)))
-
-    def grow(tree_no: int) -> tuple:
-        random = np.random.default_rng((seed, tree_no))
-        drawn = random.poisson(class_counts)
-        if not drawn.any():
-            drawn = class_counts
-        kept = np.flatnonzero(drawn.any(axis=0))
-        sample, drawn = codes.take(kept, axis=1), drawn.take(kept, axis=1)
-        tree, _ = grow_tree(sample, drawn.sum(axis=0), drawn, limits, features_per_split, random)
-        return tuple(tree)
-
-    grown = map_in_tasks(train.sparkSession, grow, range(tree_count))
-    return TreeEnsemble(training.categories, [Tree(*arrays) for arrays in grown], classes)
+    return TreeModel.fit(labels.transform(spread(rows)), features, forest, names)

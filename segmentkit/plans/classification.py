@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentkit.layout import BUYER_CLASS, KEY, MODEL_COLUMNS, MODEL_FEATURES, UPDATE_ID
-from segmentkit.models.ensemble import PREDICTION, TreeModel, load_model, predict
 from segmentkit.models.evaluation import class_scores, confusion_matrix
 from segmentkit.models.forest import fit_forest
+from segmentkit.models.pipelines import PREDICTION, TreeModel
 from segmentkit.operators.cleaning import filter_not_null
 from segmentkit.operators.splitting import is_held_out
 from segmentkit.plans.inputs import HOUSEHOLDS, UPDATES, read_households
@@ -23,7 +23,7 @@ def _fit_and_score(households: DataFrame) -> tuple[TreeModel, DataFrame]:
     """A forest of the training households, and its predictions for them and the held-out ones."""
     rows = _labelled(households).withColumn("held_out", is_held_out(KEY))
     forest = fit_forest(rows.where("NOT held_out"), MODEL_FEATURES, "label")
-    return forest, predict(forest, rows).select(KEY, "held_out", "label", PREDICTION)
+    return forest, forest.predict(rows).select(KEY, "held_out", "label", PREDICTION)
 
 
 def train_classifier(spark: SparkSession, households: str, output: str) -> DataFrame:
@@ -59,9 +59,9 @@ def forest_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_classifier(spark: SparkSession, trained: str, updates: str, output: str) -> DataFrame:
     """Write `predictions` for every distinct update, by the forest in an earlier training's output."""
-    forest = load_model(spark, Store(spark, trained).model_folder())
+    forest = TreeModel.load(spark, Store(spark, trained).model_folder())
     records = model_columns(scan_parquet(spark, updates), UPDATE_ID, KEY)
-    scored = predict(forest, records).selectExpr(UPDATE_ID, KEY, f"{BUYER_CLASS} AS label", PREDICTION)
+    scored = forest.predict(records).selectExpr(UPDATE_ID, KEY, f"{BUYER_CLASS} AS label", PREDICTION)
     return Store(spark, output).write("predictions", scored.distinct())
 
 

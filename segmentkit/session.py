@@ -47,7 +47,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run a Spark action per item, several at a time, so that small jobs share the cluster."""
+    """Run a Spark action per item, several at a time, so that small jobs share the cluster.
+
+    After a failure or an interrupt, the actions that haven't begun are given up.
+    """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
+        try:
+            return [future.result() for future in running]
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -19,6 +19,7 @@ def pytest_addoption(parser):
         help=f"data folders to check queries on, with commas: '{AWKWARD}' or names under TEST_DATA_DIR",
     )
     parser.addoption("--model-tables", default=MODEL_TABLES, help="the data folder to judge models on")
+    parser.addoption("--tuning-trees", type=int, default=2, help="trees in each of the 40 fits of a tuning test")
 
 
 def pytest_generate_tests(metafunc):
@@ -69,6 +70,20 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def with_setting(spark):
+    """Changes a setting of the session until the test ends."""
+    earlier = {}
+
+    def change(name, value):
+        earlier.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def count_jobs(spark):
     """Runs an action and gives the number of Spark jobs that it took."""

@@ -1,20 +1,16 @@
-"""Trees grown on label totals, against exhaustive search and against MLlib on the rows."""
-
-from itertools import combinations
+"""Forests and boosted trees on a small table, and boosting on totals against boosting on the rows."""
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
-from numpy.testing import assert_allclose, assert_array_equal
+from numpy.testing import assert_allclose
+from pyspark.ml.regression import GBTRegressor
 
-from segmentkit.models import combinations as label_totals
 from segmentkit.models.boosting import cross_validate, fit_boosted_trees
-from segmentkit.models.ensemble import FittedPipeline, TreeEnsemble, load_model, predict
 from segmentkit.models.evaluation import mean_absolute_error
 from segmentkit.models.forest import fit_forest
-from segmentkit.models.trees import TreeLimits, grow_tree
+from segmentkit.models.pipelines import TreeLimits, TreeModel
 from segmentkit.sources.tables import local_rows
+from segmentkit.sources.workspace import checkpoint
 from tests.comparison import assert_same_rows
 
 FEATURES = ["colour", "shape"]
@@ -30,91 +26,54 @@ def rows(spark):
         kind = "big" if colour % 2 else "curved" if shape else "flat"
         amount = rng.normal(effects[colour, shape])
         made.append((number, colours[colour], f"s{shape}", amount, kind, number % 3))
-    return local_rows(spark, SCHEMA, made).coalesce(2)
-
-
-@pytest.fixture
-def use_mllib(monkeypatch):
-    """Calling it makes every table count as having too many feature combinations."""
-    return lambda: monkeypatch.setattr(label_totals, "MAX_COMBINATIONS", 5)
-
-
-def random_rows(seed):
-    rng = np.random.default_rng(seed)
-    size = rng.integers(1, 80)
-    return rng.integers(0, [[2], [5], [4]], (3, size)), rng.normal(size=size)
-
+    return checkpoint(local_rows(spark, SCHEMA, made).coalesce(2))
 
-@given(st.integers(0, 10_000))
-@settings(deadline=None, database=None)
-def test_a_split_is_the_best_of_all_category_subsets(seed):
-    codes, labels = random_rows(seed)
-    tree, _ = grow_tree(codes, np.ones(len(labels)), labels, TreeLimits(max_depth=1, min_rows=1))
 
-    def squares(side):
-        return sum(len(part) * part.var() for part in (labels[side], labels[~side]) if len(part))
+def boost_on_rows(rows, limits, tree_count):
+    depth, min_rows, gain = limits
+    settings = {"maxDepth": depth, "minInstancesPerNode": min_rows, "minInfoGain": gain}
+    return TreeModel.fit(rows, FEATURES, GBTRegressor(labelCol="amount", maxIter=tree_count, **settings))
 
-    subsets = [subset for size in range(5) for subset in combinations(range(5), size)]
-    best = min(squares(np.isin(row, subset)) for row in codes for subset in subsets)
-    assert np.square(tree.predict(codes)[:, 0] - labels).sum() == pytest.approx(best, abs=1e-9)
 
+def error(model, rows):
+    return model.predict(rows).agg(mean_absolute_error("amount")).first()[0]
 
-@given(st.integers(0, 10_000), st.integers(0, 6), st.integers(1, 9))
-@settings(deadline=None, database=None)
-def test_leaves_respect_the_limits_and_hold_their_rows_mean(seed, max_depth, min_rows):
-    codes, labels = random_rows(seed)
-    tree, leaf = grow_tree(codes, np.ones(len(labels)), labels, TreeLimits(max_depth, min_rows))
-    sizes = np.unique_counts(leaf).counts
-    assert len(sizes) <= 2**max_depth and sizes.min() >= min(min_rows, len(labels))
-    assert_array_equal(tree.predict(codes), tree.value[leaf])
-    assert_allclose(tree.value[leaf, 0], [labels[leaf == node].mean() for node in leaf], atol=1e-12)
 
+@pytest.mark.parametrize("limits", [TreeLimits(3, 60, 0.1), TreeLimits(2, 8, 40.0), TreeLimits(2, 1501)])
+def test_boosting_on_totals_equals_boosting_on_rows(rows, limits):
+    on_totals = fit_boosted_trees(rows, FEATURES, "amount", limits, tree_count=6)
+    assert_same_rows(on_totals.predict(rows), boost_on_rows(rows, limits, 6).predict(rows))
 
-@pytest.mark.parametrize("limits", [TreeLimits(3, 60, 0.1), TreeLimits(2, 8, 40.0)])
-def test_boosting_on_totals_equals_mllib_on_rows(rows, use_mllib, limits):
-    ours = fit_boosted_trees(rows, FEATURES, "amount", limits, tree_count=6)
-    by_lookup = predict(ours, rows)
-    use_mllib()
-    theirs = fit_boosted_trees(rows, FEATURES, "amount", limits, tree_count=6)
-    assert isinstance(ours, TreeEnsemble) and isinstance(theirs, FittedPipeline)
-    assert_same_rows(by_lookup, predict(theirs, rows))
-    assert_same_rows(by_lookup, predict(ours, rows))
 
-
-def test_cross_validation_on_totals_equals_mllib_on_rows(rows, use_mllib):
-    def fold_errors():
-        grid = [TreeLimits(0, 1), TreeLimits(2, 8)]
-        scores = cross_validate(rows, FEATURES, "amount", grid, fold_count=3, tree_count=3)
-        return [score.fold_errors for score in scores]
-
-    ours = fold_errors()
-    use_mllib()
-    assert_allclose(ours, fold_errors())
+def test_cross_validation_equals_fitting_each_fold_on_rows(rows):
+    grid = [TreeLimits(0, 1), TreeLimits(2, 8)]
+    for score in cross_validate(rows, FEATURES, "amount", grid, fold_count=3, tree_count=3):
+        models = [boost_on_rows(rows.where(f"fold != {fold}"), score.limits, 3) for fold in range(3)]
+        expected = [error(model, rows.where(f"fold = {fold}")) for fold, model in enumerate(models)]
+        assert_allclose(score.fold_errors, expected)
 
 
 def test_more_trees_help_shallow_ones(rows):
-    def error(tree_count):
-        model = fit_boosted_trees(rows, FEATURES, "amount", TreeLimits(2, 8), tree_count)
-        return predict(model, rows).agg(mean_absolute_error("amount")).first()[0]
-
-    assert error(200) < error(10) < error(1)
+    many, few, one = (fit_boosted_trees(rows, FEATURES, "amount", TreeLimits(2, 8), n) for n in (20, 5, 1))
+    assert error(many, rows) < error(few, rows) < error(one, rows)
 
 
-@pytest.mark.parametrize("kind", [TreeEnsemble, FittedPipeline])
-def test_a_forest_learns_a_rule_and_predicts_alike_after_saving(spark, rows, use_mllib, output, kind):
-    if kind is FittedPipeline:
-        use_mllib()
+def test_a_forest_learns_a_rule_and_predicts_alike_after_saving(spark, rows, output):
     forest = fit_forest(rows.where("fold > 0"), FEATURES, "kind", tree_count=10)
-    assert isinstance(forest, kind)
-    assert predict(forest, rows.where("fold = 0")).where("prediction <=> kind").count() == 1000
+    assert forest.predict(rows.where("fold = 0")).where("prediction <=> kind").count() == 1000
 
     forest.save(spark, output)
     with_strangers = rows.union(local_rows(spark, SCHEMA, [(-1, "unseen", None, None, None, None)]))
-    reloaded = predict(load_model(spark, output), with_strangers)
-    assert_same_rows(reloaded, predict(forest, with_strangers))
+    reloaded = TreeModel.load(spark, output).predict(with_strangers)
+    assert_same_rows(reloaded, forest.predict(with_strangers))
     assert reloaded.where("prediction IS NULL").isEmpty()
 
 
+def test_importance_goes_to_the_feature_that_decides(rows):
+    labelled = rows.selectExpr("*", "shape AS answer")
+    assert fit_forest(labelled, FEATURES, "answer", tree_count=5).importances() == {"colour": 0, "shape": 1}
+
+
 def test_training_needs_rows(rows):
     with pytest.raises(ValueError, match="no rows"):
         fit_forest(rows.limit(0), FEATURES, "kind")
