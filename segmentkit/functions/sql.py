@@ -11,6 +11,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def string_literal(text: str) -> str:
+    """Text as an SQL constant, whatever characters it holds."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def double_literal(value: float | None) -> str:
     """A double, or null, as SQL that reads back to exactly the same value."""
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"

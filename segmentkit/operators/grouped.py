@@ -7,7 +7,7 @@ before the shuffle, so a dominant group costs nothing extra.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentkit.functions.codes import UNKNOWN, YES
@@ -24,6 +24,15 @@ def group_counts(df: DataFrame, by: str) -> DataFrame:
     return df.groupBy(by).agg(F.count(by).alias("household_count"))
 
 
+def _statistics(measure: str) -> list[Column]:
+    return [
+        F.avg(measure).alias("mean"),
+        F.stddev_samp(measure).alias("stddev"),
+        F.min(measure).alias("min_value"),
+        F.max(measure).alias("max_value"),
+    ]
+
+
 def group_stats(df: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation and extremes, one row per measure and group."""
     stats = (
@@ -32,16 +41,27 @@ def group_stats(df: DataFrame, by: Sequence[str], measures: Sequence[str]) -> Da
         .agg(
             F.count(by[-1]).alias("household_count"),
             F.count("cell").alias("value_count"),
-            F.avg("cell").alias("mean"),
-            F.stddev_samp("cell").alias("stddev"),
-            F.min("cell").alias("min_value"),
-            F.max("cell").alias("max_value"),
+            *_statistics("cell"),
         )
     )
     named = with_column_names(stats, df, measures)
     return named.select(F.col("column_name").alias("measure"), *stats.columns[1:])
 
 
+def stats_by_each(df: DataFrame, groupings: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Group by each of several columns alone, in one scan; `group_column` says by which.
+
+    Every measure becomes a struct of its mean, sample standard deviation and extremes.
+    """
+    group_column = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in groupings])
+    known_counts = [F.when(F.col(name).isNotNull(), F.count("*")) for name in groupings]
+    return df.groupingSets([[name] for name in groupings], *groupings).agg(
+        group_column.alias("group_column"),
+        F.coalesce(*known_counts, F.lit(0)).alias("household_count"),
+        *[F.struct(*_statistics(name)).alias(name) for name in measures],
+    )
+
+
 def with_purchasing_power(stats: DataFrame) -> DataFrame:
     """Add mean times households. Unlike a sum, it credits unknown spend with the group's mean."""
     return stats.withColumn("purchasing_power", F.col("mean") * F.col("household_count"))
@@ -53,6 +73,30 @@ def purchasing_power(df: DataFrame, by: Sequence[str], measures: Sequence[str])
     return with_purchasing_power(stats)
 
 
+def add_to_totals(totals: DataFrame | None, changes: DataFrame, by: str, measures: Sequence[str]) -> DataFrame:
+    """Totals per measure and group, after adding the rows with `sign` 1 and withdrawing those with -1.
+
+    Measures are whole numbers, so the totals stay exact however many changes they have seen.
+    """
+    signed = changes.unpivot([by, "sign"], list(measures), "measure", "value").selectExpr(
+        "measure",
+        by,
+        "bigint(sign) AS row_count",
+        "if(value IS NULL, 0L, sign) AS value_count",
+        "nvl(sign * bigint(value), 0) AS value_sum",
+    )
+    sums = [F.sum(name).alias(name) for name in signed.columns[2:]]
+    everything = signed if totals is None else totals.unionByName(signed)
+    return everything.groupBy("measure", by).agg(*sums).where("row_count > 0")
+
+
+def power_of_totals(totals: DataFrame, by: str) -> DataFrame:
+    """`purchasing_power` from the result of `add_to_totals`."""
+    count = F.when(F.col(by).isNull(), 0).otherwise(F.col("row_count")).alias("household_count")
+    mean = F.try_divide("value_sum", "value_count").alias("mean")
+    return with_purchasing_power(totals.select("measure", by, count, mean))
+
+
 def approx_group_quantiles(
     df: DataFrame, by: str, measures: Sequence[str], percent_points: Sequence[int]
 ) -> DataFrame:

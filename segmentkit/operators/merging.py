@@ -6,8 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmentkit.operators.columns import select_columns
-from segmentkit.operators.sizing import broadcast_if_small
+from segmentkit.functions.sql import quoted
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -47,23 +46,26 @@ def latest_rows(df: DataFrame, key: str, recency: Sequence[str]) -> DataFrame:
     return ranked.where("recency_rank = 1").drop("recency_rank")
 
 
-def upsert(stored: DataFrame, updates: DataFrame, key: str, recency: Sequence[str]) -> DataFrame:
-    """Give every key its newest record, from the stored table or from the updates.
+def upsert(
+    stored: DataFrame, newest: DataFrame, key: str, recency: Sequence[str], counters: Sequence[str] = ()
+) -> DataFrame:
+    """Give every key its newest record, from the stored table or from updates with one row per key.
 
-    An update replaces the whole record, nulls included, but only if it is newer, so old or
-    repeated updates change nothing. Stored columns that the updates lack keep their values.
-
-    The wide stored rows meet only the updates' keys. While those are few enough to broadcast, the
-    stored rows go from scan to output without a shuffle.
+    An update replaces the whole record, nulls included, but only if it is newer, so old or repeated
+    updates change nothing. Stored columns that the updates lack keep their values, and `counters` are
+    added up. This is a single join on the key, so a side that is partitioned by it isn't shuffled.
     """
-    stamp, rival = F.struct(*recency), F.col("rival_stamp")
-    carried = [name for name in stored.columns if name not in updates.columns]
 
-    incoming = updates.groupBy(F.col(key).alias("rival_key")).agg(F.max(stamp).alias("rival_stamp"))
-    incoming, same_key = broadcast_if_small(incoming, updates.count()), F.col(key) == F.col("rival_key")
-    kept = stored.join(incoming, same_key & (stamp < rival), "left_anti")
+    def stamp(side: str) -> str:
+        return f"struct({', '.join(f'{side}.{quoted(name)}' for name in recency)})"
+
+    def merged(name: str) -> str:
+        old, new = f"old.{quoted(name)}", f"new.{quoted(name)}"
+        if name in counters:
+            return f"nvl({old}, 0) + nvl({new}, 0)"
+        return f"if(is_replaced, {new}, {old})" if name in updated else old
 
-    held = stored.join(incoming, same_key, "left_semi").select(key, *carried, stamp.alias("rival_stamp"))
-    newest = latest_rows(updates, key, recency).join(held, key, "left")
-    applied = newest.where(rival.isNull() | (stamp > rival))
-    return kept.union(select_columns(applied, stored.columns))
+    updated, old_key, new_key = set(newest.columns), f"old.{quoted(key)}", f"new.{quoted(key)}"
+    joined = stored.alias("old").join(newest.alias("new"), F.expr(f"{old_key} = {new_key}"), "full")
+    judged = joined.withColumn("is_replaced", F.expr(f"{old_key} IS NULL OR {stamp('new')} > {stamp('old')}"))
+    return judged.selectExpr(*[f"{merged(name)} AS {quoted(name)}" for name in stored.columns])

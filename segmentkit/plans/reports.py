@@ -7,11 +7,10 @@ from pyspark.sql.types import IntegerType
 from segmentkit import layout
 from segmentkit.layout import AGE, DENSITY, METRO, SPEND_MEASURES
 from segmentkit.operators import grouped
-from segmentkit.operators.columns import columns_of_type, select_columns
+from segmentkit.operators.columns import columns_of_type
 from segmentkit.operators.density import scatter_density
 from segmentkit.operators.merging import union_all
 from segmentkit.plans.inputs import HOUSEHOLDS, read_households
-from segmentkit.session import map_concurrently
 from segmentkit.sources.store import Store
 from segmentkit.sources.tables import scan_parquet, table_path
 from segmentkit.sources.workspace import checkpoint, new_folder
@@ -24,21 +23,17 @@ _REPORT_FIGURES = ("household_count", "mean", "stddev", "min_value", "max_value"
 
 
 def _build_reports(households: DataFrame) -> dict[tuple[str, str, str], DataFrame]:
-    """The nine reports by kind, measure and grouping column. Each measure is aggregated once."""
-
-    def aggregate(group: str) -> DataFrame:
-        columns = select_columns(households, [group, *_MEASURES_BY_GROUP[group]])
-        return checkpoint(grouped.group_stats(columns, [group], _MEASURES_BY_GROUP[group]))
-
+    """The nine reports by kind, measure and grouping column, all from one scan."""
+    totals = checkpoint(grouped.stats_by_each(households, list(_MEASURES_BY_GROUP), layout.MONEY_MEASURES))
+    by_group = {group: totals.where(F.col("group_column") == group) for group in _MEASURES_BY_GROUP}
     reports = {}
-    totals = map_concurrently(households.sparkSession, aggregate, _MEASURES_BY_GROUP)
-    for (group, measures), stats in zip(_MEASURES_BY_GROUP.items(), totals):
+    for group, measures in _MEASURES_BY_GROUP.items():
         for measure in measures:
-            report = stats.where(F.col("measure") == measure).drop("measure", "value_count")
+            report = by_group[group].select(group, "household_count", f"{measure}.*")
             reports["stats", measure, group] = report
             if measure in SPEND_MEASURES:
                 reports["power", measure, group] = grouped.with_purchasing_power(report)
-    return {**reports, ("frequency", "none", AGE): grouped.group_counts(households, AGE)}
+    return {**reports, ("frequency", "none", AGE): by_group[AGE].select(AGE, "household_count")}
 
 
 def write_reports(spark: SparkSession, households: str, output: str) -> DataFrame:

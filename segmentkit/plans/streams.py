@@ -12,8 +12,8 @@ from segmentkit.functions.codes import all_unknown
 from segmentkit.functions.sql import count_where
 from segmentkit.functions.times import is_later_by_hours, utc_date
 from segmentkit.layout import AGE, AS_OF, KEY, RECEIVED_AT, RECENCY, SPEND_MEASURES, UPDATE_ID
-from segmentkit.operators.grouped import purchasing_power
-from segmentkit.operators.sizing import spread
+from segmentkit.operators.grouped import add_to_totals, power_of_totals
+from segmentkit.operators.merging import latest_rows
 from segmentkit.plans.inputs import (
     CENTRES,
     HOUSEHOLDS,
@@ -23,17 +23,18 @@ from segmentkit.plans.inputs import (
     read_centres,
 )
 from segmentkit.plans.updates import with_recency
+from segmentkit.sources.current_records import CurrentRecords
 from segmentkit.sources.store import Store
 from segmentkit.sources.tables import empty_table, scan_parquet, table_path
-from segmentkit.sources.workspace import new_folder
+from segmentkit.sources.workspace import checkpoint, new_folder
 from segmentkit.streaming.arrivals import (
     append_to_table,
-    drain,
+    fold_into_table,
     keep_aggregate,
     once_each,
     read_arrivals,
 )
-from segmentkit.streaming.current_records import CurrentRecords
+from segmentkit.streaming.changes import record_changes
 from segmentkit.streaming.daily_learning import learn_by_day
 
 LATE_AFTER_HOURS = 24
@@ -46,15 +47,19 @@ def _arrivals(spark: SparkSession, updates: str) -> DataFrame:
 def follow_households(spark: SparkSession, households: str, updates: str, output: str) -> DataFrame:
     """Keep the household table current as updates arrive, however late or often they come.
 
-    Returns each household's newest whole record, with `update_count`, its number of distinct updates.
+    Writes `households` after every batch: each one's newest whole record, with `update_count`, its
+    number of distinct updates.
     """
-    store, stream = Store(spark, output), _arrivals(spark, updates)
-    initial = spread(with_recency(scan_parquet(spark, households, [KEY])))
-    table = CurrentRecords(store, initial, stream.schema, KEY, RECENCY)
-    drain(stream.writeStream.foreachBatch(table.merge), store)
-    ids = table.history().select(KEY, UPDATE_ID).distinct()
-    counts = ids.groupBy(KEY).agg(F.count("*").alias("update_count"))
-    return table.read().join(counts, KEY, "left").fillna(0, ["update_count"])
+    store = Store(spark, output)
+    start = with_recency(scan_parquet(spark, households, [KEY])).selectExpr("*", "0L AS update_count")
+    table = CurrentRecords(store, "households", start, KEY, RECENCY, counters=["update_count"])
+
+    def merge(batch: DataFrame, details: dict) -> None:
+        counts = batch.groupBy(KEY).agg(F.count("*").alias("update_count"))
+        table.merge(latest_rows(batch, KEY, RECENCY).join(counts, KEY), details)
+
+    fold_into_table(once_each(_arrivals(spark, updates), UPDATE_ID), store, table.name, merge)
+    return store.read(table.name) if store.find(table.name) else start
 
 
 def stream_household_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,20 +70,24 @@ def stream_household_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follow_purchasing_power(spark: SparkSession, updates: str, output: str) -> DataFrame:
-    """Keep `purchasing_power` by age current, counting each household once, by its newest record."""
-    store = Store(spark, output)
-    stream = _arrivals(spark, updates).select(KEY, *RECENCY, AGE, *SPEND_MEASURES)
-    spending = CurrentRecords(store, empty_table(spark, stream.schema), stream.schema, KEY, RECENCY)
+    """Keep `purchasing_power` by age current, counting each household once, by its newest record.
 
-    def report() -> DataFrame:
-        return purchasing_power(spending.read(), [AGE], SPEND_MEASURES).withColumnRenamed(AGE, "age")
-
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        spending.merge(batch, batch_id)
-        store.write("purchasing_power", report())
-
-    drain(stream.writeStream.foreachBatch(take_in), store)
-    return store.read("purchasing_power") if store.find("purchasing_power") else report()
+    A batch adds its changes to the stored `totals`, so its cost doesn't depend on earlier households.
+    """
+    store = Store(spark, output)
+    changes = record_changes(_arrivals(spark, updates), KEY, AS_OF, UPDATE_ID, [AGE, *SPEND_MEASURES])
+    changes = changes.withColumnRenamed(AGE, "age")
+
+    def apply_changes(batch: DataFrame, details: dict) -> None:
+        earlier = store.read("totals") if store.find("totals") else None
+        totals = checkpoint(add_to_totals(earlier, batch, "age", SPEND_MEASURES))
+        store.write("purchasing_power", power_of_totals(totals, "age"))
+        store.write("totals", totals, details)
+
+    fold_into_table(changes, store, "totals", apply_changes)
+    if not store.find("totals"):
+        apply_changes(empty_table(spark, changes.schema), {})
+    return store.read("purchasing_power")
 
 
 def stream_purchasing_power(spark: SparkSession, data_dir: str) -> DataFrame:

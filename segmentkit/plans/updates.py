@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from segmentkit import layout
 from segmentkit.layout import AS_OF, FILE_NO, KEY, LOCATION, RECENCY, UPDATE_ID
 from segmentkit.operators import cleaning
-from segmentkit.operators.merging import align_columns, append_labelled, latest_rows, upsert
+from segmentkit.operators.merging import align_columns, append_labelled, latest_rows
 from segmentkit.operators.sizing import spread
 from segmentkit.plans.inputs import HOUSEHOLDS, UPDATES, read_households, value_lists
+from segmentkit.sources.current_records import CurrentRecords
 from segmentkit.sources.store import Store
 from segmentkit.sources.tables import read_table, scan_parquet, table_path
 from segmentkit.sources.workspace import new_folder
@@ -44,9 +45,10 @@ def merge_deliveries(spark: SparkSession, households: str, updates: str, output:
     The first run on an output starts from the given table, and later runs from the stored one.
     """
     store = Store(spark, output)
-    stored = with_recency(scan_parquet(spark, store.find("households") or households, [KEY]))
-    merged = upsert(spread(stored), scan_parquet(spark, updates, [KEY, *RECENCY]), KEY, RECENCY)
-    return store.write("households", merged)
+    start = with_recency(scan_parquet(spark, store.find("households") or households, [KEY]))
+    table = CurrentRecords(store, "households", start, KEY, RECENCY)
+    table.merge(latest_rows(scan_parquet(spark, updates, [KEY, *RECENCY]), KEY, RECENCY))
+    return store.read("households")
 
 
 def household_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,10 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system, and from the root."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def is_file(self, path: str) -> bool:
         """Whether the path names a single file."""
         return self._files.isFile(self._path(path))

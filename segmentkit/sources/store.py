@@ -13,6 +13,7 @@ from segmentkit.sources.filesystem import FileSystem
 
 MODEL = "model"
 FINISHED_MARKER = "_FINISHED"
+_DETAILS_FILE = "_details.json"
 _VERSION_NAME = re.compile(r"v(\d+)(?:\.json)?")
 
 
@@ -65,16 +66,24 @@ class Store:
             raise FileNotFoundError(f"No finished '{name}' in {self.root}")
         return found
 
+    def details(self, name: str) -> dict:
+        """What the writer of the newest finished version noted with it; empty if nothing."""
+        found = self.find(name)
+        path = found and posixpath.join(found, _DETAILS_FILE)
+        return self.files.read_json(path) if path and self.files.exists(path) else {}
+
     @contextmanager
-    def new_version(self, name: str) -> Iterator[str]:
+    def new_version(self, name: str, details: dict | None = None) -> Iterator[str]:
         """Give a folder to write to, which readers see only if the block ends without an error."""
         path = self._next_path(name)
         yield path
+        if details:
+            self.files.write_json(posixpath.join(path, _DETAILS_FILE), details)
         self.files.touch(posixpath.join(path, FINISHED_MARKER))
 
-    def write(self, name: str, table: DataFrame) -> DataFrame:
+    def write(self, name: str, table: DataFrame, details: dict | None = None) -> DataFrame:
         """Store a table as Parquet and return it as read from the new files."""
-        with self.new_version(name) as path:
+        with self.new_version(name, details) as path:
             (table.coalesce(1) if table.isLocal() else table).write.parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)
 

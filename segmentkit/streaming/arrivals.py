@@ -1,7 +1,7 @@
 """Reading deliveries as a stream, counting each once, and running until they are used up."""
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from segmentkit.sources.filesystem import FileSystem
 from segmentkit.sources.store import Store
 from segmentkit.sources.tables import empty_table
+from segmentkit.sources.workspace import checkpoint
 
 MAX_BATCH_BYTES = 64 * 2**30
 """A backlog is worked off in batches of this size, so that a stop loses little work."""
@@ -50,6 +51,22 @@ def drain(writer: DataStreamWriter, store: Store) -> None:
         query.stop()
 
 
+def fold_into_table(stream: DataFrame, store: Store, name: str, fold: Callable[[DataFrame, dict], object]) -> None:
+    """Have each batch folded into a stored table exactly once.
+
+    `fold` gets the rows, and details to write with the table's next version. They hold the batch's
+    number, by which a batch that is replayed after a stop is known to be in the table already.
+    """
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        # Even a replayed batch has to be computed, and only once, for the stream's state to move on.
+        rows = checkpoint(batch)
+        if batch_id > store.details(name).get("batch_id", -1):
+            fold(rows, {"batch_id": batch_id})
+
+    drain(stream.writeStream.foreachBatch(take_in), store)
+
+
 def append_to_table(
     stream: DataFrame, store: Store, name: str, partition_by: str | None = None
 ) -> DataFrame:

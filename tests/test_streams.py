@@ -12,8 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from segmentkit import layout
 from segmentkit.plans import streams
 from segmentkit.sources.store import Store
-from segmentkit.sources.tables import local_rows, table_path
-from segmentkit.streaming.current_records import CurrentRecords
+from segmentkit.sources.tables import table_path
 from tests.awkward_tables import FIRST_DAY, make_update, write_parts
 from tests.brute_force import SCORES, frame, learn_day_by_day, load
 from tests.comparison import assert_same_rows, by_duckdb, rows_of
@@ -90,18 +89,24 @@ def test_the_streamed_table_keeps_all_columns(spark, inbox, output):
     assert table.columns == [*layout.HOUSEHOLD_SCHEMA.names, "update_id", "as_of", "update_count"]
 
 
-def test_only_some_batches_rewrite_the_snapshot(spark, output):
-    def records(*rows):
-        return local_rows(spark, "id int, version int, value string", rows)
+def test_the_stored_table_is_current_after_every_batch(spark, inbox, output):
+    for delivery in (inbox.pending[:30], inbox.pending[30:60], inbox.pending[60:]):
+        inbox.deliver(delivery)
+        streams.follow_households(spark, inbox.paths["households"], inbox.paths["updates"], output)
+        expected = by_duckdb("stream_household_upsert", inbox.data_dir)
+        stored = pq.read_table(Store(spark, output).path("households"), columns=expected.column_names)
+        assert_same_rows(stored.drop_columns("as_of"), expected.drop_columns("as_of"))
+
+
+def test_a_newer_record_withdraws_the_older_from_purchasing_power(spark, inbox, output):
+    def gadget_power_after(update_id, as_of, **values):
+        inbox.deliver([make_update(update_id, 1, as_of, **values)])
+        report = streams.follow_purchasing_power(spark, inbox.paths["updates"], output)
+        return rows_of(report.where("measure = 'f7035'").drop("measure"))
 
-    store, initial = Store(spark, output), records((1, None, "first"))
-    table = CurrentRecords(store, initial, initial.schema, "id", ["version"], rewrite_every=3)
-    batches = [(2, 5, "new"), (2, 9, "newest"), (1, 1, None), (2, 7, "late"), (3, 1, "last")]
-    for batch_id, row in enumerate(batches):
-        table.merge(records(row), batch_id)
-    assert sorted(rows_of(table.read())) == [(1, 1, None), (2, 9, "newest"), (3, 1, "last")]
-    assert store.path("snapshot").endswith("v000002")
-    assert table.history().count() == len(batches)
+    assert gadget_power_after(5, FIRST_DAY, f3753=20, f7035=8) == [(20, 1, 8.0, 8.0)]
+    assert gadget_power_after(6, FIRST_DAY, f3753=22, f7035=None) == [(22, 1, None, None)]
+    assert gadget_power_after(7, None, f3753=24, f7035=1) == [(22, 1, None, None)]
 
 
 def test_stream_minibatch_kmeans(spark, data_dir):
