@@ -4,7 +4,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +21,33 @@ _OPTION_HELP = {
     "updates": "Parquet file or folder of household updates",
     "extract": "CSV files with headers, or a .parquet table of their lines",
     "catalogue": "headerless CSV, or .parquet table, of columns and topics",
-    "centres": "Parquet table of stored lifestyle centres",
+    "centres": "Parquet table, or .csv file with a header, of stored lifestyle centres",
+    "parts": "folder of part-NNNNN-*.parquet files",
     "trained": "output folder of the job that trained the model",
     "output": "folder to write the results to",
 }
 
 
+class _NamedNumbers(argparse.Action):
+    """Gathers values of the form NAME=NUMBER into a dictionary."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        pairs = (value.rpartition("=") for value in values)
+        try:
+            setattr(namespace, self.dest, {name: int(number) for name, _, number in pairs})
+        except ValueError:
+            parser.error(f"{option_string} takes values of the form NAME=NUMBER")
+
+
+_OPTION_FORMS = {
+    int: {"type": int},
+    bool: {"action": argparse.BooleanOptionalAction},
+    Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[str]: {"nargs": "+"},
+    Mapping[str, int]: {"action": _NamedNumbers, "nargs": "+", "metavar": "NAME=NUMBER"},
+}
+
+
 def _find_plans(parameter: str) -> dict[str, Plan]:
     """The public functions of the plan modules that take the named parameter."""
     found = {}
@@ -63,10 +84,8 @@ def _add_options(command: argparse.ArgumentParser, job: Plan) -> None:
         if parameter.default is parameter.empty:
             command.add_argument(option, required=True, metavar="PATH", help=_OPTION_HELP[parameter.name])
         else:
-            count = "+" if isinstance(parameter.default, tuple) else None
-            command.add_argument(
-                option, type=int, nargs=count, default=parameter.default, help="default: %(default)s"
-            )
+            form = _OPTION_FORMS[parameter.annotation]
+            command.add_argument(option, default=parameter.default, help="default: %(default)s", **form)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -30,11 +30,17 @@ class Components:
     loadings: np.ndarray
     """Features x components."""
 
+    def _leading(self, count: int) -> np.ndarray:
+        weights = self.loadings[:, :count]
+        return np.pad(weights, [(0, 0), (0, count - weights.shape[1])])
+
     def centred_scores(self, vector: Column, count: int) -> Column:
         """An array of `count` scores with mean 0. Components without variance score 0."""
-        weights = self.loadings[:, :count]
-        padded = np.pad(weights, [(0, 0), (0, count - weights.shape[1])])
-        return project(vector, self.means, padded, centred=True)
+        return project(vector, self.means, self._leading(count), centred=True)
+
+    def place(self, centres: np.ndarray, count: int) -> np.ndarray:
+        """The `centred_scores` of a model's own points, such as cluster centres."""
+        return (centres - self.means) @ self._leading(count)
 
     def variance_shares(self) -> np.ndarray:
         """Each component's share of the variance, padded with zeros to one per feature."""

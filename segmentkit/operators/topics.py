@@ -86,6 +86,12 @@ def missing_cells_by_topic(df: DataFrame, topics: Mapping[str, Sequence[str]]) -
     return append_labelled(summaries, "topic")
 
 
+def filled_cells(df: DataFrame, columns: Sequence[str]) -> str:
+    """SQL: how many of a row's columns, of any types, aren't null."""
+    groups = group_by_type(df.schema, columns).values()
+    return " + ".join(count_where(group, lambda cell: f"{cell} IS NOT NULL") for group in groups)
+
+
 def _folder_name(topic: str) -> str:
     """A safe, distinct folder name for a topic, which is free text."""
     plain = re.sub("[^a-z0-9]", "", topic)[:40]
@@ -112,11 +118,7 @@ def export_topic_tables(
     def export(table: tuple[str, str, list[str]]) -> tuple:
         topic, kind, names = table
         path = posixpath.join(folder, f"{_folder_name(topic)}_{kind}")
-        filled = " + ".join(
-            count_where(group, lambda cell: f"{cell} IS NOT NULL")
-            for group in group_by_type(df.schema, names).values()
-        )
-        written = Observation()
+        written, filled = Observation(), filled_cells(df, names)
         counts = F.count("*").alias("rows"), F.expr(f"coalesce(sum({filled}), 0) AS cells")
         select_columns(df, [key, *names]).observe(written, *counts).write.parquet(path)
         sizes = len(names), written.get["rows"], written.get["cells"]

@@ -46,7 +46,7 @@ def inspect_extract(spark: SparkSession, extract: str, output: str) -> DataFrame
     Writes `columns`, one row per field, and `line_counts`, which says how many lines are no records.
     """
     store, lines = Store(spark, output), read_extract(spark, extract)
-    columns = store.write("columns", lines.inspect())
+    columns = store.write("columns", lines.records.inspect())
     total = F.lit(lines.line_count()).cast("bigint")
     counts = total.alias("lines"), (total - F.col("record_count")).alias("non_records")
     store.write("line_counts", columns.where("column_no = 1").select(*counts))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmentkit import layout
@@ -11,7 +11,7 @@ from segmentkit.layout import FILE_NO, KEY
 from segmentkit.operators.columns import select_columns
 from segmentkit.operators.ordering import head_rows, number_stored_rows, running_counts
 from segmentkit.operators.profiling import sample_bias
-from segmentkit.operators.topics import export_topic_tables, match_topics
+from segmentkit.operators.topics import export_topic_tables, filled_cells, match_topics
 from segmentkit.plans.inputs import (
     CATALOGUE,
     HOUSEHOLDS,
@@ -20,7 +20,12 @@ from segmentkit.plans.inputs import (
     value_lists,
 )
 from segmentkit.sources.catalogue import LINE_END, read_catalogue, scan_catalogue, write_catalogue
-from segmentkit.sources.numbered_files import read_numbered_files, scan_numbered_files, write_numbered_files
+from segmentkit.sources.numbered_files import (
+    read_numbered_files,
+    read_part_files,
+    scan_numbered_files,
+    write_numbered_files,
+)
 from segmentkit.sources.store import Store
 from segmentkit.sources.tables import local_rows, local_table, read_table, scan_parquet, table_path
 from segmentkit.sources.workspace import new_folder
@@ -74,6 +79,29 @@ def file_sample_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_columns(sample, [KEY, FILE_NO, *layout.MODEL_COLUMNS])
 
 
+def take_in_parts(spark: SparkSession, parts: str, output: str, file_numbers: Sequence[int] = ()) -> DataFrame:
+    """Read the chosen numbered parts of a supplier's folder, or else all, where they lie.
+
+    Returns them as one table with their `file_no`, and copies nothing. Writes `parts`, with each
+    number's rows, filled cells, range of keys and running total; and `absent_files`.
+    """
+    table, found = read_part_files(spark, parts, FILE_NO, file_numbers)
+    figures = table.groupBy(FILE_NO).agg(
+        F.count("*").alias("row_count"),
+        F.sum(F.expr(filled_cells(table, table.drop(FILE_NO).columns))).alias("filled_cells"),
+        F.min(KEY).alias(f"min_{KEY}"),
+        F.max(KEY).alias(f"max_{KEY}"),
+    )
+    chosen = local_rows(spark, f"{FILE_NO} int, found boolean", found.items())
+    summary = chosen.join(figures, FILE_NO, "left").fillna(0, ["row_count", "filled_cells"])
+    tables = {
+        "parts": summary.withColumn("running_total", F.sum("row_count").over(Window.orderBy(FILE_NO))),
+        "absent_files": chosen.where("NOT found").select(FILE_NO),
+    }
+    Store(spark, output).write_all(tables)
+    return table
+
+
 def file_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the table grows as each numbered source file is appended."""
     return running_counts(read_households(spark, data_dir), FILE_NO)

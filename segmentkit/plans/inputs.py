@@ -8,10 +8,10 @@ from segmentkit import layout
 from segmentkit.clustering.centres import Centres
 from segmentkit.functions.codes import flag_vector, score_vector
 from segmentkit.functions.sql import array_of
-from segmentkit.operators.columns import columns_of_type, group_by_type
+from segmentkit.operators.columns import columns_of_type, group_by_type, require_columns
 from segmentkit.operators.moments import Moments, vector_moments
 from segmentkit.session import map_concurrently
-from segmentkit.sources.tables import read_table, scan_parquet
+from segmentkit.sources.tables import read_table, scan_csv, scan_parquet
 
 HOUSEHOLDS = "households"
 UPDATES = "household_updates"
@@ -43,8 +43,9 @@ def lifestyle_vector() -> Column:
 
 
 def read_centres(spark: SparkSession, path: str) -> Centres:
-    """Stored lifestyle centres, recoded like the households that they are compared with."""
-    table = scan_parquet(spark, path, ["centre_id", *layout.LIFESTYLE_SCORES])
+    """Lifestyle centres from Parquet or a `.csv` file, recoded like the households that they meet."""
+    table = scan_csv(spark, path) if path.endswith(".csv") else scan_parquet(spark, path)
+    require_columns(table, ["centre_id", *layout.LIFESTYLE_SCORES])
     return Centres.from_table(table, "centre_id", lifestyle_vector())
 
 

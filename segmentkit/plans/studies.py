@@ -8,32 +8,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from segmentkit import layout
-from segmentkit.clustering.kmeans import kmeans_centres
+from segmentkit.clustering.centres import Centres
+from segmentkit.clustering.kmeans import BATCH_ROWS, fit_kmeans, fit_minibatch_kmeans, kmeans_centres
+from segmentkit.clustering.points import Points
 from segmentkit.functions.codes import flag_value, score_or_midpoint
 from segmentkit.functions.numbers import finite_number
-from segmentkit.functions.sql import Rule, array_of
+from segmentkit.functions.sql import Rule, array_of, quoted
 from segmentkit.layout import KEY
 from segmentkit.operators.components import Components, fit_components, score_columns
 from segmentkit.operators.correlation import correlation_table
-from segmentkit.operators.density import value_pair_counts
+from segmentkit.operators.density import scatter_density, value_pair_counts
 from segmentkit.operators.moments import vector_moments
 from segmentkit.operators.topics import match_topics
-from segmentkit.plans.components import LIFESTYLE_COMPONENTS, SHOWN_COMPONENTS
+from segmentkit.plans.components import LIFESTYLE_COMPONENTS, PLOT_BINS, SHOWN_COMPONENTS
 from segmentkit.plans.extracts import read_extract
 from segmentkit.plans.inputs import CATALOGUE, EXTRACT
-from segmentkit.plans.lifestyle_clusters import CLUSTER_COUNT
+from segmentkit.plans.lifestyle_clusters import CLUSTER_COUNT, ELBOW_KS
 from segmentkit.sources.catalogue import read_catalogue
-from segmentkit.sources.extract import Extract
+from segmentkit.sources.extract import Extract, RawRecords
 from segmentkit.sources.store import Store
 from segmentkit.sources.tables import local_rows, local_table, name_table, table_path
 from segmentkit.sources.workspace import checkpoint, new_folder
 
 SHOWN_FLAG_COMPONENTS = 20
 
+_CLUSTER_SCHEMA = (
+    "method string, k int, cluster_no int, centre array<double>, pc1 double, pc2 double, "
+    "record_count bigint, inertia double"
+)
+
 
 class TopicFields(NamedTuple):
     """The fields of an extract that a catalogue lists under one topic, sorted by inferred type."""
 
+    records: RawRecords
+    """Their raw text, stored."""
     scores: list[str]
     """Those whose values are all numbers."""
     flags: list[str]
@@ -47,14 +56,15 @@ class TopicFields(NamedTuple):
 def find_topic_fields(extract: Extract, catalogue: DataFrame, topic: str) -> TopicFields:
     """Look a topic up in the catalogue, and infer the types of its fields from all records."""
     topics = match_topics(catalogue, extract.columns)
-    fields = extract.inspect(topics.columns.get(topic, [])).collect()
-    fields.sort(key=lambda field: field.column_no)
+    records = extract.records.stored(topics.columns.get(topic, []))
+    fields = sorted(records.inspect().collect(), key=lambda field: field.column_no)
     strays = {
         field.column_name: field.record_count - field.null_count - field.yes_count - field.unknown_count
         for field in fields
         if field.inferred_type == "string"
     }
     return TopicFields(
+        records=records,
         scores=[field.column_name for field in fields if field.column_name not in strays],
         flags=list(strays),
         stray_counts={name: count for name, count in strays.items() if count},
@@ -81,16 +91,19 @@ def _study(
     }
 
 
+def _lifestyle_vectors(spark: SparkSession, extract: str, catalogue: str) -> tuple[TopicFields, DataFrame]:
+    fields = find_topic_fields(read_extract(spark, extract), read_catalogue(spark, catalogue), "lifestyle")
+    scores = fields.records.fields(fields.scores, _score_rule(layout.LIFESTYLE_MIDPOINT))
+    return fields, checkpoint(fields.records.rows.selectExpr("line_id", KEY, f"{scores} AS vector"))
+
+
 def study_lifestyle_scores(spark: SparkSession, extract: str, catalogue: str, output: str) -> DataFrame:
     """Find the main directions in an extract's modelled lifestyle scores, and six clusters.
 
     Writes `absent_columns`, `correlations`, `variance_shares` and `loadings`; `records`, with ten
     component scores and a cluster for each; and `centres`, the clusters in the same components.
     """
-    lines = read_extract(spark, extract)
-    fields = find_topic_fields(lines, read_catalogue(spark, catalogue), "lifestyle")
-    scores = lines.fields(fields.scores, _score_rule(layout.LIFESTYLE_MIDPOINT))
-    records = checkpoint(lines.records().selectExpr("line_id", KEY, f"{scores} AS vector"))
+    fields, records = _lifestyle_vectors(spark, extract, catalogue)
     components, tables = _study(records, "vector", fields.scores, fields.absent, SHOWN_COMPONENTS)
 
     vector = F.col("vector")
@@ -113,15 +126,67 @@ def lifestyle_score_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("line_id", KEY, "pc1", "pc2", "cluster_no")
 
 
+def compare_cluster_methods(
+    spark: SparkSession,
+    extract: str,
+    catalogue: str,
+    output: str,
+    cluster_count: int = CLUSTER_COUNT,
+    batch_rows: int = BATCH_ROWS,
+) -> DataFrame:
+    """Compare full and mini-batch k-means on an extract's lifestyle scores, for 1 to 19 clusters.
+
+    Writes `clusters`, with every fit's centres, sizes and inertias; `elbow`, their totals; and
+    `absent_columns`. For `cluster_count` clusters it also writes each method's labelled `records`,
+    their `density` on a grid of the first two components, and the `centres` to draw on it.
+    """
+    store, ks = Store(spark, output), sorted({*ELBOW_KS, cluster_count})
+    fields, records = _lifestyle_vectors(spark, extract, catalogue)
+    components = fit_components(fields.scores, vector_moments(records, "vector", len(fields.scores)))
+    vector = F.col("vector")
+    with Points(records, "line_id", vector) as points:
+        sweeps = {"full": fit_kmeans(points, ks), "minibatch": fit_minibatch_kmeans(points, ks, batch_rows)}
+        fits = {(method, k): centres for method, sweep in sweeps.items() for k, centres in zip(ks, sweep)}
+        measured = points.totals(list(fits.values()))
+    rows = [
+        (*fit, number, *cluster)
+        for (fit, centres), totals in zip(fits.items(), measured)
+        for number, cluster in enumerate(
+            zip(centres, *components.place(centres, 2).T, totals.counts, totals.inertias)
+        )
+    ]
+    clusters = local_rows(spark, _CLUSTER_SCHEMA, rows)
+
+    labels = [Centres.numbered(fits[method, cluster_count]).cluster_no(vector).alias(method) for method in sweeps]
+    placed = records.select("line_id", KEY, components.centred_scores(vector, 2).alias("placed"), *labels)
+    placed = placed.selectExpr("line_id", KEY, *score_columns("placed", 2), *map(quoted, sweeps))
+    written = store.write_all(
+        {
+            "clusters": clusters,
+            "elbow": clusters.groupBy("method", "k").agg(F.sum("inertia").alias("inertia")),
+            "centres": clusters.where(F.col("k") == cluster_count).select("method", "cluster_no", "pc1", "pc2"),
+            "records": placed.unpivot(["line_id", KEY, "pc1", "pc2"], list(sweeps), "method", "cluster_no"),
+            "absent_columns": name_table(spark, fields.absent),
+        }
+    )
+    store.write("density", scatter_density(written["records"], "pc1", "pc2", PLOT_BINS, ["method", "cluster_no"]))
+    return written["clusters"]
+
+
+def extract_cluster_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clusters of the extract's lifestyle scores under both kinds of k-means, for 1 to 19 of them."""
+    extract, catalogue = table_path(data_dir, EXTRACT), table_path(data_dir, CATALOGUE)
+    return compare_cluster_methods(spark, extract, catalogue, new_folder(spark, "cluster-study"))
+
+
 def study_lifestyle_flags(spark: SparkSession, extract: str, catalogue: str, output: str) -> DataFrame:
     """Find the main patterns in an extract's self-reported interests.
 
     Writes `absent_columns`, `stray_codes`, `correlations`, `variance_shares` and `loadings`.
     """
-    lines = read_extract(spark, extract)
-    fields = find_topic_fields(lines, read_catalogue(spark, catalogue), "lifestyle")
-    flags = lines.fields(fields.flags, flag_value)
-    _, tables = _study(lines.records(), flags, fields.flags, fields.absent, SHOWN_FLAG_COMPONENTS)
+    fields = find_topic_fields(read_extract(spark, extract), read_catalogue(spark, catalogue), "lifestyle")
+    flags = fields.records.fields(fields.flags, flag_value)
+    _, tables = _study(fields.records.rows, flags, fields.flags, fields.absent, SHOWN_FLAG_COMPONENTS)
     strays = local_rows(spark, "column_name string, stray_count bigint", fields.stray_counts.items())
     return Store(spark, output).write_all({**tables, "stray_codes": strays})["loadings"]
 
@@ -137,10 +202,9 @@ def study_media_scores(spark: SparkSession, extract: str, catalogue: str, output
 
     Writes `absent_columns`, `correlations`, `variance_shares` and `loadings`.
     """
-    lines = read_extract(spark, extract)
-    fields = find_topic_fields(lines, read_catalogue(spark, catalogue), "media")
-    scores = lines.fields(fields.scores, _score_rule(layout.MEDIA_MIDPOINT))
-    _, tables = _study(lines.records(), scores, fields.scores, fields.absent, SHOWN_COMPONENTS)
+    fields = find_topic_fields(read_extract(spark, extract), read_catalogue(spark, catalogue), "media")
+    scores = fields.records.fields(fields.scores, _score_rule(layout.MEDIA_MIDPOINT))
+    _, tables = _study(fields.records.rows, scores, fields.scores, fields.absent, SHOWN_COMPONENTS)
     return Store(spark, output).write_all(tables)["loadings"]
 
 
@@ -156,7 +220,7 @@ def compare_modelled_with_reported(spark: SparkSession, extract: str, output: st
     Writes `interests`, the photography and video-game columns side by side per record;
     `value_pairs`, the records per pair of values of any two photography columns; and `correlations`.
     """
-    store, lines = Store(spark, output), read_extract(spark, extract)
+    store, records = Store(spark, output), read_extract(spark, extract).records
     score = _score_rule(layout.LIFESTYLE_MIDPOINT)
     photography = {
         layout.PHOTOGRAPHY_SCORE: score,
@@ -168,8 +232,8 @@ def compare_modelled_with_reported(spark: SparkSession, extract: str, output: st
         layout.VIDEO_GAME_FLAG: lambda text: f"nullif({text}, '')",
     }
     rules = photography | video_games
-    columns = [f"{rule(lines.field(name))} AS {name}" for name, rule in rules.items()]
-    interests = store.write("interests", lines.records().selectExpr("line_id", KEY, *columns))
+    columns = [f"{rule(records.field(name))} AS {name}" for name, rule in rules.items()]
+    interests = store.write("interests", records.rows.selectExpr("line_id", KEY, *columns))
 
     names = list(photography)
     moments = vector_moments(interests, array_of(names), len(names))

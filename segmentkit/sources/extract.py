@@ -5,8 +5,9 @@ An extract is a table of lines (`line_id`, `file_name`, `line`) and a layout who
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
@@ -15,11 +16,13 @@ from segmentkit.functions.csv_fields import csv_fields
 from segmentkit.functions.numbers import is_whole_numeral, parse_decimal, parse_whole
 from segmentkit.functions.sql import Rule, array_sql, quoted
 from segmentkit.operators.columns import group_by_type
-from segmentkit.operators.sizing import spread
-from segmentkit.sources.tables import is_parquet, local_table
+from segmentkit.operators.sizing import collect_side_table, look_up, spread
+from segmentkit.sources.tables import is_parquet, local_rows
+from segmentkit.sources.workspace import checkpoint
 
 RECORD = "record"
 HEADER = "header"
+LINES_PER_FILE = 10**12
 
 
 def _parser(data_type: DataType) -> Rule:
@@ -30,77 +33,33 @@ def _parser(data_type: DataType) -> Rule:
     return parse_decimal
 
 
-class Extract:
-    """The lines of CSV files whose records should follow `layout`."""
+@dataclass(frozen=True)
+class RawRecords:
+    """Sound lines as `line_id`, the key and `fields`, an array with the raw text of `columns`."""
 
-    def __init__(self, lines: DataFrame, layout: StructType):
-        self.layout = layout
-        self.columns = layout.fieldNames()
-        self.key = self.columns[0]
-        self._source = lines
-        self._lines = self._judge(spread(lines))
-
-    def _judge(self, lines: DataFrame) -> DataFrame:
-        """Add each line's `fields`, its key and a `verdict`: record, header or what is wrong."""
-        # Filters can't move below a generator, so each line is split once however it is used.
-        split = lines.selectExpr("*", f"explode_outer(array({csv_fields('line')})) AS fields")
-        keyed = split.withColumn(self.key, F.expr(parse_whole("fields[0]", "bigint")))
-        verdict = (
-            F.when(F.expr("line IS NULL OR trim(line) = ''"), "blank")
-            .when(F.col("fields")[0] == self.key, HEADER)
-            .when(F.size("fields") < len(self.columns), "too_few_fields")
-            .when(F.size("fields") > len(self.columns), "too_many_fields")
-            .when(F.isnull(self.key), "bad_id")
-            .otherwise(RECORD)
-        )
-        return keyed.withColumn("verdict", verdict)
+    rows: DataFrame
+    columns: list[str]
 
     def field(self, column: str) -> str:
-        """SQL over `records()`: the raw text of one column."""
+        """SQL over `rows`: the raw text of one column."""
         return f"fields[{self.columns.index(column)}]"
 
     def fields(self, columns: Sequence[str], rule: Rule | None = None) -> str:
-        """SQL over `records()`: the raw text of several columns as an array, after `rule`."""
+        """SQL over `rows`: the raw text of several columns as an array, after `rule`."""
         return array_sql(map(self.field, columns), rule)
 
-    def line_count(self) -> int:
-        """The number of lines of all kinds."""
-        return self._source.count()
-
-    def records(self) -> DataFrame:
-        """The sound lines as `line_id`, the key and the raw `fields`. Repeats stay."""
-        return self._lines.where(F.col("verdict") == RECORD).select("line_id", self.key, "fields")
-
-    def rejects(self) -> DataFrame:
-        """The lines that are neither records nor headers, each with a reason and its raw text."""
-        return self._lines.where(~F.col("verdict").isin(RECORD, HEADER)).selectExpr(
-            "line_id",
-            "file_name",
-            "verdict AS reason",
-            "if(verdict = 'blank', 0, size(fields)) AS field_count",
-            "line",
-        )
-
-    def typed_records(self) -> DataFrame:
-        """The records with `line_id` and the layout's columns. A field that won't parse is null."""
-        lists, columns = [], {}
-        groups = group_by_type(self.layout, self.columns[1:])
-        for group, (data_type, names) in enumerate(groups.items()):
-            lists.append(f"{self.fields(names, _parser(data_type))} AS list_{group}")
-            for place, name in enumerate(names):
-                columns[name] = f"list_{group}[{place}] AS {quoted(name)}"
-        keys = ["line_id", quoted(self.key)]
-        parsed = self.records().selectExpr(*keys, *lists)
-        return parsed.selectExpr(*keys, *[columns[name] for name in self.columns[1:]])
+    def stored(self, columns: Sequence[str]) -> "RawRecords":
+        """Some of the columns, kept in the shared folder so that later passes don't split lines again."""
+        chosen = F.expr(f"cast({self.fields(columns)} AS array<string>)")
+        return RawRecords(checkpoint(self.rows.withColumn("fields", chosen)), list(columns))
 
-    def inspect(self, columns: Sequence[str] | None = None) -> DataFrame:
+    def inspect(self) -> DataFrame:
         """Infer each column's type from all its values, and count its nulls, flags and extremes.
 
-        The type is the first of empty, integer, double and string that fits every value.
+        The type is the first of empty, integer, double and string that fits every value. Each task
+        shuffles one row per column.
         """
-        names = self.columns if columns is None else list(columns)
-        chosen = "fields" if columns is None else f"cast({self.fields(names)} AS array<string>)"
-        cells = self.records().selectExpr(f"posexplode_outer({chosen}) AS (place, cell)")
+        cells = self.rows.selectExpr("posexplode_outer(fields) AS (place, cell)")
         counts = {
             "record_count": "true",
             "null_count": "cell = ''",
@@ -109,28 +68,20 @@ class Extract:
             "whole_count": is_whole_numeral("cell"),
             "number_count": "number IS NOT NULL",
         }
-        # Equal cells are counted first, so that the patterns run once per value, not per cell.
         totals = (
-            cells.groupBy("place", "cell")
-            .count()
-            .withColumn("number", F.expr(parse_decimal("cell")))
-            .groupBy("place")
+            cells.withColumn("number", F.expr(parse_decimal("cell")))
+            .groupBy((F.col("place") + 1).alias("column_no"))
             .agg(
-                *[F.expr(f"sum(if({test}, count, 0)) AS {name}") for name, test in counts.items()],
+                *[F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()],
                 F.min("number").alias("least"),
                 F.max("number").alias("greatest"),
             )
         )
-        listed = local_table(
-            cells.sparkSession,
-            "place int, column_name string, column_no int",
-            range(len(names)),
-            names,
-            [self.columns.index(name) + 1 for name in names],
-        )
+        numbered = enumerate(self.columns, start=1)
+        listed = local_rows(cells.sparkSession, "column_no int, column_name string", numbered)
         all_numbers = "number_count + null_count = record_count"
         return (
-            listed.join(F.broadcast(totals), "place", "left")
+            listed.join(F.broadcast(totals), "column_no", "left")
             .fillna(0, list(counts))
             .selectExpr(
                 "column_name",
@@ -149,21 +100,128 @@ class Extract:
         )
 
 
+class Extract:
+    """The lines of CSV files, whose records are read into `layout`.
+
+    With `headers`, each line has a `header_no` that says by which of them its fields are named, and a
+    column that its header lacks is empty. Without, all lines follow `layout`.
+    """
+
+    def __init__(self, lines: DataFrame, layout: StructType, headers: Sequence[Sequence[str]] = ()):
+        self.layout = layout
+        self.columns = layout.fieldNames()
+        self.key = self.columns[0]
+        self._source = lines
+        self._lines = self._judge(self._split(spread(lines), headers))
+        sound = self._lines.where(F.col("verdict") == RECORD)
+        self.records = RawRecords(sound.select("line_id", self.key, "fields"), self.columns)
+
+    def _split(self, lines: DataFrame, headers: Sequence[Sequence[str]]) -> DataFrame:
+        """Add `fields` in the order of the layout, the line's `field_count`, and the `width` it should have."""
+        # Filters can't move below a generator, so each line is split once however it is used.
+        split = lines.selectExpr("*", f"explode_outer(array({csv_fields('line')})) AS written")
+        split = split.withColumn("field_count", F.size("written"))
+        if not headers:
+            return split.selectExpr("*", "written AS fields", f"{len(self.columns)} AS width")
+        places = array_sql(
+            array_sql(str(names.index(name) if name in names else -1) for name in self.columns)
+            for names in headers
+        )
+        by_name = f"transform({places}[header_no], place -> nvl(get(written, place), ''))"
+        widths = array_sql(str(len(names)) for names in headers)
+        return split.selectExpr("*", f"{widths}[header_no] AS width", f"explode(array({by_name})) AS fields")
+
+    def _judge(self, split: DataFrame) -> DataFrame:
+        """Add each line's key and a `verdict`: record, header or what is wrong."""
+        keyed = split.withColumn(self.key, F.expr(parse_whole("fields[0]", "bigint")))
+        verdict = (
+            F.when(F.expr("line IS NULL OR trim(line) = ''"), "blank")
+            .when(F.col("fields")[0] == self.key, HEADER)
+            .when(F.expr("field_count < width"), "too_few_fields")
+            .when(F.expr("field_count > width"), "too_many_fields")
+            .when(F.isnull(self.key), "bad_id")
+            .otherwise(RECORD)
+        )
+        return keyed.withColumn("verdict", verdict)
+
+    def line_count(self) -> int:
+        """The number of lines of all kinds."""
+        return self._source.count()
+
+    def rejects(self) -> DataFrame:
+        """The lines that are neither records nor headers, each with a reason and its raw text."""
+        return self._lines.where(~F.col("verdict").isin(RECORD, HEADER)).selectExpr(
+            "line_id",
+            "file_name",
+            "verdict AS reason",
+            "if(verdict = 'blank', 0, field_count) AS field_count",
+            "line",
+        )
+
+    def typed_records(self) -> DataFrame:
+        """The records with `line_id` and the layout's columns. A field that won't parse is null."""
+        lists, columns = [], {}
+        groups = group_by_type(self.layout, self.columns[1:])
+        for group, (data_type, names) in enumerate(groups.items()):
+            lists.append(f"{self.records.fields(names, _parser(data_type))} AS list_{group}")
+            for place, name in enumerate(names):
+                columns[name] = f"list_{group}[{place}] AS {quoted(name)}"
+        keys = ["line_id", quoted(self.key)]
+        parsed = self.records.rows.selectExpr(*keys, *lists)
+        return parsed.selectExpr(*keys, *[columns[name] for name in self.columns[1:]])
+
+
+def _number_lines(spark: SparkSession, path: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """The stored lines of text files by block, and per block the `shift` from a line's serial to its id.
+
+    Blocks also get their file's `header`: the fields of its first line if they name the key, else none.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start AS block",
+        "_metadata.file_name",
+        "monotonically_increasing_id() AS serial",
+        "value AS line",
+    )
+    lines = checkpoint(lines)
+    blocks = lines.groupBy("file_path", "block").agg(
+        F.count("*").alias("lines"), F.min("serial").alias("first"), F.min_by("line", "serial").alias("line")
+    )
+    in_file = Window.partitionBy("file_path").orderBy("block")
+    file_no = F.dense_rank().over(Window.orderBy("file_path")).cast("bigint") - 1
+    lines_before = F.sum("lines").over(in_file) - F.col("lines")
+    opening = F.first(F.expr(csv_fields("line"))).over(in_file)
+    return lines, checkpoint(
+        blocks.select(
+            "file_path",
+            "block",
+            (file_no * LINES_PER_FILE + lines_before + 1 - F.col("first")).alias("shift"),
+            F.when(F.array_contains(opening, key), opening).otherwise(F.array()).alias("header"),
+        )
+    )
+
+
 def scan_extract(spark: SparkSession, path: str, layout: StructType) -> Extract:
     """Open an extract: CSV files, or a `.parquet` table of their lines that follows `layout`.
 
-    CSV files take their columns from the first file's header, so they may be fewer or in another
-    order; a name that `layout` lacks is text. Without a header, `layout` applies as it stands.
+    Each CSV file is read by its own header, so columns may be fewer or in any order; a name that
+    `layout` lacks is text. A file without a header follows `layout`. A `line_id` is the file's place
+    among the paths times `LINES_PER_FILE`, plus the line's number, however the files are split.
     """
     if is_parquet(path):
         return Extract(spark.read.parquet(path), layout)
-    lines = spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line"),
+    lines, blocks = _number_lines(spark, path, layout.names[0])
+    found = sorted(collect_side_table(blocks.select("header").distinct(), "headers")["header"].to_pylist())
+    numbers = local_rows(spark, "header_no int, header array<string>", enumerate(found))
+    placed = blocks.join(F.broadcast(numbers), "header").drop("header")
+    lines = look_up(lines, placed, ["file_path", "block"], blocks.count())
+
+    headers = [names or layout.names for names in found] or [layout.names]
+    types = {field.name: field.dataType for field in layout}
+    named = dict.fromkeys(name for names in headers for name in names)
+    columns = [*(name for name in types if name in named), *(name for name in named if name not in types)]
+    return Extract(
+        lines.selectExpr("serial + shift AS line_id", "file_name", "line", "header_no"),
+        StructType([StructField(name, types.get(name, StringType())) for name in columns]),
+        headers,
     )
-    first = lines.selectExpr(f"{csv_fields('line')} AS names").first()
-    if first and first.names[0] == layout.names[0]:
-        types = {field.name: field.dataType for field in layout}
-        layout = StructType([StructField(name, types.get(name, StringType())) for name in first.names])
-    return Extract(lines, layout)

@@ -1,14 +1,17 @@
 """A table as a folder of numbered gzip Parquet files, of which a few make a cheap sample."""
 
 import posixpath
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmentkit.sources.filesystem import FileSystem
 
 # Hadoop's gzip codec allocates a buffer of this size for every page, and wide files have many pages.
 _GZIP_OPTIONS = {"compression": "gzip", "io.file.buffer.size": "4096"}
+_PART_NAME = r"(?s)^part-(-?[0-9]+)-.*\.parquet$"
 
 
 def write_numbered_files(table: DataFrame, folder: str, number_column: str) -> None:
@@ -47,3 +50,24 @@ def read_numbered_files(
     if not present:
         return scan_numbered_files(spark, folder).limit(0), absent
     return spark.read.options(**_GZIP_OPTIONS, basePath=folder).parquet(*present), absent
+
+
+def read_part_files(
+    spark: SparkSession, folder: str, number_column: str, numbers: Iterable[int] = ()
+) -> tuple[DataFrame, dict[int, bool]]:
+    """Read the chosen `part-NNNNN-*.parquet` files of a folder, or else all, without opening others.
+
+    The number is added as the last column. Also returns, for each number, whether it has a file.
+    """
+    named = filter(None, (re.match(_PART_NAME, name) for name in FileSystem(spark, folder).names_in(folder)))
+    spellings = sorted({match[1] for match in named})
+    if not spellings:
+        raise FileNotFoundError(f"No part-NNNNN-*.parquet files in {folder}")
+    present = set(map(int, spellings))
+    found = {number: number in present for number in sorted(set(numbers) or present)}
+    chosen = [digits for digits in spellings if int(digits) in found]
+    # With no chosen file, the footer of another one gives the columns.
+    patterns = [posixpath.join(folder, f"part-{digits}-*.parquet") for digits in chosen or spellings[:1]]
+    number = F.regexp_extract("_metadata.file_name", _PART_NAME, 1).cast("int")
+    table = spark.read.options(**_GZIP_OPTIONS).parquet(*patterns).withColumn(number_column, number)
+    return (table if chosen else table.limit(0)), found

@@ -90,8 +90,14 @@ def principal_components(values: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return spreads[:rank] ** 2 / (len(values) - 1), loadings * signs
 
 
-def whitened(households: pd.DataFrame) -> np.ndarray:
-    values = features(households)
+def standardised(values: pd.DataFrame) -> pd.DataFrame:
+    varying = values.loc[:, values.nunique() > 1]
+    filled = varying.fillna(varying.mean())
+    return filled / filled.std()
+
+
+def whitened(households: pd.DataFrame, scale_first: bool = False) -> np.ndarray:
+    values = standardised(features(households)) if scale_first else features(households)
     variances, loadings = principal_components(values)
     return (values.to_numpy() @ loadings / np.sqrt(variances))[:, :200]
 

@@ -6,9 +6,12 @@ import pytest
 
 from segmentkit import layout
 from segmentkit.operators import profiling, sizing
-from segmentkit.operators.merging import upsert
-from segmentkit.plans import components, extracts, preparation, reports, stored_segments, updates
-from segmentkit.sources.tables import read_table
+from segmentkit.operators.merging import latest_rows
+from segmentkit.plans import components, extracts, preparation, reports, stored_segments, studies, updates
+from segmentkit.sources.current_records import CurrentRecords
+from segmentkit.sources.extract import Extract
+from segmentkit.sources.store import Store
+from segmentkit.sources.tables import read_table, table_path
 
 
 def plan_of(df) -> str:
@@ -39,14 +42,55 @@ def test_profiling_more_columns_takes_no_more_jobs(households, count_jobs):
     assert count_jobs(profiling.null_counts(households, layout.LIFESTYLE_FLAGS).collect) == few
 
 
-def test_an_upsert_thins_hot_keys_early_and_leaves_stored_rows_unshuffled(spark, awkward_dir, households):
-    delivered = read_table(spark, awkward_dir, "household_updates")
-    plan = plan_of(upsert(updates.with_recency(households), delivered, layout.KEY, layout.RECENCY))
-    assert re.search("WindowGroupLimit.*Partial", plan)
-    assert re.search("BroadcastHashJoin.*LeftAnti", plan)
+def test_an_upsert_thins_hot_keys_early_and_leaves_stored_rows_unshuffled(
+    spark, awkward_dir, households, output, with_setting
+):
+    with_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with_setting("spark.sql.shuffle.partitions", "50")
+    newest = latest_rows(read_table(spark, awkward_dir, "household_updates"), layout.KEY, layout.RECENCY)
+    start = updates.with_recency(households)
+    table = CurrentRecords(Store(spark, output), "households", start, layout.KEY, layout.RECENCY)
+    table.merge(newest)
+
+    plan = plan_of(table.merged_with(newest))
+    stored_side, update_side = plan.split("Bucketed: true")
+    assert "Exchange" not in stored_side and plan.count("FileScan") == 2
+    assert re.search("WindowGroupLimit.*Partial", update_side)
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+@pytest.fixture
+def count_reads(spark):
+    """Wraps a table so that an accumulator counts every row that is read from it."""
+
+    def counted(table):
+        rows = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                rows.add(batch.num_rows)
+                yield batch
+
+        return table.repartition(spark.sparkContext.defaultParallelism).mapInArrow(count, table.schema), rows
+
+    return counted
+
+
+def test_all_nine_reports_come_from_one_scan(spark, households, output, monkeypatch, count_reads):
+    table, rows = count_reads(households.select(layout.DENSITY, layout.AGE, *layout.MONEY_MEASURES))
+    monkeypatch.setattr(reports, "scan_parquet", lambda *_: table)
+    reports.write_reports(spark, "households", output).collect()
+    assert rows.value == households.count()
+
+
+def test_a_study_reads_each_line_once(spark, awkward_dir, output, monkeypatch, count_reads):
+    lines = read_table(spark, awkward_dir, "extract_lines")
+    table, rows = count_reads(lines)
+    monkeypatch.setattr(studies, "read_extract", lambda *_: Extract(table, layout.EXTRACT_SCHEMA))
+    studies.study_media_scores(spark, "extract", table_path(awkward_dir, "verticals"), output).collect()
+    assert rows.value == lines.count()
+
+
 @pytest.mark.parametrize(
     "query",
     [

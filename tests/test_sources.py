@@ -5,13 +5,15 @@ import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from segmentkit import layout
 from segmentkit.functions.csv_fields import csv_fields
-from segmentkit.plans import extracts, files, studies
+from segmentkit.plans import extracts, files, inputs, studies
 from segmentkit.sources.catalogue import scan_catalogue, write_catalogue
+from segmentkit.sources.extract import LINES_PER_FILE
 from segmentkit.sources.numbered_files import read_numbered_files, write_numbered_files
 from segmentkit.sources.store import Store
 from segmentkit.sources.tables import local_rows, local_table, read_table, scan_csv, table_path
@@ -73,6 +75,57 @@ def test_csv_files_are_read_by_their_header(spark, tmp_path, output):
     assert rows_of(quarantine.select("reason", "line")) == [("too_few_fields", "2,50")]
 
 
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("hh_id,f3753,f14592\n1,40,50000\n")
+    (tmp_path / "b.csv").write_text("hh_id,f14592,f3753\n2,70000,30\n")
+    (tmp_path / "c.csv").write_text("f3753,hh_id\n20,3\nf3753,hh_id\n22,4,0\n5,?\n")
+    extract = extracts.read_extract(spark, str(tmp_path))
+    records = extract.typed_records().drop("line_id")
+    assert records.columns == ["hh_id", "f3753", "f14592"]
+    assert sorted(rows_of(records)) == [(1, 40, 50000), (2, 30, 70000), (3, 20, None)]
+    assert sorted(rows_of(extract.rejects().drop("line_id"))) == [
+        ("c.csv", "bad_id", 2, "5,?"),
+        ("c.csv", "too_many_fields", 3, "22,4,0"),
+    ]
+
+
+@pytest.mark.parametrize("split_size", ["128m", "300"])
+def test_line_ids_come_from_the_file_and_the_line_alone(spark, tmp_path, with_setting, split_size):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("hh_id,f3753\n" + "".join(f"{line},40\n" for line in range(2, 200)))
+    with_setting("spark.sql.files.maxPartitionBytes", split_size)
+    records = extracts.read_extract(spark, str(tmp_path)).typed_records().select("line_id", "hh_id")
+    expected = [(file * LINES_PER_FILE + line, line) for file in range(2) for line in range(2, 200)]
+    assert sorted(rows_of(records)) == expected
+
+
+def test_centres_may_come_as_csv(spark, awkward_dir, tmp_path):
+    load(awkward_dir, "start_centres").astype("Int64").to_csv(tmp_path / "centres.csv")
+    from_csv = inputs.read_centres(spark, str(tmp_path / "centres.csv"))
+    stored = inputs.read_centres(spark, table_path(awkward_dir, "start_centres"))
+    assert (from_csv.ids == stored.ids).all() and (from_csv.values == stored.values).all()
+
+
+def test_an_existing_part_folder_is_read_where_it_lies(spark, tmp_path, output):
+    folder, store = tmp_path / "parts", Store(spark, output)
+    folder.mkdir()
+    for name, keys in {"00010-a": [5, 2], "00010-b 1": [9], "00110-00010": [7], "00003-x": [1]}.items():
+        part = pa.table({"hh_id": keys, "note": pa.array(["", None][: len(keys)], pa.string())})
+        pq.write_table(part, folder / f"part-{name}.gz.parquet", compression="gzip")
+
+    sample = files.take_in_parts(spark, str(folder), output, [10, 3, 4, 10])
+    assert sorted(rows_of(sample)) == [(1, "", 3), (2, None, 10), (5, "", 10), (9, "", 10)]
+    assert len(sample.inputFiles()) == 3 and len(list(folder.iterdir())) == 4
+    assert sorted(rows_of(store.read("parts"))) == [
+        (3, True, 1, 2, 1, 1, 1),
+        (4, False, 0, 0, None, None, 1),
+        (10, True, 3, 5, 2, 9, 4),
+    ]
+    assert rows_of(store.read("absent_files")) == [(4,)]
+    assert files.take_in_parts(spark, str(folder), output).count() == 5
+    assert files.take_in_parts(spark, str(folder), output, [999]).collect() == []
+
+
 def test_loading_twice_leaves_one_table_and_a_quarantine(spark, awkward_dir, output):
     first = extracts.load_extract(spark, table_path(awkward_dir, "extract_lines"), output)
     extracts.load_extract(spark, table_path(awkward_dir, "extract_lines"), output)
