@@ -24,7 +24,7 @@ from segmentkit.sources.workspace import checkpoint
 UNKNOWN = "unknown"
 MAX_EXAMPLES = 20_000
 BACKGROUND_PARAGRAPHS = 2_000
-MAX_FEATURES = 20_000
+MAX_FEATURES = 4_000
 MIN_SIMILARITY = 0.8
 
 _PARAGRAPH_BREAK = r"(?<![\p{L},]\r?)\n"
