@@ -52,20 +52,21 @@ def _endings(words: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The common words by falling count, and per symbol the add-one counts of the words that share it."""
+    """What a task needs to turn words into symbols."""
 
-    words: pa.Array
-    counts: np.ndarray
+    common: Broadcast
+    """The common words by falling count, and those counts."""
     masses: np.ndarray
+    """Per symbol, the add-one counts of the words that share it."""
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each word's symbol, and its count if it is a common word and otherwise 0."""
-        encoded = words.values.dictionary_encode()
-        ranks = pc.index_in(encoded.dictionary, self.words).fill_null(-1).to_numpy() + 1
+        (common, counts), encoded = self.common.value, words.values.dictionary_encode()
+        ranks = pc.index_in(encoded.dictionary, common).fill_null(-1).to_numpy() + 1
         own = (ranks > 0) & (ranks < _FIRST_ENDING)
         symbols = np.where(own, ranks, _FIRST_ENDING + _endings(encoded.dictionary)).astype(np.int16)
         spelled = encoded.indices.to_numpy()
-        return symbols[spelled], np.pad(self.counts, (1, 0))[ranks][spelled]
+        return symbols[spelled], np.pad(counts, (1, 0))[ranks][spelled]
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ class LanguageModel:
     """The network, the (`word`, `count`) of the whole `vocabulary`, and the totals of the training texts."""
 
     weights: Weights
-    lexicon: Broadcast
+    lexicon: Lexicon
     vocabulary: DataFrame
     n_texts: int
     n_tokens: int
@@ -100,12 +101,12 @@ def _common_words(vocabulary: DataFrame, most: int) -> pa.Table:
     return common.sort_by([("count", "descending"), ("word", "ascending")])
 
 
-def _train_phase(texts: DataFrame, lexicon: Broadcast, start: Weights, rate: float) -> Weights:
+def _train_phase(texts: DataFrame, lexicon: Lexicon, start: Weights, rate: float) -> Weights:
     """The average of the weights that the batches reach, by their numbers of tokens."""
 
     def train_copy(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         chunks = map(_tokenise, text_chunks([batch]))
-        symbols = np.concatenate([np.insert(lexicon.value.look_up(w)[0], w.bounds[1:], END) for w in chunks])
+        symbols = np.concatenate([np.insert(lexicon.look_up(w)[0], w.bounds[1:], END) for w in chunks])
         tokens = np.float64(len(symbols))
         return tokens, *(part * tokens for part in train(start, symbols, rate))
 
@@ -139,13 +140,12 @@ def fit_language_model(
         tokens[[symbol, _FIRST_ENDING + word["ending"]]] += word["count"], -word["count"]
         distinct[[symbol, _FIRST_ENDING + word["ending"]]] += 1, -1
 
-    words = common["word"].combine_chunks().cast(pa.string())
-    lexicon = Lexicon(words, common["count"].to_numpy(), tokens + distinct + 1)
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    columns = common["word"].combine_chunks().cast(pa.string()), common["count"].to_numpy()
+    lexicon = Lexicon(docs.sparkSession.sparkContext.broadcast(columns), tokens + distinct + 1)
     weights = initial_weights(tokens, units, seed)
     for number in range(phases):
         rate = LEARNING_RATE * (1 - number / phases)
-        weights = _train_phase(texts.where(F.col("phase") == number).select("text"), shared, weights, rate)
+        weights = _train_phase(texts.where(F.col("phase") == number).select("text"), lexicon, weights, rate)
     return LanguageModel(weights, shared, vocabulary, int(tokens[END]), int(tokens.sum()), int(distinct.sum()))
 
 
@@ -184,7 +184,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield from _score_batch(batch, weights, lexicon.value).to_batches()
+            yield from _score_batch(batch, weights, lexicon).to_batches()
 
     texts = docs.select(F.col("doc_id").cast("long"), document_text().alias("text"))
     schema = "doc_id long, n_words long, log_counts double, log_shares double, rare array<string>, network double"

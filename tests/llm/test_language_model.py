@@ -61,7 +61,7 @@ def test_counts_are_exact_for_common_and_rare_words(spark):
     def in_order(results):
         return np.array(sorted((-1 if doc_id is None else doc_id, *rest) for doc_id, *rest in results))
 
-    assert 0 < len(model.lexicon.value.words) <= 200
+    assert 0 < len(model.lexicon.common.value[0]) <= 200
     assert in_order(row[:4] for row in found) == pytest.approx(in_order((r[0], *e) for r, e in zip(rows, expected)))
     assert all(math.isfinite(row.score) and row.score < 0 for row in found)
 

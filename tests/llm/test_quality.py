@@ -87,7 +87,8 @@ def test_ablations_equal_applying_each_policy_without_each_rule(ledger):
 
 
 def test_filtering_keeps_columns_named_like_measurements(spark):
-    docs = table(spark, [(0, CLEAN, "mine", "too"), (1, None, "x", "y")], "doc_id long, text string, n_words string, kept string")
+    schema = "doc_id long, text string, n_words string, kept string"
+    docs = table(spark, [(0, CLEAN, "mine", "too"), (1, None, "x", "y")], schema)
     assert keep_good_documents(docs).collect() == docs.where("doc_id = 0").collect()
 
 
