@@ -21,6 +21,9 @@ from segmentkit.llm.text import document_text
 MAX_SPELLINGS = 16
 """A part of a pattern that matches more strings than this is taken to match anything."""
 
+PAGE_CHARACTERS = 16_384
+_PAGE = rf"(?s)(?=(.{{3,{PAGE_CHARACTERS + 2}}}+)).{{1,{PAGE_CHARACTERS}}}+"
+
 
 @dataclass(frozen=True)
 class Query:
@@ -124,18 +127,20 @@ def trigram_query(pattern: str) -> Query:
 
 
 def trigram_postings(docs: DataFrame) -> DataFrame:
-    """The index: a (`trigram`, `key`) row for each distinct trigram of each document.
+    """The index: a (`trigram`, `key`) row for each distinct trigram of each page of a document.
 
-    Used as it is, only the postings that a search asks for ever leave a task.
+    Pages overlap by two characters, and bound the memory that a long text takes. Used as it is, only the
+    postings that a search asks for ever leave a task.
     """
-    trigrams = F.regexp_extract_all(F.lower(document_text()), F.lit("(?s)(?=(...))."), 1)
-    keyed = docs.select(document_key().alias("key"), "text")
-    return keyed.select(F.explode(F.array_distinct(trigrams)).alias("trigram"), "key")
+    pages = F.regexp_extract_all(F.lower(document_text()), F.lit(_PAGE), 1)
+    trigrams = F.regexp_extract_all("page", F.lit("(?s)(?=(...))."), 1)
+    paged = docs.select(document_key().alias("key"), "text").select("key", F.explode(pages).alias("page"))
+    return paged.select(F.explode(F.array_distinct(trigrams)).alias("trigram"), "key")
 
 
 def write_trigram_index(docs: DataFrame, path: str) -> None:
     """Store all postings in trigram order, so that later searches skip all but a few row groups."""
-    trigram_postings(docs).orderBy("trigram", "key").write.parquet(path)
+    trigram_postings(docs).distinct().orderBy("trigram", "key").write.parquet(path)
 
 
 def search(postings: DataFrame, queries: Mapping[str, Query]) -> DataFrame:

@@ -5,7 +5,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from segmentkit.llm.secret_scan import DEFAULT_RULES, SecretRule, scan_secrets
-from segmentkit.llm.trigram_index import ANY_TEXT, search, trigram_postings, trigram_query, write_trigram_index
+from segmentkit.llm.trigram_index import (
+    ANY_TEXT,
+    PAGE_CHARACTERS,
+    search,
+    trigram_postings,
+    trigram_query,
+    write_trigram_index,
+)
 from tests.llm import brute_force
 from tests.llm.corpora import bag, keeps_extra_columns, odd_rows, prose, table
 
@@ -22,6 +29,7 @@ PLANTED = [
 ]
 ROWS = [*enumerate(PLANTED), (20, prose(1, 50)), (21, " ".join(PLANTED * 2000)), (None, PLANTED[0])]
 ROWS += [(2, PLANTED[2]), (2, "no secret here"), *odd_rows()]
+ROWS += [(30 + shift, "😀x" * (PAGE_CHARACTERS // 2 - 3) + " " * shift + PLANTED[2][:16]) for shift in range(8)]
 
 
 def satisfies(text, query):
