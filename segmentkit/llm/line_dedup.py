@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentkit.llm.arrays import covered_length, merge_spans, no_spans, outside_spans, span
-from segmentkit.llm.rows import attach, document_key, with_evaluated
+from segmentkit.llm.rows import attach, document_key, repeated_by, with_evaluated
 from segmentkit.llm.suffix_array import build_suffix_array
 from segmentkit.llm.text import WORD, digest, document_text
 from segmentkit.sources.workspace import checkpoint
@@ -32,8 +32,7 @@ def _repeated_line_ids(docs: DataFrame, long_line: int) -> DataFrame:
     lines = keyed.select("key", "doc_id", F.posexplode(_lines()).alias("at", "line")).where(line.rlike(WORD))
     counts_alone = (F.length(line) >= long_line).alias("counts_alone")
     ids = checkpoint(lines.select("key", "doc_id", "at", digest(line).alias("symbol"), counts_alone))
-    repeated = ids.groupBy("symbol").count().where("count > 1")
-    return checkpoint(ids.join(repeated, "symbol", "left_semi").distinct())
+    return checkpoint(repeated_by(ids, "symbol").drop("count").distinct())
 
 
 def find_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, long_line: int = LONG_LINE) -> DataFrame:

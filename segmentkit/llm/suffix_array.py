@@ -118,7 +118,7 @@ class SuffixArray:
             F.min("first").alias("source"),
         )
         return (
-            self.suffixes.join(members.select("path", "interval").join(intervals, "interval"), "path")
+            self.suffixes.join(members.select("path", "interval").join(checkpoint(intervals), "interval"), "path")
             .where(document_order("at") != F.col("source"))
             .select("key", "doc_id", "at", "run", "source")
         )
