@@ -146,7 +146,7 @@ def fit_language_model(
     for number in range(phases):
         rate = LEARNING_RATE * (1 - number / phases)
         weights = _train_phase(texts.where(F.col("phase") == number).select("text"), lexicon, weights, rate)
-    return LanguageModel(weights, shared, vocabulary, int(tokens[END]), int(tokens.sum()), int(distinct.sum()))
+    return LanguageModel(weights, lexicon, vocabulary, int(tokens[END]), int(tokens.sum()), int(distinct.sum()))
 
 
 def _score_batch(batch: pa.RecordBatch, weights: Weights, lexicon: Lexicon) -> pa.Table:
