@@ -7,11 +7,12 @@ are only ever aggregated to their minimum, never gathered, so a node may have an
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentkit.llm.rows import join_side
 from segmentkit.sources.workspace import checkpoint
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    return join_side(edges.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

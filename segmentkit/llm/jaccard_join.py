@@ -30,7 +30,7 @@ from segmentkit.functions.sql import quoted
 from segmentkit.llm.arrays import places
 from segmentkit.llm.components import connected_components
 from segmentkit.llm.prefix_tree import SetJoin
-from segmentkit.llm.rows import distinct_texts, document_key, document_order, join_side
+from segmentkit.llm.rows import distinct_texts, document_key, document_order, join_side, repeated_by
 from segmentkit.llm.text import document_text
 from segmentkit.llm.word_arrays import Words, as_lists, bounds_of, gram_hashes, text_chunks
 from segmentkit.sources.workspace import checkpoint
@@ -111,7 +111,7 @@ def _shared_prefixes(sketches: DataFrame, similarity: _Similarity) -> DataFrame:
     A prefix is a set's leading n-grams without the `spare` commonest ones of their last band.
     """
     postings = sketches.select("node", F.explode("leading").alias("gram"))
-    shared = postings.join(postings.groupBy("gram").count().where("count > 1"), "gram")
+    shared = repeated_by(postings, "gram")
     limits = sketches.select(
         "node",
         (F.size("leading") - F.col("prefix")).alias("spare"),
@@ -127,11 +127,11 @@ def _shared_prefixes(sketches: DataFrame, similarity: _Similarity) -> DataFrame:
 def _trees_of_sets(prefixes: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
     """The sets that may have a partner, each with its `trees` and their numbers of blocks."""
     names = prefixes.groupBy("gram").agg(F.min("node").alias("tree"), F.count("*").alias("members"))
-    memberships = prefixes.join(names.where("members > 1"), "gram").select("node", "tree").distinct()
+    memberships = prefixes.join(join_side(names.where("members > 1")), "gram").select("node", "tree").distinct()
     members = checkpoint(memberships.join(sets.select("node", "first.key", "copies", "n_shingles"), "node"))
     weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_SET_WEIGHT)))
     blocks = F.least(F.ceil(weight / block_shingles), F.count("*")).cast("int")
-    sized = members.join(members.groupBy("tree").agg(blocks.alias("blocks")), "tree")
+    sized = members.join(join_side(members.groupBy("tree").agg(blocks.alias("blocks"))), "tree")
     trees = F.collect_list(F.struct("tree", "blocks"))
     return checkpoint(sized.groupBy("node", "key", "copies").agg(trees.alias("trees")))
 
@@ -208,7 +208,7 @@ def _group_documents(docs: DataFrame, shingle_words: int, threshold: float, bloc
         .join(joined.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .selectExpr("digest", "first", "nvl(root, node) AS root", "copies - 1 + nvl(links, 0) AS n_links")
     )
-    grouped = linked.join(linked.groupBy("root").agg(F.min("first").alias("head")), "root")
+    grouped = linked.join(checkpoint(linked.groupBy("root").agg(F.min("first").alias("head"))), "root")
     return sketches.drop("leading").join(grouped, "digest", "left").selectExpr(
         "key",
         "doc_id",
