@@ -41,6 +41,18 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
 
 
+def stored_table(df: DataFrame, purpose: str) -> DataFrame:
+    """`checkpoint` as a Parquet table, for the state of a loop that joins it with itself.
+
+    A checkpoint keeps its plan's size estimate. Every such join squares that, until planning is slower
+    than any work. A table's estimate is the size of its files.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, purpose)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, for a result that several actions read."""
     enable_checkpoints(df.sparkSession)
