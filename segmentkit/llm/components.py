@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentkit.llm.rows import join_side
-from segmentkit.sources.workspace import checkpoint
+from segmentkit.sources.workspace import stored_table
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """From two columns of linked nodes, each `node` but the least of its component, with that `root`."""
     one, other = edges.columns
     oriented = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    stars = checkpoint(oriented.where("node != root").distinct())
+    stars = stored_table(oriented.where("node != root").distinct(), "links")
     while not _only_stars(stars):
-        stars = checkpoint(_small_star(_large_star(stars)).distinct())
+        stars = stored_table(_small_star(_large_star(stars)).distinct(), "links")
     return stars

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from segmentkit.llm.arrays import common_prefix_length
 from segmentkit.llm.rows import document_order
-from segmentkit.sources.workspace import checkpoint
+from segmentkit.sources.workspace import checkpoint, stored_table
 
 _SUFFIX = ("key", "doc_id", "at", "end", "counts_alone")
 _PAST_THE_END = -1
@@ -39,7 +39,7 @@ def _rank(suffixes: DataFrame, prefix: list[str], depth: int) -> DataFrame:
         F.concat("path", F.array("number")).alias("path"),
         (F.col("path").isNotNull() & F.col("may_split")).alias("open"),
     )
-    return checkpoint(ranked)
+    return stored_table(ranked, "suffix-ranks")
 
 
 def _settle(symbols: DataFrame) -> DataFrame:

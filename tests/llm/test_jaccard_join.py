@@ -60,6 +60,11 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     assert found == dict.fromkeys(range(1, 24), 0) | dict.fromkeys(range(101, 200), 100)
 
 
+def test_a_long_chain_is_one_component(spark):
+    roots = connected_components(spark.range(5000).selectExpr("id", "id + 1 AS next"))
+    assert [tuple(row) for row in roots.groupBy("root").count().collect()] == [(0, 5000)]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose("group", 200)
     rows = [(7, text), (5, edited(text, 0, 1)), (5, edited(text, 0, 1)), (None, text), *odd_rows()]

@@ -53,6 +53,11 @@ def test_texts_equal_brute_force(spark, min_lines):
     assert keeps_extra_columns(rows)
 
 
+def test_a_very_long_repeat_takes_few_passes(spark):
+    row = dedup_lines(table(spark, [(1, "\n".join([BANNER] * 70_000))])).first()
+    assert (row.text, row.n_removed_lines) == (BANNER, 69_999)
+
+
 def test_runs_are_reported_whole_with_their_source(spark):
     docs = table(spark, [(2, "x\na\nb\nc\ny\na"), (1, "a\nb\nc\nz")])
     runs = find_repeated_runs(docs).select("doc_id", "start", "end", "source_doc_id", "source_start")
