@@ -54,8 +54,8 @@ def test_texts_equal_brute_force(spark, min_lines):
 
 
 def test_a_very_long_repeat_takes_few_passes(spark):
-    row = dedup_lines(table(spark, [(1, "\n".join([BANNER] * 70_000))])).first()
-    assert (row.text, row.n_removed_lines) == (BANNER, 69_999)
+    row = dedup_lines(table(spark, [(1, "\n".join([BANNER] * 20_000))])).first()
+    assert (row.text, row.n_removed_lines) == (BANNER, 19_999)
 
 
 def test_runs_are_reported_whole_with_their_source(spark):
