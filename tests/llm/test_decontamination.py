@@ -1,6 +1,7 @@
 import pytest
 
 from segmentkit.llm.decontamination import drop_contaminated, mark_contamination
+from segmentkit.operators import sizing
 from tests.llm import brute_force
 from tests.llm.corpora import bag, keeps_extra_columns, odd_rows, prose, table
 
@@ -57,6 +58,15 @@ def test_hits_merge_into_spans_and_only_their_rows_are_dropped(spark):
     assert bag(row.text for row in kept) == bag(["clean", None]) and keeps_extra_columns(kept)
 
 
+def test_sides_too_large_to_broadcast_give_the_same_result(spark, monkeypatch, with_setting):
+    monkeypatch.setattr(sizing, "BROADCAST_ROWS", 1)
+    with_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = table(spark, [(1, QUESTION), (1, QUESTION), (2, None)])
+    marked = mark_contamination(docs, table(spark, BENCHMARK[:1], ITEMS))
+    assert bag((row.doc_id, row.n_hit) for row in marked.collect()) == bag([(1, 30), (1, 30), (2, 0)])
+    assert "Broadcast" not in marked._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables(spark):
     assert mark_contamination(table(spark, []), table(spark, BENCHMARK[:1], ITEMS)).collect() == []
     row = mark_contamination(table(spark, [(1, QUESTION)]), table(spark, [], ITEMS)).first()
