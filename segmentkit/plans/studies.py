@@ -27,7 +27,7 @@ from segmentkit.plans.lifestyle_clusters import CLUSTER_COUNT, ELBOW_KS
 from segmentkit.sources.catalogue import read_catalogue
 from segmentkit.sources.extract import Extract, RawRecords
 from segmentkit.sources.store import Store
-from segmentkit.sources.tables import local_rows, local_table, name_table, table_path
+from segmentkit.sources.tables import local_rows, name_table, table_path
 from segmentkit.sources.workspace import checkpoint, new_folder
 
 SHOWN_FLAG_COMPONENTS = 20
@@ -112,10 +112,10 @@ def study_lifestyle_scores(spark: SparkSession, extract: str, catalogue: str, ou
     pcs = score_columns("placed", LIFESTYLE_COMPONENTS)
     labelled = records.select("line_id", KEY, placed, centres.cluster_no(vector))
     tables["records"] = labelled.selectExpr("line_id", KEY, *pcs, "cluster_no")
-    middles = local_table(
-        spark, "cluster_no int, vector array<double>", centres.ids, centres.values.tolist()
+    middles = enumerate(components.place(centres.values, LIFESTYLE_COMPONENTS))
+    tables["centres"] = local_rows(spark, "cluster_no int, placed array<double>", middles).selectExpr(
+        "cluster_no", *pcs
     )
-    tables["centres"] = middles.coalesce(1).select("cluster_no", placed).selectExpr("cluster_no", *pcs)
     return Store(spark, output).write_all(tables)["records"]
 
 
