@@ -67,8 +67,12 @@ def join_side(table: DataFrame) -> DataFrame:
 
 
 def repeated_by(rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose value of `column` another row has too, with the `count` of such rows."""
-    return rows.join(join_side(rows.groupBy(column).count().where("count > 1")), column)
+    """The rows whose value of `column` another row has too, with the `count` of such rows.
+
+    The counts grow with the corpus, so they are joined by a shuffle at every size. Storing them first
+    lets adaptive execution split the rows of a frequent value.
+    """
+    return rows.join(checkpoint(rows.groupBy(column).count().where("count > 1")), column)
 
 
 def attach(docs: DataFrame, key: Column, findings: DataFrame) -> DataFrame:

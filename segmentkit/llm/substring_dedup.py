@@ -28,7 +28,7 @@ from segmentkit.llm.arrays import (
     places,
     span,
 )
-from segmentkit.llm.rows import attach, distinct_texts, repeated_by, with_evaluated
+from segmentkit.llm.rows import attach, distinct_texts, join_side, repeated_by, with_evaluated
 from segmentkit.llm.text import WORD, count_matches, digest, document_text, matches
 from segmentkit.llm.word_arrays import Words, as_lists, gram_hashes, text_chunks
 from segmentkit.sources.workspace import checkpoint
@@ -157,7 +157,7 @@ def _maximal_repeats(texts: DataFrame, window: int) -> DataFrame:
         .selectExpr("number", "at - back AS start", "at + ahead AS end")
     )
     leftovers = extended.select("number", F.inline("unmatched"))
-    twice = repeated_by(leftovers, "passage")
+    twice = leftovers.join(join_side(leftovers.groupBy("passage").count().where("count > 1")), "passage")
     copied = anchored.where("copies > 1").select("number", F.lit(0), "size")
     spans = matched.union(twice.select("number", "start", F.col("start") + window)).union(copied)
     merged = merge_spans(F.collect_set(span(F.col("start"), F.col("end"))))
