@@ -7,6 +7,8 @@
    thus travels once for each tree that it is in, not once for each n-gram.
 4. A tree too large for a task is cut into blocks, and each pair of blocks is a task of its own. Tasks
    return link counts and a spanning forest, never the pairs.
+5. The sets near the centre of such a tree provably all link with each other. Their links are a sum, and
+   their blocks meet only those of the other sets, so a huge group of close copies takes linear work.
 
 The order is by band of hash values, then by frequency, then by hash. A prefix nearly always lies in the
 first band, so only a fraction of the n-grams has to be counted to know all prefixes exactly.
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 
 from segmentkit.functions.sql import quoted
 from segmentkit.llm.arrays import places
+from segmentkit.llm.cliques import clique_links, clique_members
 from segmentkit.llm.components import connected_components
 from segmentkit.llm.prefix_tree import SetJoin
 from segmentkit.llm.rows import distinct_texts, document_key, document_order, join_side, repeated_by
@@ -124,37 +127,81 @@ def _shared_prefixes(sketches: DataFrame, similarity: _Similarity) -> DataFrame:
     return checkpoint(ranked.where(in_prefix).select("node", "gram"))
 
 
-def _trees_of_sets(prefixes: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
-    """The sets that may have a partner, each with its `trees` and their numbers of blocks."""
+def _tree_members(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
+    """A stored row for each `tree` of each set that may have a partner, with the `weight` that it adds."""
     names = prefixes.groupBy("gram").agg(F.min("node").alias("tree"), F.count("*").alias("members"))
     memberships = prefixes.join(join_side(names.where("members > 1")), "gram").select("node", "tree").distinct()
-    members = checkpoint(memberships.join(sets.select("node", "first.key", "copies", "n_shingles"), "node"))
-    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_SET_WEIGHT)))
-    blocks = F.least(F.ceil(weight / block_shingles), F.count("*")).cast("int")
-    sized = members.join(join_side(members.groupBy("tree").agg(blocks.alias("blocks"))), "tree")
-    trees = F.collect_list(F.struct("tree", "blocks"))
-    return checkpoint(sized.groupBy("node", "key", "copies").agg(trees.alias("trees")))
+    weight = F.greatest("n_shingles", F.lit(_LEAST_SET_WEIGHT)).alias("weight")
+    return checkpoint(memberships.join(sets.select("node", "first.key", "copies", weight), "node"))
 
 
-def _tiles(texts: DataFrame, candidates: DataFrame, similarity: _Similarity) -> DataFrame:
-    """Each candidate's whole set, once for every pair of blocks (`low`, `high`) that it takes part in.
-
-    Sets that meet in several trees are joined in the least one: in the others, its name is a shared tag.
-    """
+def _whole_sets(texts: DataFrame, wanted: DataFrame, similarity: _Similarity) -> DataFrame:
+    """The wanted rows with all `grams` of their text in place of its `key`."""
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             grams = _gram_lists(list(similarity.shingle_sets(chunk["text"])))
             yield chunk.drop_columns("text").append_column("grams", grams)
 
-    wanted = distinct_texts(texts, candidates).select("node", "copies", "trees", "text")
-    schema = "node long, copies long, trees array<struct<tree:long,blocks:int>>, grams array<long>"
-    tags = F.transform(F.filter("trees.tree", lambda other: other < F.col("tree")), lambda other: -1 - other)
+    chosen = distinct_texts(texts, wanted).drop("key")
+    kept = [f"{name} {kind}" for name, kind in chosen.dtypes if name != "text"]
+    return chosen.mapInArrow(with_sets, ", ".join([*kept, "grams array<long>"]))
+
+
+def _cliques(texts: DataFrame, members: DataFrame, similarity: _Similarity, block_shingles: int) -> DataFrame:
+    """The (`node`, `copies`, `clique`) of sets near the centre of their largest tree, if that exceeds a block."""
+    large = members.groupBy("tree").agg(F.sum("weight").alias("total")).where(F.col("total") > block_shingles)
+    proposed = (
+        members.join(join_side(large), "tree")
+        .groupBy("node", "key", "copies")
+        .agg(F.max(F.struct("total", "tree"))["tree"].alias("clique"))
+    )
+    sets = checkpoint(_whole_sets(texts, checkpoint(proposed), similarity))
+    return checkpoint(clique_members(sets, similarity.threshold))
+
+
+def _deal_into_blocks(members: DataFrame, cliques: DataFrame, block_shingles: int) -> DataFrame:
+    """The sets left to compare, with their `trees`: in each, their `block` and how many blocks it `meets`.
+
+    A tree's largest clique is its core and the rest its rim. The rim's blocks come first and meet all
+    blocks; the core's meet only the rim's.
+    """
+
+    def blocks(weight: Column, sets: Column) -> Column:
+        return F.least(F.ceil(weight / block_shingles), sets).cast("int")
+
+    marked = checkpoint(members.join(cliques.select("node", "clique"), "node", "left"))
+    parts = marked.groupBy("tree", "clique").agg(F.sum("weight").alias("weight"), F.count("*").alias("sets"))
+    core = F.max(F.when(F.col("clique").isNotNull(), F.struct("weight", "sets", "clique")))
+    core_weight, core_sets = F.zeroifnull(core["weight"]), F.zeroifnull(core["sets"])
+    layouts = parts.groupBy("tree").agg(
+        core["clique"].alias("core"),
+        blocks(core_weight, core_sets).alias("core_blocks"),
+        blocks(F.sum("weight") - core_weight, F.sum("sets") - core_sets).alias("rim_blocks"),
+    )
+    in_core, draw, rim = F.col("clique") == F.col("core"), F.xxhash64("node"), F.col("rim_blocks")
+    dealt = marked.join(join_side(layouts), "tree").withColumns(
+        {
+            "block": F.when(in_core, rim + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, rim)),
+            "meets": F.when(in_core, rim).otherwise(rim + F.col("core_blocks")),
+        }
+    )
+    trees = F.collect_list(F.struct("tree", "block", "meets")).alias("trees")
+    return checkpoint(dealt.where("meets > 0").groupBy("node", "key", "copies", "clique").agg(trees))
+
+
+def _tiles(candidates: DataFrame) -> DataFrame:
+    """Each candidate's whole set, once for every pair of blocks (`low`, `high`) that it takes part in.
+
+    Shared tags keep a link from counting twice. Sets that meet in several trees are joined in the least
+    one, whose name is an odd tag in the others, and the name of a clique is an even tag.
+    """
+    lesser_trees = F.filter("trees.tree", lambda other: other < F.col("tree"))
+    tree_tags = F.transform(lesser_trees, lambda other: -1 - 2 * other)
+    clique_tag = F.array_compact(F.array(-2 - 2 * F.col("clique")))
     return (
-        wanted.mapInArrow(with_sets, schema)
-        .select("*", F.inline("trees"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other_block", F.explode(places(F.col("blocks"))))
+        candidates.select("*", F.inline("trees"))
+        .withColumn("other_block", F.explode(places(F.col("meets"))))
         .select(
             "tree",
             F.least("block", "other_block").alias("low"),
@@ -162,7 +209,7 @@ def _tiles(texts: DataFrame, candidates: DataFrame, similarity: _Similarity) ->
             "block",
             "node",
             "copies",
-            F.concat(tags, "grams").alias("elements"),
+            F.concat(tree_tags, clique_tag, "grams").alias("elements"),
         )
     )
 
@@ -196,12 +243,13 @@ def _group_documents(docs: DataFrame, shingle_words: int, threshold: float, bloc
         .agg(F.min("node").alias("node"), F.count("*").alias("copies"), F.min(document_order()).alias("first"))
     )
     prefixes = _shared_prefixes(sketches.join(join_side(sets.select("node")), "node", "left_semi"), similarity)
-    tiles = _tiles(texts, _trees_of_sets(prefixes, sets, block_shingles), similarity)
-    joined = checkpoint(
-        tiles.groupBy("tree", "low", "high").applyInArrow(
-            lambda tile: _join_tile(tile, similarity.threshold), "node long, linked long, links long"
-        )
+    members = _tree_members(prefixes, sets)
+    cliques = _cliques(texts, members, similarity, block_shingles)
+    tiles = _tiles(_whole_sets(texts, _deal_into_blocks(members, cliques, block_shingles), similarity))
+    compared = tiles.groupBy("tree", "low", "high").applyInArrow(
+        lambda tile: _join_tile(tile, similarity.threshold), "node long, linked long, links long"
     )
+    joined = checkpoint(compared.union(clique_links(cliques)))
 
     linked = checkpoint(
         sets.join(connected_components(joined.select("node", "linked")), "node", "left")

@@ -1,11 +1,13 @@
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from segmentkit.llm.cliques import clique_members
 from segmentkit.llm.components import connected_components
 from segmentkit.llm.jaccard_join import jaccard_join, keep_one_per_group
 from segmentkit.llm.prefix_tree import SetJoin
@@ -35,6 +37,31 @@ def test_groups_and_links_equal_brute_force(spark, words, threshold, block):
     assert bag(found) == bag(brute_force.jaccard_groups(rows, words, threshold))
 
 
+def test_a_huge_group_of_close_copies_is_not_compared_pair_by_pair(spark):
+    """With two sets to a block, all pairs of blocks would be over a million tasks."""
+    text, count = prose("crowd", 100), 3000
+    at_the_rim, beyond = f"{text} {prose('tail', 8)}", f"{text} {prose('tail', 16)}"
+    rows = enumerate([*(f"{text} copy{number}" for number in range(count)), at_the_rim, beyond])
+    found = jaccard_join(table(spark, list(rows)), 3, 0.9, block_shingles=1024).collect()
+    expected = dict.fromkeys(range(count), (0, count)) | {count: (0, count + 1), count + 1: (0, 1)}
+    assert {row.doc_id: (row.component_id, row.n_links) for row in found} == expected
+
+
+def test_all_members_of_a_clique_link_and_its_bound_is_tight(spark):
+    sets = [
+        {*range(lacking, 40), *range(100, 100 + extra)} if side else {*range(40 - lacking), *range(200, 200 + extra)}
+        for lacking in range(7)
+        for extra in range(7)
+        for side in (False, True)
+    ]
+    rows = [(node, 0, sorted(own)) for node, own in enumerate(sets)] + [(-1, 1, [1]), (-2, 1, [2])]
+    found = clique_members(local_rows(spark, "node long, clique long, grams array<long>", rows), Fraction(4, 5))
+    nodes = [row.node for row in found.collect()]
+    pairs = combinations([sets[node] for node in nodes], 2)
+    assert min(nodes) == 0
+    assert min(Fraction(len(one & other), len(one | other)) for one, other in pairs) == Fraction(4, 5)
+
+
 @settings(max_examples=150, deadline=None, derandomize=True)
 @given(
     st.lists(st.tuples(st.sets(st.integers(0, 9), min_size=1), st.sets(st.integers(-3, -1), max_size=1)), min_size=1),
