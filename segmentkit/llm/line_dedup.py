@@ -25,14 +25,18 @@ def _lines() -> Column:
     return F.split(document_text(), _BREAK_BEFORE_WORDS)
 
 
-def _repeated_line_ids(docs: DataFrame, long_line: int) -> DataFrame:
-    """The places of lines that occur twice or more; no run that repeats holds any other."""
+def repeated_line_ids(docs: DataFrame, long_line: int = LONG_LINE) -> DataFrame:
+    """The places of lines that occur twice or more; no run that repeats holds any other.
+
+    Repeated rows are thinned by document. If that reused the join's partitions, adaptive execution
+    couldn't split the one of a very common line.
+    """
     line = F.substring_index("line", "\n", 1)
     keyed = docs.select(document_key().alias("key"), "doc_id", "text")
     lines = keyed.select("key", "doc_id", F.posexplode(_lines()).alias("at", "line")).where(line.rlike(WORD))
     counts_alone = (F.length(line) >= long_line).alias("counts_alone")
     ids = checkpoint(lines.select("key", "doc_id", "at", digest(line).alias("symbol"), counts_alone))
-    return checkpoint(repeated_by(ids, "symbol").drop("count").distinct())
+    return repeated_by(ids, "symbol").drop("count").repartition("key").distinct()
 
 
 def find_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, long_line: int = LONG_LINE) -> DataFrame:
@@ -43,7 +47,7 @@ def find_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, long_line: i
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    copies = build_suffix_array(_repeated_line_ids(docs, long_line)).later_copies(min_lines)
+    copies = build_suffix_array(checkpoint(repeated_line_ids(docs, long_line))).later_copies(min_lines)
     runs = copies.selectExpr(
         "key",
         "doc_id",

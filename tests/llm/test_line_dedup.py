@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from segmentkit.llm.line_dedup import dedup_lines, find_repeated_runs
+from segmentkit.llm.line_dedup import dedup_lines, find_repeated_runs, repeated_line_ids
 from segmentkit.llm.suffix_array import build_suffix_array
 from segmentkit.sources.tables import local_rows
 from tests.llm import brute_force
@@ -66,3 +66,13 @@ def test_runs_are_reported_whole_with_their_source(spark):
 
 def test_empty_table(spark):
     assert dedup_lines(table(spark, [])).collect() == []
+
+
+def test_a_very_common_line_is_split_among_tasks(spark, with_setting):
+    with_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with_setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    with_setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    docs = spark.range(5000, numPartitions=8).selectExpr("id AS doc_id", "'One line in every text' AS text")
+    places = repeated_line_ids(docs)
+    assert len(places.collect()) == 5000
+    assert "skew=true" in places._jdf.queryExecution().executedPlan().toString()
