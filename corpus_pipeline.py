@@ -17,15 +17,18 @@ from segmentkit.llm.decontamination import drop_contaminated
 from segmentkit.llm.jaccard_join import keep_one_per_group
 from segmentkit.llm.line_dedup import dedup_lines
 from segmentkit.llm.quality import keep_good_documents
-from segmentkit.llm.recipe import mix_by_recipe
+from segmentkit.llm.recipe import labelled_abusive_stems, mix_by_recipe
 from segmentkit.llm.text import WORD
 from segmentkit.sources.tables import read_table
 from segmentkit.sources.workspace import new_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the current quality policy rejects, null and empty texts among them."""
-    return keep_good_documents(docs)
+    """Drop the rows that the current quality policy rejects, null and empty texts among them.
+
+    If the folder has `labels`, the policy also knows the abusive words of the labelled documents.
+    """
+    return keep_good_documents(docs, abusive_stems=labelled_abusive_stems(docs, sf_dir))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

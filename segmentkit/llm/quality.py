@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentkit.llm.abusive_stems import count_stem_words
 from segmentkit.llm.arrays import PLACE_BITS, bind, places
 from segmentkit.llm.rows import unused_name, with_evaluated
 from segmentkit.llm.text import WORD, count_characters, count_matches, document_text, matches
@@ -35,6 +36,7 @@ RULES = {
     "teasers": "n_ellipsis_lines > 1 AND 100 * n_ellipsis_lines > 30 * n_lines",
     "broken_encoding": "100 * n_broken_chars > word_chars",
     "abusive": "n_insults > 1 AND 1000 * n_insults > n_words",
+    "abusive_stems": "n_stem_words > 2 AND 100 * n_stem_words > n_words",
 }
 RULE_BITS = {name: 1 << place for place, name in enumerate(RULES)}
 
@@ -71,8 +73,9 @@ FORM_POLICY = Policy(
         "broken_encoding",
     ),
 )
-CURRENT_POLICY = Policy(3, (*FORM_POLICY.rules, "abusive"))
-POLICIES = (BASE_POLICY, FORM_POLICY, CURRENT_POLICY)
+INSULT_POLICY = Policy(3, (*FORM_POLICY.rules, "abusive"))
+CURRENT_POLICY = Policy(4, (*INSULT_POLICY.rules, "abusive_stems"))
+POLICIES = (BASE_POLICY, FORM_POLICY, INSULT_POLICY, CURRENT_POLICY)
 
 
 def _with_equal_neighbour(items: Column, value: Callable[[Column], Column]) -> Column:
@@ -105,7 +108,7 @@ def _repeated_word_count(words: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _measurements(parts: Column) -> dict[str, Column]:
+def _measurements(parts: Column, abusive_stems: Sequence[str]) -> dict[str, Column]:
     text, words, lines = parts["text"], parts["words"], parts["lines"]
 
     def lines_like(pattern: str) -> Column:
@@ -125,12 +128,15 @@ def _measurements(parts: Column) -> dict[str, Column]:
         "n_ellipsis_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(4)).rlike(r"\.\.\.|…"))),
         "n_broken_chars": count_matches(text, r"[\x00-\x08\uFFFD]"),
         "n_insults": F.size(F.filter(plain_words, lambda word: word.isin(INSULTS))),
+        "n_stem_words": count_stem_words(text, abusive_stems),
     }
 
 
-def quality_ledger(docs: DataFrame) -> DataFrame:
+def quality_ledger(docs: DataFrame, abusive_stems: Sequence[str] = ()) -> DataFrame:
     """Add the measurements that `RULES` name and `failure_bits`, which has a bit for each failed rule.
 
+    `abusive_stems` are the word beginnings that the rule of that name counts; without any, it never fails.
+
     Each row is judged alone, so ids play no part and repeated rows get equal entries. A null or empty
     text measures 0 throughout and fails only `too_short`. No text is too long. Other columns pass
     through unless a result takes their name; drop `text` to store the ledger. No rows give no rows.
@@ -140,7 +146,8 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     parts = F.struct(text.alias("text"), matches(text, WORD).alias("words"), lines.alias("lines"))
 
     def measure(bound: Column) -> Column:
-        return F.struct(*(value.cast("long").alias(name) for name, value in _measurements(bound).items()))
+        measurements = _measurements(bound, abusive_stems)
+        return F.struct(*(value.cast("long").alias(name) for name, value in measurements.items()))
 
     holder = unused_name(docs, "measured")
     measured = with_evaluated(docs, {holder: bind(parts, measure)})
@@ -165,9 +172,11 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
     )
 
 
-def keep_good_documents(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, policy: Policy = CURRENT_POLICY, abusive_stems: Sequence[str] = ()
+) -> DataFrame:
     """The rows that a policy keeps, with all their columns unchanged, whatever these are called."""
-    ledger = quality_ledger(docs.select(F.struct("*").alias("document"), "text"))
+    ledger = quality_ledger(docs.select(F.struct("*").alias("document"), "text"), abusive_stems)
     return apply_policy(ledger, policy).where("kept").select("document.*")
 
 

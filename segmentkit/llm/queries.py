@@ -9,7 +9,7 @@ from segmentkit.llm.language_model import fit_language_model, score_documents
 from segmentkit.llm.licence_scan import fit_licence_classifier, scan_licences, template_examples
 from segmentkit.llm.line_dedup import dedup_lines
 from segmentkit.llm.quality import BASE_POLICY, apply_policy, quality_ledger, rule_ablations
-from segmentkit.llm.recipe import mix_by_recipe
+from segmentkit.llm.recipe import labelled_abusive_stems, mix_by_recipe
 from segmentkit.llm.secret_scan import BASE_RULES, scan_secrets
 from segmentkit.llm.substring_dedup import dedup_substrings
 from segmentkit.llm.text import WORD, document_text, matches
@@ -127,9 +127,14 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = _documents(spark, data_dir)
+    return quality_ledger(docs, labelled_abusive_stems(docs, data_dir))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its main measurements, its failure bits and the current policy's verdict."""
-    return apply_policy(quality_ledger(_documents(spark, data_dir))).select(
+    return apply_policy(_ledger(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -145,5 +150,5 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per policy and rule, the documents and words that dropping the rule would bring back."""
-    ablations = rule_ablations(quality_ledger(_documents(spark, data_dir)))
+    ablations = rule_ablations(_ledger(spark, data_dir))
     return ablations.withColumn("implied_rules", F.array_join("implied_rules", ","))

@@ -1,9 +1,12 @@
-"""The standard mixture: which domain each source belongs to, and the target weights."""
+"""The standard corpus recipe: where its abusive words come from, each source's domain, and the target weights."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentkit.llm.abusive_stems import learn_abusive_stems
 from segmentkit.llm.mixing import Level, Mixture, mix_sources
+from segmentkit.sources.filesystem import FileSystem
+from segmentkit.sources.tables import scan_parquet, table_path
 
 # Sources that aren't listed, and documents without a source, are general web text.
 DEFAULT_DOMAIN = "web"
@@ -22,6 +25,14 @@ STANDARD_MIXTURE = Mixture(
 )
 
 
+def labelled_abusive_stems(docs: DataFrame, data_dir: str) -> list[str]:
+    """The stems that a data folder's `labels` teach about its documents; none if it has no such table."""
+    spark, labels = docs.sparkSession, table_path(data_dir, "labels")
+    if not FileSystem(spark, labels).exists(labels):
+        return []
+    return learn_abusive_stems(docs, scan_parquet(spark, labels, ["doc_id", "toxic"]))
+
+
 def mix_by_recipe(docs: DataFrame) -> DataFrame:
     """Set each document's `domain` from its `source`, and draw the standard mixture by `mix_sources`."""
     listed = [F.when(F.col("source").isin(*sources), domain) for domain, sources in DOMAIN_SOURCES.items()]

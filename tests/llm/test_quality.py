@@ -4,6 +4,7 @@ from segmentkit.llm.quality import (
     BASE_POLICY,
     CURRENT_POLICY,
     FORM_POLICY,
+    INSULT_POLICY,
     POLICIES,
     RULE_BITS,
     RULES,
@@ -30,6 +31,7 @@ SPOILED = {
     "teasers": "\n".join(prose(number, 10) + "..." for number in range(8)),
     "broken_encoding": CLEAN.replace("w", "\ufffd"),
     "abusive": CLEAN + " you Stupid idiot!",
+    "abusive_stems": CLEAN + " Grübz, grübzig grübzer!",
 }
 ROWS = [
     (0, CLEAN),
@@ -44,7 +46,7 @@ ROWS = [
 
 @pytest.fixture(scope="module")
 def ledger(spark):
-    return quality_ledger(table(spark, ROWS)).cache()
+    return quality_ledger(table(spark, ROWS), ["grübz"]).cache()
 
 
 def test_measurements_equal_brute_force(ledger):
@@ -70,7 +72,9 @@ def test_policies_judge_a_ledger_without_its_texts(ledger):
     assert verdict(BASE_POLICY, "shouting") == (1, True, [])
     assert verdict(FORM_POLICY, "shouting") == (2, False, ["shouting"])
     assert verdict(FORM_POLICY, "abusive") == (2, True, [])
-    assert verdict(CURRENT_POLICY, "abusive") == (3, False, ["abusive"])
+    assert verdict(INSULT_POLICY, "abusive") == (3, False, ["abusive"])
+    assert verdict(INSULT_POLICY, "abusive_stems") == (3, True, [])
+    assert verdict(CURRENT_POLICY, "abusive_stems") == (4, False, ["abusive_stems"])
 
 
 def test_ablations_equal_applying_each_policy_without_each_rule(ledger):
