@@ -32,12 +32,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated line runs, and drop the documents that this leaves without words.
+    """Delete every later copy of a line, however short, and drop the documents that this leaves without words.
 
     `n_chars` is counted anew where the text changed. Other rows stay as they are, with or without text.
     """
     rest = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
-    cleaned = dedup_lines(docs.select("doc_id", "text", rest.alias("rest")))
+    cleaned = dedup_lines(docs.select("doc_id", "text", rest.alias("rest")), min_lines=1)
     changed = F.col("n_removed_lines") > 0
     columns = {name: F.col("rest")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:

@@ -3,6 +3,8 @@
 A run counts if it has `min_lines` lines, or is one line of `long_line` characters or more. A lone `}`
 or "Yes." thus stays, unless it is part of something longer that repeats. Lines must be equal to the
 character. Blank lines aren't counted or compared: they stay or go with the line before them.
+
+With `min_lines=1` every later copy of a line goes, short headers and footers among them.
 """
 
 from pyspark.sql import Column, DataFrame, Window

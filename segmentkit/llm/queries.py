@@ -121,8 +121,8 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines that the corpus had before, and which runs those were."""
-    return dedup_lines(_documents(spark, data_dir)).select(
+    """Every document without the lines that the corpus had before, however short, and which runs those were."""
+    return dedup_lines(_documents(spark, data_dir), min_lines=1).select(
         "doc_id", "n_removed_lines", _listed(F.col("removed_runs"), "start", "end").alias("removed_runs"), "text"
     )
 

@@ -1,13 +1,15 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
+from segmentkit.llm import queries
 from segmentkit.llm.line_dedup import dedup_lines, find_repeated_runs, repeated_line_ids
 from segmentkit.llm.suffix_array import build_suffix_array
 from segmentkit.sources.tables import local_rows
 from tests.llm import brute_force
-from tests.llm.corpora import bag, keeps_extra_columns, odd_rows, prose, table
+from tests.llm.corpora import bag, keeps_extra_columns, odd_rows, prose, table, write_table
 
 BANNER = "Accept all cookies to continue"
 
@@ -44,7 +46,7 @@ def test_suffix_order_and_common_prefixes_equal_brute_force(spark):
     assert [row.lcp for row in entries] == [len(os.path.commonprefix(pair)) for pair in zip([(), *ordered], ordered)]
 
 
-@pytest.mark.parametrize("min_lines", [2, 3])
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
 def test_texts_equal_brute_force(spark, min_lines):
     rows = dedup_lines(table(spark, ROWS), min_lines, long_line=20).collect()
     left = brute_force.without_repeated_lines(ROWS, min_lines, long_line=20)
@@ -64,6 +66,13 @@ def test_runs_are_reported_whole_with_their_source(spark):
     assert [tuple(row) for row in runs.collect()] == [(2, 1, 4, 1, 0)]
 
 
+def test_the_query_keeps_only_the_first_copy_of_a_short_footer(spark, tmp_path):
+    rows = [(number, f"{prose(number, 9)}\n{'Read more' if number < 60 else 'Share'}") for number in range(62)]
+    write_table(tmp_path, "documents", {"doc_id": pa.int64(), "text": pa.string()}, rows)
+    left = {row.doc_id: row.text for row in queries.line_dedup(spark, str(tmp_path)).collect()}
+    assert left == {number: text if number in (0, 60) else prose(number, 9) for number, text in rows}
+
+
 def test_empty_table(spark):
     assert dedup_lines(table(spark, [])).collect() == []
 

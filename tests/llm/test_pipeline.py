@@ -49,6 +49,12 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     }
 
 
+def test_a_short_header_stays_only_in_the_first_document(spark, model_dir):
+    rows = [(number, f"Advertisement\n{prose(number, 9)}") for number in range(60)]
+    kept = corpus_pipeline.delete_repeated_lines(spark, table(spark, rows), model_dir).collect()
+    assert {row.doc_id: row.text for row in kept} == {0: rows[0][1], **{n: prose(n, 9) for n in range(1, 60)}}
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.delete_repeated_lines, corpus_pipeline.drop_benchmark_leaks])
 def test_middle_stages_leave_odd_rows_alone(spark, model_dir, stage):
     kept = stage(spark, table(spark, odd_rows()), model_dir).collect()

@@ -82,7 +82,7 @@ def test_benchmark_decontamination(result, model_dir, texts):
 
 
 def test_line_dedup(result, docs):
-    left = brute_force.without_repeated_lines(docs, min_lines=2, long_line=20)
+    left = brute_force.without_repeated_lines(docs, min_lines=1, long_line=20)
     assert result(queries.line_dedup, "text") == [(left[row],) for row in docs]
 
 
