@@ -1,4 +1,4 @@
-"""Finding licence notices: a paragraph classifier proposes a family, and its templates confirm it.
+"""Finding licence notices: a paragraph classifier proposes families, and their templates confirm them.
 
 The classifier is a multinomial logistic regression on which words and word pairs a paragraph has. An L1
 penalty leaves few of them with any weight, so the fitted model is a small constant in an SQL expression
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from segmentkit.functions.draws import DEFAULT_SEED, uniform_draw
 from segmentkit.llm.arrays import bind, places, running_totals
-from segmentkit.llm.licence_templates import NAMES, NOTICES, OTHER_NAMES, OTHER_PASSAGES, PASSAGES
+from segmentkit.llm.licence_templates import NAMES, NOTICES, OTHER_NAMES, OTHER_PASSAGES, PASSAGES, RELATED_FAMILIES
 from segmentkit.llm.rows import bounded_sample, literal_table, with_evaluated
 from segmentkit.llm.text import WORD, document_text, matches
 from segmentkit.sources.workspace import checkpoint
@@ -172,23 +172,49 @@ def _closest_template(grams: Column, family: Column) -> Column:
     return F.array_max(F.transform(_constant(texts, "map<string,array<string>>")[family], compared))
 
 
-def _notice(paragraph: Column, end: Column, classifier: LicenceClassifier, min_similarity: float) -> Column:
+def _proposals(grams: Column, logits: Column, families: list[str]) -> Column:
+    """Every family that scores above `unknown`, with its probability and its closest template."""
+
+    def proposal(at: Column) -> Column:
+        family = F.lit(families)[at]
+        return F.struct(
+            family.alias("family"),
+            _softmax(logits)[at].alias("probability"),
+            (at == F.array_position(logits, F.array_max(logits)) - 1).alias("likeliest"),
+            _closest_template(grams, family).alias("closest"),
+        )
+
+    return F.transform(F.filter(places(F.size(logits)), lambda at: logits[at] > logits[0]), proposal)
+
+
+def _confirmed(proposal: Column, proposals: Column, min_similarity: float) -> Column:
+    """Whether the proposal's template is close enough, and that of no related family is closer."""
+    related = _constant({name: group for group in RELATED_FAMILIES for name in group}, "map<string,array<string>>")
+    similarity = proposal["closest"]["similarity"]
+    closer = F.filter(proposals, lambda other: other["closest"]["similarity"] > similarity)
+    outdone = F.arrays_overlap(related[proposal["family"]], closer["family"]).eqNullSafe(True)
+    return (similarity >= min_similarity).eqNullSafe(True) & ~outdone
+
+
+def _notices(paragraph: Column, end: Column, classifier: LicenceClassifier, min_similarity: float) -> Column:
     """What is found in the paragraph that ends at `end`; null if `unknown` scores highest."""
 
-    def describe(grams: Column, logits: Column) -> Column:
-        family = F.element_at(F.lit(classifier.families), F.array_position(logits, F.array_max(logits)).cast("int"))
-        found = bind(
-            _closest_template(grams, family),
-            lambda closest: F.struct(
+    def reported(proposals: Column) -> Column:
+        return F.transform(
+            F.filter(proposals, lambda one: one["likeliest"] | _confirmed(one, proposals, min_similarity)),
+            lambda one: F.struct(
                 (end - F.length(paragraph)).alias("start"),
                 end.alias("end"),
-                family.alias("family"),
-                F.array_max(_softmax(logits)).alias("probability"),
-                closest["template"].alias("template"),
-                closest["similarity"].alias("similarity"),
-                F.coalesce(closest["similarity"] >= min_similarity, F.lit(False)).alias("confirmed"),
+                one["family"].alias("family"),
+                one["probability"].alias("probability"),
+                one["closest"]["template"].alias("template"),
+                one["closest"]["similarity"].alias("similarity"),
+                _confirmed(one, proposals, min_similarity).alias("confirmed"),
             ),
         )
+
+    def describe(grams: Column, logits: Column) -> Column:
+        found = bind(_proposals(grams, logits, classifier.families), reported)
         return F.when((F.size(grams) > 0) & (F.array_max(logits) > logits[0]), found)
 
     return bind(_word_grams(paragraph), lambda grams: bind(classifier.logits(grams), lambda z: describe(grams, z)))
@@ -198,8 +224,11 @@ def scan_licences(docs: DataFrame, classifier: LicenceClassifier, min_similarity
     """Add `notices`, the sorted `families` of the confirmed ones, and the likeliest as `licence`.
 
     A notice is a paragraph (`start`, `end`, in code points) with its `family` and `probability`. It is
-    `confirmed` if it holds `min_similarity` of the n-grams of a `template` of that family. Without a
-    confirmed notice `licence` is `unknown`, and of equally likely ones the last by name wins.
+    `confirmed` if it holds `min_similarity` of the n-grams of a `template` of that family, and matches no
+    related family better, as an LGPL notice does beside the GPL. Of the families that score above
+    `unknown`, each confirmed one gets a notice, and the likeliest does in any case; they share the
+    paragraph's probability. Without a confirmed notice `licence` is `unknown`, and of equally likely ones
+    the last by name wins.
 
     Each row is judged alone, so ids play no part and repeated rows get equal results. Null and empty
     texts have no notices, and every paragraph of a long one is scored. Other columns pass through
@@ -208,8 +237,8 @@ def scan_licences(docs: DataFrame, classifier: LicenceClassifier, min_similarity
 
     def judge(paragraphs: Column) -> Column:
         next_starts = running_totals(F.transform(paragraphs, lambda paragraph: F.length(paragraph) + 1))
-        found = F.zip_with(paragraphs, next_starts, lambda one, at: _notice(one, at - 1, classifier, min_similarity))
-        return F.array_compact(found)
+        found = F.zip_with(paragraphs, next_starts, lambda one, at: _notices(one, at - 1, classifier, min_similarity))
+        return F.flatten(F.array_compact(found))
 
     scanned = with_evaluated(docs, {"notices": bind(F.split(document_text(), _PARAGRAPH_BREAK), judge)})
     confirmed = F.filter("notices", lambda notice: notice["confirmed"])

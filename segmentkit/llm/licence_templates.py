@@ -69,6 +69,9 @@ PASSAGES = {
     ),
 }
 
+# Families whose wording differs by a word or two, so that a notice of one nearly matches the others.
+RELATED_FAMILIES = (("agpl", "gpl", "lgpl"), ("cc-by", "cc-by-nc"))
+
 # Ways of putting a work under a named licence.
 NOTICES = (
     "Licensed under {}.",

@@ -63,6 +63,34 @@ def test_a_prediction_needs_a_template_to_count(spark):
     assert (row.licence, row.families) == (UNKNOWN, [])
 
 
+def test_every_notice_of_a_paragraph_is_reported(spark, classifier):
+    # These notices are made up for the test.
+    expected = {
+        "Licensed under the MIT License or Apache-2.0.": ["apache", "mit"],
+        f"All rights reserved. {PASSAGES['bsd'][0]}": ["bsd", "proprietary"],
+        "License: MIT\nLicense: GPLv3": ["gpl", "mit"],
+        "Released under the GNU General Public License or the GNU Lesser General Public License.": ["gpl", "lgpl"],
+    }
+    rows = scan_licences(table(spark, list(enumerate(expected))), classifier).collect()
+    assert {row.text: row.families for row in rows} == expected
+
+
+def test_an_unconfirmed_favourite_hides_no_other_family(spark):
+    mistaken = LicenceClassifier([UNKNOWN, "bsd", "gpl", "mit"], [0.0] * 4, {"license": [0.0, 3.0, 1.0, 2.0]})
+    row = scan_licences(table(spark, [(1, "MIT License")]), mistaken).first()
+    assert [(notice.family, notice.confirmed) for notice in row.notices] == [("bsd", False), ("mit", True)]
+    assert row.notices[1].probability == pytest.approx(0.2369, abs=1e-4)
+    assert (row.licence, row.families) == ("mit", ["mit"])
+
+
+def test_one_notice_confirms_no_related_family(spark):
+    eager = LicenceClassifier([UNKNOWN, "agpl", "cc-by", "cc-by-nc", "gpl", "lgpl"], [0.0] + [1.0] * 5, {})
+    expected = {text: [family] for family in ("agpl", "gpl", "lgpl") for text in PASSAGES[family]}
+    expected["CC BY-NC 4.0"] = ["cc-by-nc"]
+    rows = scan_licences(table(spark, list(enumerate(expected))), eager).collect()
+    assert {row.text: row.families for row in rows} == expected
+
+
 def test_calibration_matches_the_held_out_rate(spark):
     overconfident = LicenceClassifier([UNKNOWN, "mit"], [0.0, 0.0], {"mit": [0.0, 4.0]})
     held_out = local_rows(spark, "grams array<string>, label int", [(["mit"], int(n < 70)) for n in range(100)])
