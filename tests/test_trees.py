@@ -7,7 +7,7 @@ from pyspark.ml.regression import GBTRegressor
 
 from segmentkit.models.boosting import cross_validate, fit_boosted_trees
 from segmentkit.models.evaluation import mean_absolute_error
-from segmentkit.models.forest import fit_forest
+from segmentkit.models.forest import bundle_equal_rows, fit_forest
 from segmentkit.models.pipelines import TreeLimits, TreeModel
 from segmentkit.sources.tables import local_rows
 from segmentkit.sources.workspace import checkpoint
@@ -69,6 +69,26 @@ def test_a_forest_learns_a_rule_and_predicts_alike_after_saving(spark, rows, out
     assert reloaded.where("prediction IS NULL").isEmpty()
 
 
+def test_bundles_hold_every_row_once_whatever_the_layout(rows):
+    equal = rows.select(*FEATURES, "kind")
+    bundles = bundle_equal_rows(equal, 7)
+    assert bundles.where("bundle_rows NOT BETWEEN 1 AND 7").isEmpty()
+    totals = bundles.groupBy(*equal.columns).sum("bundle_rows").toDF(*equal.columns, "count")
+    assert_same_rows(totals, equal.groupBy(*equal.columns).count())
+    assert bundles.collect() == bundle_equal_rows(equal.repartition(5), 7).collect()
+
+
+def test_a_forest_of_a_large_table_counts_every_row_but_draws_for_bundles(spark, monkeypatch):
+    table = spark.range(500_000).selectExpr("string(if(id < 15, 2, id % 2)) AS shape", "shape AS kind")
+    fit, given = TreeModel.fit, []
+    monkeypatch.setattr(TreeModel, "fit", lambda train, *rest: given.append(train) or fit(train, *rest))
+    forest = fit_forest(table, ["shape"], "kind", tree_count=15)
+    assert given[0].count() <= 100_003
+    assert given[0].groupBy().sum(forest.trees.getWeightCol()).first()[0] == 500_000
+    # The rare shape has enough rows for a node of its own, though it has only three bundles.
+    assert forest.predict(table).where("prediction = kind").count() == 500_000
+
+
 def test_importance_goes_to_the_feature_that_decides(rows):
     labelled = rows.selectExpr("*", "shape AS answer")
     assert fit_forest(labelled, FEATURES, "answer", tree_count=5).importances() == {"colour": 0, "shape": 1}
