@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from segmentkit.clustering.centres import ClusterTotals, nearest_centres, split_by_model, summarise_models
@@ -13,7 +15,8 @@ from segmentkit.functions.vectors import to_matrix
 from segmentkit.operators.reduction import Merge, Summary, add, reduce_batches
 from segmentkit.operators.sizing import spread
 
-BLOCK_ROWS = 1024
+_PACKED = "draw double, vector binary, value_bytes tinyint"
+_VALUE_TYPES = {1: np.int8, 4: np.float32, 8: np.float64}
 
 
 def _narrowed(vectors: pa.Array) -> np.ndarray:
@@ -27,21 +30,28 @@ def _narrowed(vectors: pa.Array) -> np.ndarray:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, BLOCK_ROWS):
-            rows = batch.slice(start, BLOCK_ROWS)
-            draws, vectors = rows["draw"].to_numpy(), _narrowed(rows["vector"])
-            yield pa.record_batch(
-                {"draws": [draws.tobytes()], "vectors": [vectors.tobytes()], "type": [vectors.dtype.str]}
-            )
+        vectors, count = _narrowed(batch["vector"]), batch.num_rows
+        offsets = np.arange(count + 1, dtype=np.int32) * (vectors.shape[1] * vectors.itemsize)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(vectors.tobytes())]
+        yield pa.record_batch(
+            {
+                "draw": batch["draw"],
+                "vector": pa.Array.from_buffers(pa.binary(), count, buffers),
+                "value_bytes": np.full(count, vectors.itemsize, np.int8),
+            }
+        )
 
 
 def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for packed_draws, packed_vectors, value_type in zip(*batch.columns):
-        draws = np.frombuffer(packed_draws.as_buffer())
-        values = np.frombuffer(packed_vectors.as_buffer(), value_type.as_py())
+    """The draws and vectors of each run of points that are stored alike."""
+    draws, sizes = batch["draw"].to_numpy(), batch["value_bytes"].to_numpy()
+    for start, end in pairwise([0, *np.flatnonzero(np.diff(sizes)) + 1, len(sizes)]):
+        run, value_type = batch["vector"][start:end], _VALUE_TYPES[sizes[start]]
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(run)], run), pa.scalar(b"", run.type))
+        values = np.frombuffer(joined[0].as_buffer(), value_type)
         if values.dtype == np.int8:
             values = values.astype(np.float64)
-        yield draws, values.reshape(len(draws), len(values) // len(draws))
+        yield draws[start:end], values.reshape(len(run), len(values) // len(run))
 
 
 def _redrawn(draws: np.ndarray, turn: int) -> np.ndarray:
@@ -55,16 +65,18 @@ def _redrawn(draws: np.ndarray, turn: int) -> np.ndarray:
 class Points:
     """All vectors of a table, cached on the executors in memory or on disk.
 
-    Use it in a `with` block. The cache holds binary blocks, so a pass hands NumPy ready matrices and
-    converts no rows. Each vector has a draw, which comes from its key and picks starts and batches,
-    whatever the table's layout. The cache keeps its lineage, so Spark rebuilds what a lost executor held.
+    Use it in a `with` block. The cache holds each vector as bytes, so a pass hands NumPy ready matrices,
+    of one Arrow batch of points however large a partition is.
+
+    Each vector has a draw, which comes from its key and picks starts and batches, whatever the table's
+    layout. The cache keeps its lineage, so Spark rebuilds what a lost executor held.
     """
 
     def __init__(self, df: DataFrame, key: str, vector: Column, seed: int = DEFAULT_SEED):
         self.seed = seed
         self.count = df.count()
         rows = df.select(uniform_draw(key, "clustering", seed).alias("draw"), vector.alias("vector"))
-        self._blocks = spread(rows.mapInArrow(_pack, "draws binary, vectors binary, type string")).persist()
+        self._blocks = spread(rows.mapInArrow(_pack, _PACKED)).persist()
 
     def __enter__(self) -> "Points":
         return self
