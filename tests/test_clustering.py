@@ -1,11 +1,13 @@
 """Clustering against textbook k-means, and its behaviour on degenerate and interrupted runs."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
-from segmentkit.clustering.centres import Centres
+from segmentkit.clustering.centres import Centres, ClusterTotals
 from segmentkit.clustering.elbow import ElbowCurve
 from segmentkit.clustering.kmeans import fit_kmeans, fit_minibatch_kmeans, learn_from_batches, refine_centres
 from segmentkit.clustering.points import Points
@@ -184,3 +186,19 @@ def test_a_lost_cache_is_rebuilt_with_the_same_points(spark):
         spark.catalog.clearCache()
         (after,) = points.batch_totals(models, 500, turn=1)
     assert_array_equal(before.sums, after.sums)
+
+
+def test_totals_for_many_centres_are_exact_without_a_matrix_of_all_distances():
+    values = np.random.default_rng(5).integers(0, 1000, (10_000, 3)).astype(float)
+    centres = np.vstack([values[:999], [[1e5] * 3]])
+    tracemalloc.start()
+    totals = ClusterTotals.of(values, centres)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * len(values) * len(centres) / 10
+
+    distances = squared_distances(values, centres)
+    members = distances.argmin(axis=1) == np.arange(len(centres))[:, None]
+    assert_array_equal(totals.counts, members.sum(axis=1))
+    assert_array_equal(totals.sums, members @ values)
+    assert_allclose(totals.inertias, members @ distances.min(axis=1))
