@@ -6,6 +6,7 @@ documents and items misses none. Each hit is then extended over the words around
 result exact: hashes only propose.
 """
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,28 +23,43 @@ from segmentkit.llm.arrays import (
     span,
 )
 from segmentkit.llm.rows import attach, document_key, join_side, with_evaluated
-from segmentkit.llm.text import ascii_lower, count_matches, document_text, matches
+from segmentkit.llm.text import count_matches, document_text
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
 
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-"""A run of ASCII letters, digits and non-ASCII characters, so punctuation doesn't hide a passage."""
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+
+PLAIN_WORD = "[^" + "".join(rf"\x{ord(character):02X}" for character in _SEPARATORS) + "]+"
+"""A run of ASCII letters, digits and non-ASCII characters, so punctuation doesn't hide a passage.
+
+Separators are listed one by one, because such a class is matched by one look-up and ranges are tried in turn.
+"""
 
 
 def _plain_words() -> Column:
-    return matches(ascii_lower(document_text()), PLAIN_WORD)
+    """The matches of `PLAIN_WORD`, with A to Z lower-cased."""
+    spaced = F.translate(
+        document_text(), string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
+    )
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def winnow(words: Column, stretch: int, gram: int) -> Column:
     """The places of the n-grams that have the least hash in some stretch of words; leftmost on ties."""
 
+    def run(items: Column, start: Column, length: int) -> list[Column]:
+        # Inside a lambda, `slice` copies the whole array, which would cost the square of a text's length.
+        return [items[start], *(items[start + step] for step in range(1, length))]
+
     def hash_then_place(at: Column) -> Column:
-        return F.xxhash64(F.slice(words, at + 1, gram)).bitwiseAND(~PLACE_BITS) + at
+        return F.xxhash64(*run(words, at, gram)).bitwiseAND(~PLACE_BITS) + at
 
     def minima(hashes: Column) -> Column:
+        if stretch == gram:
+            return hashes
         starts = places(F.size(words) - (stretch - 1))
-        return F.transform(starts, lambda start: F.array_min(F.slice(hashes, start + 1, stretch - gram + 1)))
+        return F.transform(starts, lambda start: F.least(*run(hashes, start, stretch - gram + 1)))
 
     chosen = F.array_distinct(bind(F.transform(places(F.size(words) - (gram - 1)), hash_then_place), minima))
     return F.transform(chosen, lambda packed: packed.bitwiseAND(PLACE_BITS).cast("int"))

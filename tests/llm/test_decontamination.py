@@ -1,6 +1,9 @@
+import time
+
 import pytest
+from pyspark.sql import functions as F
 
-from segmentkit.llm.decontamination import drop_contaminated, mark_contamination
+from segmentkit.llm.decontamination import drop_contaminated, mark_contamination, winnow
 from segmentkit.operators import sizing
 from tests.llm import brute_force
 from tests.llm.corpora import bag, keeps_extra_columns, odd_rows, prose, table
@@ -71,3 +74,24 @@ def test_empty_tables(spark):
     assert mark_contamination(table(spark, []), table(spark, BENCHMARK[:1], ITEMS)).collect() == []
     row = mark_contamination(table(spark, [(1, QUESTION)]), table(spark, [], ITEMS)).first()
     assert (row.n_words, row.n_hit, row.item_ids, row.contaminated) == (30, 0, [], False)
+
+
+def test_every_character_splits_and_folds_as_in_brute_force(spark):
+    texts = [f"Ab{chr(code)}cD" for code in [*range(256), 0x130, 0x2003, 0x1F600]]
+    items = [(1, "ab cd"), (2, "abzcd"), (3, "ab\u00e9cd")]
+    rows = mark_contamination(table(spark, list(enumerate(texts))), table(spark, items, ITEMS)).orderBy("doc_id")
+    found = [(row.n_words, row.n_hit, row.item_ids) for row in rows.collect()]
+    assert found == list(brute_force.contamination(texts, items, 10))
+
+
+def test_one_long_text_is_winnowed_about_as_fast_as_its_words_in_short_ones(spark):
+    def seconds(texts, length):
+        words = spark.range(texts, numPartitions=1).selectExpr(
+            f"explode(array(split(array_join(sequence(id, id + {length}), ' '), ' '))) AS words"
+        )
+        start = time.perf_counter()
+        words.select(F.size(winnow(F.col("words"), 10, 6))).collect()
+        return time.perf_counter() - start
+
+    short = seconds(2000, 100)
+    assert seconds(1, 200_000) < 5 * short + 5
