@@ -5,6 +5,8 @@ import re
 import pytest
 
 from segmentkit import layout
+from segmentkit.models import boosting
+from segmentkit.models.pipelines import TreeLimits
 from segmentkit.operators import profiling, sizing
 from segmentkit.operators.merging import latest_rows
 from segmentkit.plans import components, extracts, preparation, reports, stored_segments, studies, updates
@@ -83,6 +85,15 @@ def test_all_nine_reports_come_from_one_scan(spark, households, output, monkeypa
     assert rows.value == households.count()
 
 
+def test_cross_validation_reads_the_rows_twice_however_many_models_it_judges(spark, monkeypatch, count_reads):
+    columns = ["string(id % 3) AS shape", "string(id % 5) AS colour", "int(id % 2) AS fold", "double(id) AS amount"]
+    table, rows = count_reads(spark.range(60).selectExpr(*columns))
+    store = boosting.checkpoint
+    monkeypatch.setattr(boosting, "checkpoint", lambda df: df if "amount" in df.columns else store(df))
+    boosting.cross_validate(table, ["shape", "colour"], "amount", [TreeLimits(1, 1)], fold_count=2, tree_count=1)
+    assert rows.value == 2 * 60
+
+
 def test_a_study_reads_each_line_once(spark, awkward_dir, output, monkeypatch, count_reads):
     lines = read_table(spark, awkward_dir, "extract_lines")
     table, rows = count_reads(lines)
