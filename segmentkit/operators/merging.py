@@ -47,25 +47,32 @@ def latest_rows(df: DataFrame, key: str, recency: Sequence[str]) -> DataFrame:
 
 
 def upsert(
-    stored: DataFrame, newest: DataFrame, key: str, recency: Sequence[str], counters: Sequence[str] = ()
+    stored: DataFrame, updates: DataFrame, key: str, recency: Sequence[str], counters: Sequence[str] = ()
 ) -> DataFrame:
-    """Give every key its newest record, from the stored table or from updates with one row per key.
+    """Give every key its newest record, from the stored table or from the latest of its updates.
 
     An update replaces the whole record, nulls included, but only if it is newer, so old or repeated
     updates change nothing. Stored columns that the updates lack keep their values, and `counters` are
     added up. This is a single join on the key, so a side that is partitioned by it isn't shuffled.
     """
 
-    def stamp(side: str) -> str:
-        return f"struct({', '.join(f'{side}.{quoted(name)}' for name in recency)})"
+    def packed(columns: Iterable[str]) -> str:
+        return f"struct({', '.join(map(quoted, columns))})"
+
+    def side(table: DataFrame, others: Sequence[str]) -> DataFrame:
+        # As one struct, a record goes through the join and the choice as bytes, not column by column.
+        parts = {"id": quoted(key), "stamp": packed(recency), "record": packed(replaced), "rest": packed(others)}
+        return table.selectExpr(*[f"{value} AS {name}" for name, value in parts.items()])
 
     def merged(name: str) -> str:
-        old, new = f"old.{quoted(name)}", f"new.{quoted(name)}"
         if name in counters:
-            return f"nvl({old}, 0) + nvl({new}, 0)"
-        return f"if(is_replaced, {new}, {old})" if name in updated else old
-
-    updated, old_key, new_key = set(newest.columns), f"old.{quoted(key)}", f"new.{quoted(key)}"
-    joined = stored.alias("old").join(newest.alias("new"), F.expr(f"{old_key} = {new_key}"), "full")
-    judged = joined.withColumn("is_replaced", F.expr(f"{old_key} IS NULL OR {stamp('new')} > {stamp('old')}"))
+            return f"nvl(old.rest.{quoted(name)}, 0) + nvl(new.rest.{quoted(name)}, 0)"
+        return f"chosen.{quoted(name)}" if name in updated else f"old.rest.{quoted(name)}"
+
+    updated = set(updates.columns) - set(counters)
+    replaced = [name for name in stored.columns if name in updated]
+    old = side(stored, [name for name in stored.columns if name not in updated])
+    new = side(latest_rows(updates, key, recency), counters)
+    joined = old.alias("old").join(new.alias("new"), F.expr("old.id = new.id"), "full")
+    judged = joined.withColumn("chosen", F.expr("if(old.id IS NULL OR new.stamp > old.stamp, new.record, old.record)"))
     return judged.selectExpr(*[f"{merged(name)} AS {quoted(name)}" for name in stored.columns])

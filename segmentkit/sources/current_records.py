@@ -1,9 +1,11 @@
 """A stored table with the newest record per key, bucketed so that a merge shuffles only the updates."""
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,9 @@ from segmentkit.sources.store import Store
 MAX_BUCKETS = 100_000
 """The most that Spark allows by default."""
 
+BUCKET_CELLS = 25_000_000
+"""Rows times columns of a new bucket, which one task can then sort in a few hundred megabytes."""
+
 
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
@@ -40,10 +45,14 @@ class CurrentRecords:
     recency: Sequence[str]
     counters: Sequence[str] = ()
 
-    def _bucket_count(self) -> int:
+    @cached_property
+    def _initial_buckets(self) -> int:
         cores = self.store.spark.sparkContext.defaultParallelism
-        stored = self.store.details(self.name).get("buckets")
-        return stored or min(max(cores, self.initial.rdd.getNumPartitions()), MAX_BUCKETS)
+        cells = self.initial.count() * len(self.initial.columns)
+        return min(max(cores, self.initial.rdd.getNumPartitions(), math.ceil(cells / BUCKET_CELLS)), MAX_BUCKETS)
+
+    def _bucket_count(self) -> int:
+        return self.store.details(self.name).get("buckets") or self._initial_buckets
 
     def read(self) -> DataFrame:
         """The newest record of every key, partitioned by bucket."""
