@@ -1,18 +1,32 @@
 """Array columns as NumPy matrices inside tasks, for work that is a matrix product per batch."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType
 
+_BLOCK_CELLS = 2**19
+"""Values worked on at a time, so that intermediate matrices stay small however large a batch is."""
+
 
-def to_matrix(vectors: pa.Array) -> np.ndarray:
-    """Equally long Arrow lists as a matrix of doubles, one row each. Null elements become NaN."""
-    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+def to_matrix(vectors: pa.Array, value_type: type = np.float64) -> np.ndarray:
+    """Equally long Arrow lists as a matrix, one row each. Null elements become NaN."""
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(value_type, copy=False)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
+def matrix_blocks(vectors: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
+    """`to_matrix` in blocks of rows, each with its place. A full block is at least as long as it is wide."""
+    width = max(len(vectors[0]) if len(vectors) else 0, 1)
+    step = max(_BLOCK_CELLS // width, width)
+    for start in range(0, len(vectors), step):
+        part = slice(start, start + step)
+        yield part, to_matrix(vectors[part])
+
+
 def to_vectors(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as Arrow lists."""
     rows, width = matrix.shape

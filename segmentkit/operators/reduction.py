@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from segmentkit.functions.vectors import to_matrix
+from segmentkit.functions.vectors import matrix_blocks
 
 Summary = tuple[np.ndarray, ...]
 Merge = Callable[[Summary, Summary], Summary]
@@ -65,6 +65,9 @@ def reduce_batches(
 def reduce_vectors(
     df: DataFrame, vector: Column, summarise: Callable[[np.ndarray], Summary], merge: Merge = add
 ) -> Summary | None:
-    """`reduce_batches` for one array per row, with each batch given as a matrix of doubles."""
-    vectors = df.select(vector.alias("vector"))
-    return reduce_batches(vectors, lambda batch: summarise(to_matrix(batch["vector"])), merge)
+    """`reduce_batches` for one array per row, with each batch given as small matrices of doubles."""
+
+    def summarise_blocks(batch: pa.RecordBatch) -> Summary:
+        return reduce(merge, (summarise(values) for _, values in matrix_blocks(batch["vector"])))
+
+    return reduce_batches(df.select(vector.alias("vector")), summarise_blocks, merge)
