@@ -33,6 +33,17 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def _projected(
+    vectors: pa.Array, means: np.ndarray, origin: np.ndarray, weights: np.ndarray, value_type: type
+) -> np.ndarray:
+    scores = np.empty((len(vectors), weights.shape[1]), value_type)
+    for part, values in matrix_blocks(vectors):
+        filled = np.where(np.isnan(values), means, values)
+        filled -= origin
+        scores[part] = filled @ weights
+    return scores
+
+
 def project(
     vector: Column, means: np.ndarray, weights: np.ndarray, centred: bool, single_precision: bool = False
 ) -> Column:
@@ -45,8 +56,6 @@ def project(
 
     @F.arrow_udf(ArrayType(spark_type))
     def projected(vectors: pa.Array) -> pa.Array:
-        values = to_matrix(vectors)
-        scores = (np.where(np.isnan(values), means, values) - origin) @ weights
-        return to_vectors(scores.astype(numpy_type, copy=False))
+        return to_vectors(_projected(vectors, means, origin, weights, numpy_type))
 
     return projected(vector)

@@ -7,6 +7,7 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
+from segmentkit.functions.vectors import project, to_matrix, to_vectors
 from segmentkit.operators.moments import vector_moments
 from segmentkit.operators.reduction import reduce_vectors
 
@@ -30,3 +31,15 @@ def test_a_large_batch_is_summarised_in_small_blocks_that_miss_no_row(spark, wit
     assert moments.rows == ROWS
     assert_allclose(moments.means(), means, rtol=1e-12)
     assert_allclose(moments.covariance(), np.cov(np.where(np.isnan(values), means, values).T), atol=1e-9)
+
+
+def test_projecting_a_large_batch_makes_no_copy_of_it(monkeypatch, values):
+    monkeypatch.setattr(F, "arrow_udf", lambda _: lambda function: function)
+    means, weights = np.nanmean(values, axis=0), np.random.default_rng(0).normal(size=(WIDTH, 2))
+    vectors = to_vectors(values)
+    tracemalloc.start()
+    scores = project(vectors, means, weights, centred=True)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < values.nbytes / 2
+    assert_allclose(to_matrix(scores), np.nan_to_num(values - means) @ weights, atol=1e-9)
