@@ -6,8 +6,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from segmentkit.clustering.centres import ClusterTotals, nearest_centres, split_by_model, summarise_models
 from segmentkit.functions.draws import DEFAULT_SEED, uniform_draw
@@ -15,43 +15,43 @@ from segmentkit.functions.vectors import to_matrix
 from segmentkit.operators.reduction import Merge, Summary, add, reduce_batches
 from segmentkit.operators.sizing import spread
 
-_PACKED = "draw double, vector binary, value_bytes tinyint"
 _VALUE_TYPES = {1: np.int8, 4: np.float32, 8: np.float64}
 
 
 def _narrowed(vectors: pa.Array) -> np.ndarray:
     """Vectors as a matrix that loses nothing: floats as floats, and small whole numbers as bytes."""
-    values = to_matrix(vectors)
     if vectors.type.value_type == pa.float32():
-        return values.astype(np.float32)
+        return to_matrix(vectors, np.float32)
+    values = to_matrix(vectors)
     small = values.clip(-128, 127).astype(np.int8)
     return small if np.array_equal(small, values) else values
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        vectors, count = _narrowed(batch["vector"]), batch.num_rows
-        offsets = np.arange(count + 1, dtype=np.int32) * (vectors.shape[1] * vectors.itemsize)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(vectors.tobytes())]
-        yield pa.record_batch(
-            {
-                "draw": batch["draw"],
-                "vector": pa.Array.from_buffers(pa.binary(), count, buffers),
-                "value_bytes": np.full(count, vectors.itemsize, np.int8),
-            }
-        )
+def _packed(vector: Column) -> Column:
+    """A struct of the vector's bytes and the size of a value. A UDF that makes it shares the worker."""
+
+    @F.arrow_udf("vector binary, value_bytes tinyint")
+    def packed(vectors: pa.Array) -> pa.Array:
+        values, count = _narrowed(vectors), len(vectors)
+        offsets = np.arange(count + 1, dtype=np.int32) * (values.shape[1] * values.itemsize)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.ravel())]
+        fields = [pa.Array.from_buffers(pa.binary(), count, buffers), np.full(count, values.itemsize, np.int8)]
+        return pa.StructArray.from_arrays(fields, ["vector", "value_bytes"])
+
+    return packed(vector)
 
 
 def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The draws and vectors of each run of points that are stored alike."""
-    draws, sizes = batch["draw"].to_numpy(), batch["value_bytes"].to_numpy()
+    """The draws and vectors of each run of points that are stored alike, read where they lie."""
+    draws, sizes, vectors = batch["draw"].to_numpy(), batch["value_bytes"].to_numpy(), batch["vector"]
+    _, offsets, data = vectors.buffers()
+    offset_type = np.int64 if vectors.type == pa.large_binary() else np.int32
+    offsets = np.frombuffer(offsets, offset_type, vectors.offset + len(vectors) + 1)[vectors.offset :]
     for start, end in pairwise([0, *np.flatnonzero(np.diff(sizes)) + 1, len(sizes)]):
-        run, value_type = batch["vector"][start:end], _VALUE_TYPES[sizes[start]]
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(run)], run), pa.scalar(b"", run.type))
-        values = np.frombuffer(joined[0].as_buffer(), value_type)
+        values = np.frombuffer(memoryview(data)[offsets[start] : offsets[end]], _VALUE_TYPES[sizes[start]])
         if values.dtype == np.int8:
             values = values.astype(np.float64)
-        yield draws[start:end], values.reshape(len(run), len(values) // len(run))
+        yield draws[start:end], values.reshape(end - start, len(values) // (end - start))
 
 
 def _redrawn(draws: np.ndarray, turn: int) -> np.ndarray:
@@ -75,8 +75,8 @@ class Points:
     def __init__(self, df: DataFrame, key: str, vector: Column, seed: int = DEFAULT_SEED):
         self.seed = seed
         self.count = df.count()
-        rows = df.select(uniform_draw(key, "clustering", seed).alias("draw"), vector.alias("vector"))
-        self._blocks = spread(rows.mapInArrow(_pack, _PACKED)).persist()
+        rows = df.select(uniform_draw(key, "clustering", seed).alias("draw"), _packed(vector).alias("packed"))
+        self._blocks = spread(rows.select("draw", "packed.*")).persist()
 
     def __enter__(self) -> "Points":
         return self

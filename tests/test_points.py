@@ -1,10 +1,13 @@
 """How the cached vectors of a fit reach its tasks."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from numpy.testing import assert_array_equal
 from pyspark.sql import functions as F
 
-from segmentkit.clustering.points import Points
+from segmentkit.clustering.points import Points, _unpack
+from segmentkit.functions.vectors import project
 from segmentkit.operators.reduction import reduce_batches
 
 
@@ -26,3 +29,23 @@ def test_small_whole_numbers_and_other_values_can_share_a_batch(spark, with_sett
         (second,) = points.totals([np.zeros((1, 2))])
     assert_array_equal(first.sums, [[20 * 300.5 + 980, -2000]])
     assert_array_equal(second.sums, first.sums)
+
+
+def test_projecting_and_packing_points_share_one_python_worker(spark):
+    table = spark.range(100).selectExpr("id", "array(double(id), 1D) AS v")
+    vector = project(F.col("v"), np.zeros(2), np.diag([0.5, 3.0]), centred=False, single_precision=True)
+    with Points(table, "id", vector) as points:
+        plan = points._blocks._jdf.queryExecution().executedPlan().toString()
+        (totals,) = points.totals([np.zeros((1, 2))])
+    assert plan.count("ArrowEvalPython") + plan.count("MapInArrow") == 1
+    assert_array_equal(totals.sums, [[2475, 300]])
+
+
+@pytest.mark.parametrize("binary", [pa.binary(), pa.large_binary()])
+def test_a_pass_reads_points_without_copying_them(binary):
+    values = np.arange(12, dtype=np.float32).reshape(4, 3)
+    vectors = pa.array([row.tobytes() for row in values], binary)
+    batch = pa.record_batch({"draw": np.zeros(4), "vector": vectors, "value_bytes": np.full(4, 4, np.int8)})
+    ((_, found),) = _unpack(batch[1:3])
+    assert_array_equal(found, values[1:3])
+    assert np.shares_memory(found, np.frombuffer(vectors.buffers()[2], np.uint8))
