@@ -6,6 +6,7 @@ import pytest
 
 from segmentkit import layout
 from segmentkit.models import boosting
+from segmentkit.models.forest import fit_forest
 from segmentkit.models.pipelines import TreeLimits
 from segmentkit.operators import profiling, sizing
 from segmentkit.operators.merging import latest_rows
@@ -94,6 +95,14 @@ def test_cross_validation_reads_the_rows_twice_however_many_models_it_judges(spa
     assert rows.value == 2 * 60
 
 
+def test_a_bundled_forest_reads_its_rows_once_and_ranks_classes_by_size(spark, count_reads):
+    columns = ["string(id % 4) AS shape", "array('b', 'a', 'c', 'c')[id % 4] AS kind"]
+    table, rows = count_reads(spark.range(400).selectExpr(*columns))
+    forest = fit_forest(table, ["shape"], "kind", tree_count=2, bundle_share=0.01)
+    assert rows.value == 400
+    assert forest.pipeline.stages[-1].getLabels() == ["c", "a", "b"]
+
+
 def test_a_study_reads_each_line_once(spark, awkward_dir, output, monkeypatch, count_reads):
     lines = read_table(spark, awkward_dir, "extract_lines")
     table, rows = count_reads(lines)

@@ -89,6 +89,18 @@ def test_a_forest_of_a_large_table_counts_every_row_but_draws_for_bundles(spark,
     assert forest.predict(table).where("prediction = kind").count() == 500_000
 
 
+def test_a_forest_remembers_the_node_of_each_row_and_grows_the_same_trees(rows, monkeypatch):
+    forest, fit = fit_forest(rows, FEATURES, "kind", tree_count=5), TreeModel.fit
+    assert forest.trees.getCacheNodeIds()
+
+    def from_the_roots(train, features, learner, *after):
+        return fit(train, features, learner.setCacheNodeIds(False), *after)
+
+    monkeypatch.setattr(TreeModel, "fit", from_the_roots)
+    plain = fit_forest(rows, FEATURES, "kind", tree_count=5)
+    assert forest.trees.toDebugString.splitlines()[1:] == plain.trees.toDebugString.splitlines()[1:]
+
+
 def test_importance_goes_to_the_feature_that_decides(rows):
     labelled = rows.selectExpr("*", "shape AS answer")
     assert fit_forest(labelled, FEATURES, "answer", tree_count=5).importances() == {"colour": 0, "shape": 1}
