@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-from segmentkit.functions.numbers import finite_number
+from segmentkit.functions.numbers import finite_number, is_decimal_numeral
 from segmentkit.operators.cells import (
     aggregate_columns,
     cells,
@@ -53,9 +53,13 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 def column_means(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's `mean` over the cells that are finite numbers, whatever its declared type."""
-    means = aggregate_columns(
-        df, columns, lambda kind: [f"avg({finite_number('cell', kind)}) AS mean"]
-    )
+
+    def summarise(rows: DataFrame, kind: DataType) -> DataFrame:
+        # Most text cells are gaps or letter codes, which needn't reach the aggregate.
+        numbers = rows.where(is_decimal_numeral("cell")) if isinstance(kind, StringType) else rows
+        return numbers.groupBy("column_no").agg(F.expr(f"avg({finite_number('cell', kind)}) AS mean"))
+
+    means = one_row_per_column(summarise_cells(df, columns, summarise), df, columns)
     return means.select("column_name", "column_no", "mean")
 
 

@@ -45,6 +45,13 @@ def test_profiling_more_columns_takes_no_more_jobs(households, count_jobs):
     assert count_jobs(profiling.null_counts(households, layout.LIFESTYLE_FLAGS).collect) == few
 
 
+def test_only_numerals_of_text_columns_reach_the_aggregate_of_their_means(spark):
+    table = spark.range(4).selectExpr("array(' 1 ', '2e0', 'Y', '1e999')[id] AS mixed", "if(id > 0, 'U', NULL) AS code")
+    means = profiling.column_means(table, ["mixed", "code"])
+    assert re.search(r"Filter .*cell#", plan_of(means))
+    assert {row.column_name: row.mean for row in means.collect()} == {"mixed": 1.5, "code": None}
+
+
 def test_an_upsert_thins_hot_keys_early_and_leaves_stored_rows_unshuffled(
     spark, awkward_dir, households, output, with_setting
 ):
