@@ -15,6 +15,7 @@ from segmentkit.sources.current_records import CurrentRecords
 from segmentkit.sources.extract import Extract
 from segmentkit.sources.store import Store
 from segmentkit.sources.tables import read_table, table_path
+from segmentkit.sources.workspace import checkpoint
 
 
 def plan_of(df) -> str:
@@ -110,6 +111,20 @@ def test_a_bundled_forest_reads_its_rows_once_and_ranks_classes_by_size(spark, c
     assert forest.pipeline.stages[-1].getLabels() == ["c", "a", "b"]
 
 
+def test_bundles_are_made_only_to_be_indexed_and_stored(spark, monkeypatch, count_reads):
+    table, reads = spark.range(400).selectExpr("string(id % 4) AS shape", "string(id % 2) AS kind"), []
+
+    def store_counted(totals):
+        stored, rows = count_reads(checkpoint(totals))
+        reads.append(rows)
+        return stored
+
+    monkeypatch.setattr("segmentkit.models.forest.checkpoint", store_counted)
+    fit_forest(table, ["shape"], "kind", tree_count=2, bundle_share=0.01)
+    # The four totals are read to rank the classes, to index the features and to store the bundles.
+    assert [rows.value for rows in reads] == [3 * 4]
+
+
 def test_a_study_reads_each_line_once(spark, awkward_dir, output, monkeypatch, count_reads):
     lines = read_table(spark, awkward_dir, "extract_lines")
     table, rows = count_reads(lines)
