@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from segmentkit.models.boosting import cross_validate, fit_boosted_trees
 from segmentkit.models.evaluation import mean_absolute_error
@@ -69,6 +70,15 @@ def test_a_forest_learns_a_rule_and_predicts_alike_after_saving(spark, rows, out
     assert reloaded.where("prediction IS NULL").isEmpty()
 
 
+def test_every_core_scores_its_share_of_the_combinations(spark, rows):
+    forest, cores = fit_forest(rows, FEATURES, "kind", tree_count=2), spark.sparkContext.defaultParallelism
+    records = spark.range(300 * cores).selectExpr("concat('c', id DIV 6) AS colour", "concat('s', id % 3) AS shape")
+    predictions = forest.predict_combinations(records)
+    shares = [count for _, count in predictions.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == cores and max(shares) <= 160
+    assert_same_rows(predictions, forest.pipeline.transform(records).select(*predictions.columns).distinct())
+
+
 def test_bundles_hold_every_row_once_whatever_the_layout(rows):
     equal = rows.select(*FEATURES, "kind")
     bundles = bundle_equal_rows(equal, 7)
