@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentkit.layout import BUYER_CLASS, KEY, MODEL_COLUMNS, MODEL_FEATURES, UPDATE_ID
-from segmentkit.models.evaluation import class_scores, confusion_matrix
+from segmentkit.models.evaluation import HOUSEHOLD_COUNT, class_scores, confusion_matrix, scored_counts
 from segmentkit.models.forest import fit_forest
 from segmentkit.models.pipelines import PREDICTION, TreeModel
 from segmentkit.operators.cleaning import filter_not_null
@@ -19,11 +19,10 @@ def _labelled(households: DataFrame) -> DataFrame:
     return filter_not_null(model_input(households).withColumnRenamed(BUYER_CLASS, "label"), ["label"])
 
 
-def _fit_and_score(households: DataFrame) -> tuple[TreeModel, DataFrame]:
-    """A forest of the training households, and its predictions for them and the held-out ones."""
+def _split_and_fit(households: DataFrame) -> tuple[DataFrame, TreeModel]:
+    """The labelled households, marked as `held_out` or not, and a forest of those that aren't."""
     rows = _labelled(households).withColumn("held_out", is_held_out(KEY))
-    forest = fit_forest(rows.where("NOT held_out"), MODEL_FEATURES, "label")
-    return forest, forest.predict(rows).select(KEY, "held_out", "label", PREDICTION)
+    return rows, fit_forest(rows.where("NOT held_out"), MODEL_FEATURES, "label")
 
 
 def train_classifier(spark: SparkSession, households: str, output: str) -> DataFrame:
@@ -33,7 +32,8 @@ def train_classifier(spark: SparkSession, households: str, output: str) -> DataF
     `cleaning_report`.
     """
     store, table = Store(spark, output), scan_parquet(spark, households, [KEY, *MODEL_COLUMNS])
-    forest, scored = _fit_and_score(table)
+    rows, forest = _split_and_fit(table)
+    scored = forest.predict(rows).select(KEY, "held_out", "label", PREDICTION)
     store.save_model(forest, replace=True)
     written = store.write_all({"predictions": scored, "cleaning_report": model_input_report(table)})
     store.write("confusion_matrix", confusion_matrix(written["predictions"].where("held_out"), "label"))
@@ -47,14 +47,16 @@ def household_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which buyer classes the forest confuses, among held-out and among training households."""
-    _, scored = _fit_and_score(read_households(spark, data_dir))
-    return confusion_matrix(scored, "label", by=["held_out"])
+    rows, forest = _split_and_fit(read_households(spark, data_dir))
+    scored = scored_counts(forest, rows, "label", by=["held_out"])
+    return confusion_matrix(scored, "label", by=["held_out"], weight=HOUSEHOLD_COUNT)
 
 
 def forest_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's held-out precision and recall per buyer class, which show the rare ones it misses."""
-    _, scored = _fit_and_score(read_households(spark, data_dir))
-    return class_scores(scored.where("held_out"), "label")
+    rows, forest = _split_and_fit(read_households(spark, data_dir))
+    scored = scored_counts(forest, rows.where("held_out"), "label")
+    return class_scores(scored, "label", weight=HOUSEHOLD_COUNT)
 
 
 def apply_classifier(spark: SparkSession, trained: str, updates: str, output: str) -> DataFrame:

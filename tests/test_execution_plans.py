@@ -3,19 +3,32 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from segmentkit import layout
 from segmentkit.models import boosting
+from segmentkit.models.evaluation import class_scores, confusion_matrix
 from segmentkit.models.forest import fit_forest
 from segmentkit.models.pipelines import TreeLimits
 from segmentkit.operators import profiling, sizing
 from segmentkit.operators.merging import latest_rows
-from segmentkit.plans import components, extracts, preparation, reports, stored_segments, studies, updates
+from segmentkit.operators.splitting import is_held_out
+from segmentkit.plans import (
+    classification,
+    components,
+    extracts,
+    preparation,
+    reports,
+    stored_segments,
+    studies,
+    updates,
+)
 from segmentkit.sources.current_records import CurrentRecords
 from segmentkit.sources.extract import Extract
 from segmentkit.sources.store import Store
 from segmentkit.sources.tables import read_table, table_path
 from segmentkit.sources.workspace import checkpoint
+from tests.comparison import assert_same_rows
 
 
 def plan_of(df) -> str:
@@ -125,6 +138,26 @@ def test_bundles_are_made_only_to_be_indexed_and_stored(spark, monkeypatch, coun
     assert [rows.value for rows in reads] == [3 * 4]
 
 
+def test_judging_a_forest_reads_each_household_once(spark, households, monkeypatch, count_reads):
+    columns = households.select(layout.KEY, *layout.MODEL_COLUMNS)
+    tripled = columns.crossJoin(spark.range(3)).withColumn(layout.KEY, F.xxhash64(layout.KEY, "id")).drop("id")
+    labelled = preparation.model_input(tripled).withColumnRenamed(layout.BUYER_CLASS, "label").dropna(subset="label")
+    forest = fit_forest(labelled, layout.MODEL_FEATURES, "label", tree_count=2)
+    scored = forest.predict(labelled).withColumn("held_out", is_held_out(layout.KEY))
+    row_by_row = {
+        classification.forest_class_scores: class_scores(scored.where("held_out"), "label"),
+        classification.forest_confusion_matrix: confusion_matrix(scored, "label", by=["held_out"]),
+    }
+
+    table, rows = count_reads(tripled)
+    monkeypatch.setattr(classification, "read_households", lambda *_: table)
+    monkeypatch.setattr(classification, "fit_forest", lambda *_: forest)
+    for query, expected in row_by_row.items():
+        rows.value = 0
+        assert_same_rows(query(spark, "tables"), expected)
+        assert rows.value == tripled.count()
+
+
 def test_a_study_reads_each_line_once(spark, awkward_dir, output, monkeypatch, count_reads):
     lines = read_table(spark, awkward_dir, "extract_lines")
     table, rows = count_reads(lines)
